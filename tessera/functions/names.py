@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's UDF code with the task, so executors need not have the
 # package installed.
@@ -26,7 +27,7 @@ def _normal_form(text: str | None) -> str | None:
     return " ".join(folded.split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normal_name_udf(names: pd.Series) -> pd.Series:
     return names.map(_normal_form, na_action="ignore")
 

@@ -212,10 +212,10 @@ def reconcile_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for name, cols in keys.items():
         df = tables[name]
         parts.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
-                            F.count_distinct(*cols).alias("distinct_keys")))
+                            F.count_distinct(F.struct(*cols)).alias("distinct_keys")))
     acked = tables["producer_acks"].where(F.col("error").isNull())
     parts.append(acked.agg(F.lit("acked_offsets").alias("table_name"), F.count(F.lit(1)).alias("rows"),
-                           F.count_distinct("kafka_partition", "kafka_offset").alias("distinct_keys")))
+                           F.count_distinct(F.struct("kafka_partition", "kafka_offset")).alias("distinct_keys")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
