@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,10 +31,23 @@ def chunk_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     ``chunks`` defaults to ``spark.sql.shuffle.partitions``.  The sort key must
     be unique (ties would let equal rows straddle a boundary in either order).
+
+    Range bounds come from sampling, so two executions of the same plan may
+    cut the rows differently.  Every later step must see one assignment, so
+    the chunked rows are materialised once: persisted, then checkpointed to
+    the shared checkpoint folder (this runs a job).  The checkpoint also keeps
+    upstream work, such as compaction, from being recomputed by each branch.
     """
+    from tessera.session import shared_dir
+
+    shared_dir(df.sparkSession)
     n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in (*keys, *order)])
-    return ranged.withColumn(CHUNK, F.spark_partition_id())
+    cached = ranged.withColumn(CHUNK, F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def _keys_struct(keys: Sequence[str], prefix: str = "") -> Column:
