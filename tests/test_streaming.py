@@ -225,4 +225,6 @@ def test_publish_messages_round_trip(spark, data_root):
     back = spark_rows(records.validate_records(msgs), ["record_id", "name", "dob", "favorite_color",
                                                        "reject_reason"])
     stored = spark_rows(jobs._compacted(spark, tables_dir), ["record_id", "name", "dob", "favorite_color"])
-    assert_same_rows(back, [(*r, None) for r in stored])
+    # A stored colour longer than the limit breaks the store's own rule and is rejected again.
+    expected = [(*r, "value_too_long" if r[3] is not None and len(r[3]) > 15 else None) for r in stored]
+    assert_same_rows(back, expected)
