@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,27 +39,40 @@ def decode_utf8(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def parse_message(payload: Column) -> Column:
-    """One JSON parse per message into a struct of the three text fields.
+def _once(df: DataFrame, keep, column: Column, name: str) -> DataFrame:
+    """Evaluate ``column`` once per row behind a Generate node.
 
-    A field absent from the object or set to JSON null is null.  A string gives
-    its decoded text; a number, object or array gives its JSON text.  For a
-    repeated key the last occurrence wins.  The struct also carries
-    ``malformed``: true for null payloads, text that is not JSON, or JSON that
-    is not a single object.
+    The optimizer pushes filters through projections by substituting the
+    projected expression, so a costly parse referenced by several later
+    columns and filters would be evaluated once per reference.  Generated
+    columns cannot be substituted, so the expression runs exactly once.
     """
-    parsed = F.from_json(payload, MESSAGE_SCHEMA, _JSON_OPTIONS)
+    return df.select(*keep, F.inline(F.array(F.struct(column.alias(name)))))
+
+
+def with_message_fields(messages: DataFrame, *keep: str) -> DataFrame:
+    """Decode and parse each message body once; return ``keep`` plus the fields.
+
+    Output columns: ``malformed`` (true for null bodies, bytes that are not
+    UTF-8, text that is not JSON, or JSON that is not a single object), and the
+    text of the exact keys ``name``, ``DOB`` (as ``dob_text``) and
+    ``favorite_color``, all null when the body is malformed.  A string gives
+    its decoded text; a number, object or array gives its JSON text; for a
+    repeated key the last occurrence wins.
+    """
+    keep = list(keep)
+    decoded = _once(messages, keep, decode_utf8(F.col("value")), "_payload")
+    parsed = _once(decoded, [*keep, "_payload"],
+                   F.from_json(F.col("_payload"), MESSAGE_SCHEMA, _JSON_OPTIONS), "_json")
+    payload, obj = F.col("_payload"), F.col("_json")
     ends_as_object = payload.rlike(r"\}[ \t\r\n]*$")
-    malformed = (
-        payload.isNull()
-        | parsed.isNull()
-        | parsed[_CORRUPT].isNotNull()
-        | ~ends_as_object
-    )
-    malformed = F.coalesce(malformed, F.lit(True))
-    return F.struct(
-        malformed.alias("malformed"),
-        F.when(~malformed, parsed["name"]).alias("name"),
-        F.when(~malformed, parsed["DOB"]).alias("dob_text"),
-        F.when(~malformed, parsed["favorite_color"]).alias("favorite_color"),
+    malformed = F.coalesce(
+        payload.isNull() | obj.isNull() | obj[_CORRUPT].isNotNull() | ~ends_as_object, F.lit(True))
+    fields = parsed.select(*keep, malformed.alias("malformed"), obj.alias("_json"))
+    ok = ~F.col("malformed")
+    return fields.select(
+        *keep, "malformed",
+        F.when(ok, F.col("_json")["name"]).alias("name"),
+        F.when(ok, F.col("_json")["DOB"]).alias("dob_text"),
+        F.when(ok, F.col("_json")["favorite_color"]).alias("favorite_color"),
     )

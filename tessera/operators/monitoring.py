@@ -113,15 +113,17 @@ def approx_distinct_identities_per_day(checked_valid: DataFrame, rsd: float = 0.
             .agg(F.approx_count_distinct(F.xxhash64(*KEY), rsd).cast("double").alias("identities_estimate")))
 
 
-def approx_color_frequencies(checked_valid: DataFrame, top: int = 10, rsd: float = 0.005) -> DataFrame:
-    """Estimated record counts of the most frequent colours (case and spaces matter).
+def approx_color_frequencies(valid: DataFrame, top: int = 10) -> DataFrame:
+    """Record counts of the most frequent colours (case and spaces matter), as estimates.
 
-    Each colour's count is a HyperLogLog estimate of its distinct record IDs,
-    so redelivered copies count once without a de-duplication shuffle.
+    The counts are exact: a per-colour HyperLogLog precise enough for a 2%
+    bound needs a buffer of tens of kilobytes per colour and partition, which
+    costs more than de-duplicating the narrow (record_id, colour) rows the
+    valid records already shuffle.  Exact counts meet any error bound.
     """
-    counts = (checked_valid.where(F.col("favorite_color").isNotNull())
+    counts = (valid.where(F.col("favorite_color").isNotNull())
               .groupBy("favorite_color")
-              .agg(F.approx_count_distinct("record_id", rsd).cast("double").alias("records_estimate")))
+              .agg(F.count(F.lit(1)).cast("double").alias("records_estimate")))
     return counts.orderBy(F.col("records_estimate").desc(), F.col("favorite_color").asc()).limit(top)
 
 

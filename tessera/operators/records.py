@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.config import DEFAULT_COLOR_LIMIT
 from tessera.functions.dates import strict_date
-from tessera.functions.payload import decode_utf8, parse_message
+from tessera.functions.payload import decode_utf8, with_message_fields
 
 
 def dedupe_messages(messages: DataFrame) -> DataFrame:
@@ -42,8 +42,7 @@ def decode_payload(messages: DataFrame) -> DataFrame:
 
 
 def _fields(messages: DataFrame, *keep: str) -> DataFrame:
-    parsed = parse_message(decode_utf8(F.col("value")))
-    return messages.select(*keep, parsed.alias("f")).select(*keep, "f.*")
+    return with_message_fields(messages, *keep)
 
 
 def extract_fields(messages: DataFrame) -> DataFrame:
@@ -57,7 +56,8 @@ def extract_fields(messages: DataFrame) -> DataFrame:
 
 def _checked(messages: DataFrame, color_limit: int, *keep: str) -> DataFrame:
     fields = _fields(messages, "record_id", "ingest_ts", *keep)
-    dob = strict_date(F.col("dob_text"))
+    fields = fields.select("*", strict_date(F.col("dob_text")).alias("_dob"))
+    dob = F.col("_dob")
     reason = (F.when(F.col("malformed"), F.lit("malformed_payload"))
               .when(F.col("name").isNull(), F.lit("missing_name"))
               .when(F.col("dob_text").isNull(), F.lit("missing_dob"))

@@ -22,7 +22,7 @@ from tessera.operators import history, identity, monitoring, privacy, quality, r
 from tessera.session import fresh_dir
 from tessera.sources import stores as store_io
 from tessera.sources.stream import land_messages, publish_messages as encode_messages, read_file_stream
-from tessera.sources.tables import read_table, table_path
+from tessera.sources.tables import read_table, spread_small_input, table_path
 from tessera.streaming import aggregates
 from tessera.streaming.ingest import IngestJob
 
@@ -35,7 +35,7 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _messages(spark, tables_dir):
-    return _t(spark, tables_dir, "intake_messages")
+    return spread_small_input(_t(spark, tables_dir, "intake_messages"), "record_id")
 
 
 def _registry(spark, tables_dir):
@@ -385,7 +385,7 @@ def approx_distinct_identities_per_day(spark, tables_dir):
 
 
 def approx_color_frequencies(spark, tables_dir):
-    return monitoring.approx_color_frequencies(_checked_valid(spark, tables_dir))
+    return monitoring.approx_color_frequencies(_valid(spark, tables_dir))
 
 
 def approx_ack_latency_quantiles(spark, tables_dir):

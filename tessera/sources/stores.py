@@ -63,6 +63,7 @@ METRICS_SCHEMA = T.StructType([
     T.StructField("new_identities", T.LongType()),
     T.StructField("duration_ms", T.LongType()),
     T.StructField("sink_outcomes", T.StringType()),
+    T.StructField("step_ms", T.StringType()),
 ])
 
 SCHEMAS = {

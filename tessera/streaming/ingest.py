@@ -11,8 +11,9 @@ Order of work for micro-batch N (each store keeps one ``batch_id=N`` folder):
    batch's identities missing from the registry, mint one ID per identity and
    write them.  The registry is then read back from storage and joined to the
    records, so no ID is used before it is durable and a replay reuses it.
-4. Audit, public log and quarantine are written for batch N (overwriting the
-   folder on replay), each with its own error handling.
+4. Audit and quarantine are written for batch N in parallel (overwriting the
+   folder on replay), each with its own error handling; the public log is then
+   projected from the audit rows as stored.
 5. The metrics row is written last.  Readers use only committed batches.
 
 Nothing is logged but counts and timings: names and birth dates never reach
@@ -28,14 +29,14 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.config import IDENTITY, IngestConfig
 from tessera.operators.identity import attach_ids, distinct_keys, mint_ids, registry_ids
 from tessera.operators.records import _checked
-from tessera.sources.stores import REGISTRY_SCHEMA, SEED_BATCH, Stores, path_exists
+from tessera.sources.stores import AUDIT_SCHEMA, REGISTRY_SCHEMA, SEED_BATCH, Stores, path_exists
 
 log = logging.getLogger(__name__)
 KEY = list(IDENTITY)
@@ -90,21 +91,24 @@ class IngestJob:
         return registry_ids(rows)
 
     def _resolve(self, valid: DataFrame, batch_id: int) -> tuple[DataFrame, int]:
-        keys = distinct_keys(valid).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if not self.stores.has_batch(self.spark, "registry", batch_id):
-                earlier = self.registry_view(batch_id - 1, keys)
-                missing = keys.join(earlier.select(*KEY), KEY, "left_anti")
-                minted = mint_ids(missing, self.config.id_mode, self.config.id_key)
-                self.stores.write_batch(minted, "registry", batch_id)
-                self._after(batch_id, "registry")
-            new_rows = (self.spark.read.schema(REGISTRY_SCHEMA)
-                        .parquet(self.stores.batch_path("registry", batch_id)))
-            new_count = new_rows.count()
-            id_map = self.registry_view(batch_id, keys).checkpoint()
-        finally:
-            keys.unpersist()
-        return attach_ids(valid, id_map), new_count
+        """Attach durable IDs to the batch's valid records; return them and the new-ID count.
+
+        New IDs are written first and only the stored registry is joined to the
+        records, so a replay of the batch reuses the IDs it already stored.
+        """
+        keys = distinct_keys(valid)
+        if not self.stores.has_batch(self.spark, "registry", batch_id):
+            earlier = self.registry_view(batch_id - 1, keys)
+            missing = keys.join(earlier.select(*KEY), KEY, "left_anti")
+            minted = Observation()
+            rows = mint_ids(missing, self.config.id_mode, self.config.id_key)
+            self.stores.write_batch(rows.observe(minted, F.count(F.lit(1)).alias("rows")), "registry", batch_id)
+            new_count = minted.get["rows"]
+            self._after(batch_id, "registry")
+        else:
+            new_count = (self.spark.read.schema(REGISTRY_SCHEMA)
+                         .parquet(self.stores.batch_path("registry", batch_id)).count())
+        return attach_ids(valid, self.registry_view(batch_id, keys)), new_count
 
     def _after(self, batch_id: int, step: str) -> None:
         if self.fault is not None:
@@ -113,47 +117,68 @@ class IngestJob:
     # --- One batch -----------------------------------------------------------------------
 
     def store_batch(self, firsts: DataFrame, input_rows: int, batch_id: int) -> dict | None:
-        """Validate, resolve and store one batch of first copies; return its metrics row."""
+        """Validate, resolve and store one batch of first copies; return its metrics row.
+
+        Counts are observed while the stores are written, so they describe
+        exactly what was stored.
+        """
         if input_rows == 0:
             return None
         started = time.monotonic()
+        steps: dict[str, int] = {}
+
+        def mark(step: str) -> None:
+            steps[step] = int((time.monotonic() - started) * 1000)
+
         checked = _checked(firsts, self.config.color_limit, "value").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            counts = checked.agg(
-                F.count_if(F.col("reject_reason").isNull()).alias("valid"),
-                F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
-            ).first()
             valid = checked.where(F.col("reject_reason").isNull()).select(
                 "record_id", "ingest_ts", *KEY, "favorite_color")
             rejected = checked.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
             resolved, new_identities = self._resolve(valid, batch_id)
-            outputs = {
-                "audit": resolved.select(*AUDIT_COLUMNS),
-                "public": resolved.select(*PUBLIC_LOG_COLUMNS),
-                "quarantine": rejected,
+            mark("registry")
+            stored_audit, stored_rejects = Observation(), Observation()
+            first_wave = {
+                "audit": resolved.select(*AUDIT_COLUMNS).observe(stored_audit, F.count(F.lit(1)).alias("rows")),
+                "quarantine": rejected.observe(stored_rejects, F.count(F.lit(1)).alias("rows")),
             }
-            outcomes = self._fan_out(outputs, batch_id)
+            outcomes = self._fan_out(first_wave, batch_id)
+            mark("audit")
+            if outcomes["audit"] == "ok":
+                audit_rows = self.spark.read.schema(AUDIT_SCHEMA).parquet(self.stores.batch_path("audit", batch_id))
+                outcomes.update(self._fan_out({"public": audit_rows.select(*PUBLIC_LOG_COLUMNS)}, batch_id))
+            else:
+                outcomes["public"] = "skipped: audit failed"
+            mark("public")
             failed = {k: v for k, v in outcomes.items() if v != "ok"}
             if failed and self.config.on_error == "raise":
                 raise SinkError(f"batch {batch_id}: sinks failed: {sorted(failed)}")
 
+            if failed:
+                counts = checked.agg(
+                    F.count_if(F.col("reject_reason").isNull()).alias("valid"),
+                    F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")).first()
+                valid_rows, rejected_rows = counts["valid"], counts["rejected"]
+            else:
+                valid_rows, rejected_rows = stored_audit.get["rows"], stored_rejects.get["rows"]
             metrics = {
                 "batch_id": batch_id,
                 "input_rows": int(input_rows),
-                "valid_rows": int(counts["valid"]),
-                "quarantined_rows": int(counts["rejected"]),
-                "duplicate_rows": int(input_rows - counts["valid"] - counts["rejected"]),
+                "valid_rows": int(valid_rows),
+                "quarantined_rows": int(rejected_rows),
+                "duplicate_rows": int(input_rows - valid_rows - rejected_rows),
                 "new_identities": int(new_identities),
                 "duration_ms": int((time.monotonic() - started) * 1000),
                 "sink_outcomes": json.dumps(outcomes, sort_keys=True),
+                "step_ms": json.dumps(steps),
             }
             row = self.spark.createDataFrame(
                 [tuple(metrics[k] for k in ("input_rows", "valid_rows", "quarantined_rows",
                                             "duplicate_rows", "new_identities", "duration_ms",
-                                            "sink_outcomes"))],
+                                            "sink_outcomes", "step_ms"))],
                 "input_rows long, valid_rows long, quarantined_rows long, duplicate_rows long, "
-                "new_identities long, duration_ms long, sink_outcomes string")
+                "new_identities long, duration_ms long, sink_outcomes string, step_ms string")
             self.stores.write_batch(row.coalesce(1), "metrics", batch_id)
             log.info("batch %s: %s input, %s valid, %s quarantined, %s new identities, %s ms",
                      batch_id, metrics["input_rows"], metrics["valid_rows"],
@@ -163,7 +188,7 @@ class IngestJob:
             checked.unpersist()
 
     def _fan_out(self, outputs: dict[str, DataFrame], batch_id: int) -> dict[str, str]:
-        """Write every sink, each with its own error handling, in parallel driver threads."""
+        """Write sinks in parallel driver threads, each with its own error handling."""
 
         def write(name: str) -> str:
             try:
@@ -174,9 +199,10 @@ class IngestJob:
                 log.error("batch %s: sink %s failed: %s", batch_id, name, type(exc).__name__)
                 return f"failed: {type(exc).__name__}"
 
+        if len(outputs) == 1:
+            return {name: write(name) for name in outputs}
         with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-            results = dict(zip(outputs, pool.map(write, list(outputs))))
-        return results
+            return dict(zip(outputs, pool.map(write, list(outputs))))
 
     # --- Bounded and streaming runs ---------------------------------------------------------
 
@@ -189,7 +215,9 @@ class IngestJob:
     def _foreach_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            received = time.monotonic()
             input_rows = batch.where(~F.col("_first")).count()
+            log.debug("batch %s: read in %.0f ms", batch_id, (time.monotonic() - received) * 1000)
             firsts = batch.where(F.col("_first")).drop("_first")
             self.store_batch(firsts, input_rows, batch_id)
         finally:
