@@ -218,6 +218,11 @@ def unused_registrations(spark, tables_dir):
     return quality.unused_registrations(_registry(spark, tables_dir), _compacted(spark, tables_dir))
 
 
+def audit_identity_conflicts(spark, tables_dir):
+    """Identities stored under more than one patient ID."""
+    return quality.audit_identity_conflicts(_compacted(spark, tables_dir))
+
+
 def possible_duplicate_identities(spark, tables_dir):
     return quality.possible_duplicate_identities(_registry(spark, tables_dir))
 
