@@ -41,6 +41,10 @@ class IngestConfig:
     first_wins_public: keep each patient's first colour instead of the latest.
     on_error: "raise" re-raises a sink failure after every sink was tried;
         "continue" records it in the metrics row and goes on.
+    broadcast_keys_below: a batch with fewer records than this has its
+        distinct identities broadcast to filter the registry scan; a batch's
+        identities can never outnumber its records, so this bounds the
+        broadcast.  Larger batches (backfills) let Spark choose the join.
     """
 
     color_limit: int = DEFAULT_COLOR_LIMIT
@@ -48,6 +52,7 @@ class IngestConfig:
     id_key: str | None = None
     first_wins_public: bool = False
     on_error: str = "raise"
+    broadcast_keys_below: int = 1_000_000
 
     def __post_init__(self) -> None:
         if self.id_mode not in ("random", "keyed"):

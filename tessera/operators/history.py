@@ -22,17 +22,22 @@ AUDIT_COLUMNS = ("record_id", "ingest_ts", "name", "dob", "favorite_color",
 ORDER = ("ingest_ts", "record_id")
 
 
-def compact_audit_history(audit: DataFrame) -> DataFrame:
+def compact_audit_history(audit: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per record: the copy with the earliest ``committed_ts``, then least ``batch_id``.
 
     Replayed batches store their rows again; this keeps the first stored copy,
-    with all of its columns as stored.
+    with its columns as stored.  ``columns`` limits the carried columns to what
+    the caller needs: the copy is chosen inside one ``min(struct)``, which the
+    optimizer cannot prune, so unneeded names and dates would otherwise cross
+    the shuffle.
     """
-    rest = [c for c in AUDIT_COLUMNS if c not in ("record_id", "committed_ts", "batch_id")]
+    wanted = list(columns) if columns else list(AUDIT_COLUMNS)
+    rest = [c for c in AUDIT_COLUMNS if c in wanted and c not in ("record_id", "committed_ts", "batch_id")]
     first = F.min(F.struct("committed_ts", "batch_id", *rest)).alias("c")
-    return (audit.groupBy("record_id").agg(first)
-            .select("record_id", *[F.col(f"c.{c}").alias(c) for c in rest],
-                    F.col("c.batch_id").alias("batch_id"), F.col("c.committed_ts").alias("committed_ts")))
+    out = (audit.groupBy("record_id").agg(first)
+           .select("record_id", *[F.col(f"c.{c}").alias(c) for c in rest],
+                   F.col("c.batch_id").alias("batch_id"), F.col("c.committed_ts").alias("committed_ts")))
+    return out.select(*[c for c in AUDIT_COLUMNS if c in wanted])
 
 
 def rewrite_compacted(spark: SparkSession, audit: DataFrame, target: str,

@@ -46,12 +46,19 @@ def _valid(spark, tables_dir):
     return records.valid_records(_messages(spark, tables_dir))
 
 
-def _compacted(spark, tables_dir):
-    return history.compact_audit_history(_t(spark, tables_dir, "audit_history"))
+PUBLIC_LOG = ("record_id", "ingest_ts", "favorite_color", "patient_id")
+
+
+def _compacted(spark, tables_dir, columns=None):
+    return history.compact_audit_history(_t(spark, tables_dir, "audit_history"), columns)
+
+
+def _public_log(spark, tables_dir, *extra):
+    return _compacted(spark, tables_dir, (*PUBLIC_LOG, *extra))
 
 
 def _rebuilt(spark, tables_dir):
-    return history.rebuild_public(_compacted(spark, tables_dir))
+    return history.rebuild_public(_public_log(spark, tables_dir))
 
 
 # --- Messages and validation -------------------------------------------------------------
@@ -161,14 +168,14 @@ def resolve_identities(spark, tables_dir):
     attached, so recomputing the result cannot change them.
     """
     job = _registry_job(spark, tables_dir, IngestConfig(), "resolve")
-    resolved, _ = job._resolve(_valid(spark, tables_dir), 0)
+    resolved, _ = job._resolve(_valid(spark, tables_dir), 0, job.config.broadcast_keys_below)
     return resolved.select("record_id", "name", "dob", "patient_id")
 
 
 def append_registry(spark, tables_dir, key: str = TEST_ID_KEY):
     """The registry after storing the topic's new identities (keyed IDs)."""
     job = _registry_job(spark, tables_dir, IngestConfig(id_mode="keyed", id_key=key), "registry")
-    job._resolve(_valid(spark, tables_dir), 0)
+    job._resolve(_valid(spark, tables_dir), 0, job.config.broadcast_keys_below)
     minted = (spark.read.schema(store_io.REGISTRY_SCHEMA)
               .parquet(job.stores.batch_path("registry", 0)))
     return _registry(spark, tables_dir).select("name", "dob", "patient_id").unionByName(minted)
@@ -215,12 +222,12 @@ def audit_key_violations(spark, tables_dir):
 
 
 def unused_registrations(spark, tables_dir):
-    return quality.unused_registrations(_registry(spark, tables_dir), _compacted(spark, tables_dir))
+    return quality.unused_registrations(_registry(spark, tables_dir), _compacted(spark, tables_dir, ("record_id", "name", "dob")))
 
 
 def audit_identity_conflicts(spark, tables_dir):
     """Identities stored under more than one patient ID."""
-    return quality.audit_identity_conflicts(_compacted(spark, tables_dir))
+    return quality.audit_identity_conflicts(_compacted(spark, tables_dir, ("record_id", "name", "dob", "patient_id")))
 
 
 def possible_duplicate_identities(spark, tables_dir):
@@ -236,7 +243,7 @@ def identity_clusters(spark, tables_dir):
 
 
 def check_consistency(spark, tables_dir):
-    compacted = _compacted(spark, tables_dir)
+    compacted = _public_log(spark, tables_dir)
     return quality.check_consistency(_registry(spark, tables_dir), compacted,
                                      _t(spark, tables_dir, "public_records"),
                                      history.rebuild_public(compacted))
@@ -255,7 +262,7 @@ def rebuild_public(spark, tables_dir):
 
 
 def first_public(spark, tables_dir):
-    return history.first_public(_compacted(spark, tables_dir))
+    return history.first_public(_public_log(spark, tables_dir))
 
 
 def upsert_public(spark, tables_dir):
@@ -277,7 +284,7 @@ def sample_public_rows(spark, tables_dir, n: int = 5):
 
 
 def anonymize_records(spark, tables_dir):
-    return privacy.anonymize_records(_compacted(spark, tables_dir))
+    return privacy.anonymize_records(_public_log(spark, tables_dir))
 
 
 def review_sample(spark, tables_dir, fraction: float = 0.01, seed: int = 7):
@@ -290,35 +297,35 @@ def reidentify_patients(spark, tables_dir):
 
 
 def version_history(spark, tables_dir):
-    return history.version_history(_compacted(spark, tables_dir))
+    return history.version_history(_public_log(spark, tables_dir))
 
 
 def snapshot_as_of(spark, tables_dir, at: str = "2024-03-01 00:00:00"):
-    return history.snapshot_as_of(_compacted(spark, tables_dir), utc_ts(at))
+    return history.snapshot_as_of(_public_log(spark, tables_dir), utc_ts(at))
 
 
 def snapshot_diff(spark, tables_dir, t1: str = "2024-02-29 00:00:00", t2: str = "2024-03-03 00:00:00"):
-    return history.snapshot_diff(_compacted(spark, tables_dir), utc_ts(t1), utc_ts(t2))
+    return history.snapshot_diff(_public_log(spark, tables_dir), utc_ts(t1), utc_ts(t2))
 
 
 def daily_color_counts(spark, tables_dir, first: str = "2024-02-27 00:00:00", days: int = 7):
-    return history.daily_color_counts(_compacted(spark, tables_dir), utc_ts(first), days)
+    return history.daily_color_counts(_public_log(spark, tables_dir), utc_ts(first), days)
 
 
 def public_as_of_batch(spark, tables_dir, batch_id: int = 150000):
-    return history.public_as_of_batch(_compacted(spark, tables_dir), batch_id)
+    return history.public_as_of_batch(_public_log(spark, tables_dir, "batch_id"), batch_id)
 
 
 def color_transition_counts(spark, tables_dir):
-    return history.color_transition_counts(_compacted(spark, tables_dir))
+    return history.color_transition_counts(_public_log(spark, tables_dir))
 
 
 def most_changed_patients(spark, tables_dir):
-    return history.most_changed_patients(_compacted(spark, tables_dir))
+    return history.most_changed_patients(_public_log(spark, tables_dir))
 
 
 def patient_activity_summary(spark, tables_dir):
-    return history.patient_activity_summary(_compacted(spark, tables_dir))
+    return history.patient_activity_summary(_public_log(spark, tables_dir))
 
 
 def patient_audit_trail(spark, tables_dir, name: str = LOOKUP_NAME, dob: date = LOOKUP_DOB):
@@ -345,11 +352,11 @@ def check_availability(spark, tables_dir, limit_seconds: float = 5.0):
 
 
 def throughput_per_minute(spark, tables_dir):
-    return monitoring.throughput_per_minute(_compacted(spark, tables_dir))
+    return monitoring.throughput_per_minute(_compacted(spark, tables_dir, ("record_id", "committed_ts")))
 
 
 def latency_by_hour(spark, tables_dir):
-    return monitoring.latency_by_hour(_compacted(spark, tables_dir))
+    return monitoring.latency_by_hour(_compacted(spark, tables_dir, ("record_id", "ingest_ts", "committed_ts")))
 
 
 def offset_gaps(spark, tables_dir):

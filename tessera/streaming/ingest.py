@@ -76,30 +76,39 @@ class IngestJob:
 
     # --- Registry ------------------------------------------------------------------------
 
-    def registry_view(self, upto_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """One ID per identity: the starting registry plus IDs minted up to a batch.
-
-        With ``keys`` the registry is first cut to those identities by a
-        semi-join, so only the batch's rows reach the de-duplicating aggregate.
-        """
+    def _registry_rows(self, upto_batch: int | None, keys: DataFrame | None) -> DataFrame:
         minted = self.stores.read_all(self.spark, "registry")
         if upto_batch is not None:
             minted = minted.where(F.col("batch_id") <= upto_batch)
         rows = self.registry.unionByName(minted.select(*KEY, "patient_id"))
         if keys is not None:
             rows = rows.join(keys, KEY, "left_semi")
-        return registry_ids(rows)
+        return rows
+
+    def registry_view(self, upto_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """One ID per identity: the starting registry plus IDs minted up to a batch.
+
+        With ``keys`` the registry is first cut to those identities by a
+        semi-join, so only the batch's rows reach the de-duplicating aggregate.
+        """
+        return registry_ids(self._registry_rows(upto_batch, keys))
+
+    def _batch_keys(self, valid: DataFrame, batch_rows: int) -> DataFrame:
+        keys = distinct_keys(valid)
+        if batch_rows < self.config.broadcast_keys_below:
+            return F.broadcast(keys)
+        return keys
 
-    def _resolve(self, valid: DataFrame, batch_id: int) -> tuple[DataFrame, int]:
+    def _resolve(self, valid: DataFrame, batch_id: int, batch_rows: int) -> tuple[DataFrame, int]:
         """Attach durable IDs to the batch's valid records; return them and the new-ID count.
 
         New IDs are written first and only the stored registry is joined to the
         records, so a replay of the batch reuses the IDs it already stored.
         """
-        keys = distinct_keys(valid)
+        keys = self._batch_keys(valid, batch_rows)
         if not self.stores.has_batch(self.spark, "registry", batch_id):
-            earlier = self.registry_view(batch_id - 1, keys)
-            missing = keys.join(earlier.select(*KEY), KEY, "left_anti")
+            earlier = self._registry_rows(batch_id - 1, keys)
+            missing = distinct_keys(valid).join(earlier.select(*KEY), KEY, "left_anti")
             minted = Observation()
             rows = mint_ids(missing, self.config.id_mode, self.config.id_key)
             self.stores.write_batch(rows.observe(minted, F.count(F.lit(1)).alias("rows")), "registry", batch_id)
@@ -136,7 +145,7 @@ class IngestJob:
                 "record_id", "ingest_ts", *KEY, "favorite_color")
             rejected = checked.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
-            resolved, new_identities = self._resolve(valid, batch_id)
+            resolved, new_identities = self._resolve(valid, batch_id, input_rows)
             mark("registry")
             stored_audit, stored_rejects = Observation(), Observation()
             first_wave = {
