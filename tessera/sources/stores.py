@@ -106,6 +106,17 @@ class Stores:
             return self.public_root.rstrip("/")
         return f"{self.root.rstrip('/')}/{store}"
 
+    def init(self, spark: SparkSession) -> None:
+        """Create every store that is absent, empty, with its declared schema.
+
+        Each gets an empty seed folder (``batch_id=-1``); existing stores are
+        left untouched, so calling this again changes nothing.
+        """
+        for store, schema in SCHEMAS.items():
+            if not self.stored_batches(spark, store):
+                (spark.createDataFrame([], schema).coalesce(1).write.mode("ignore")
+                 .parquet(self.batch_path(store, SEED_BATCH)))
+
     def batch_path(self, store: str, batch_id: int) -> str:
         return f"{self.path(store)}/batch_id={batch_id}"
 

@@ -71,6 +71,7 @@ class IngestJob:
         self.spark = spark
         self.registry = registry.select(*KEY, "patient_id")
         self.stores = stores
+        stores.init(spark)
         self.config = config or IngestConfig()
         self.fault = fault
 

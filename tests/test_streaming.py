@@ -97,7 +97,7 @@ def test_resume_after_failure_equals_clean_run(spark, expected, workdir, step):
         _run(spark, tables_dir, workdir, 4, fault=stop)
     assert stop.fired
     stores = Stores(f"{workdir}/stores")
-    assert stores.stored_batches(spark, "metrics") == [0]
+    assert [b for b in stores.stored_batches(spark, "metrics") if b >= 0] == [0]
     job = IngestJob(spark, spark.read.parquet(f"{tables_dir}/patient_registry.parquet"), stores, KEYED)
     from tessera.sources.stream import read_file_stream
 
@@ -156,7 +156,7 @@ def test_empty_batch_writes_nothing(spark, expected, workdir):
     job = IngestJob(spark, spark.read.parquet(f"{tables_dir}/patient_registry.parquet"), stores, KEYED)
     empty = spark.read.parquet(f"{tables_dir}/intake_messages.parquet").limit(0)
     assert job.store_batch(empty, 0, 7) is None
-    assert stores.stored_batches(spark, "audit") == [] and stores.stored_batches(spark, "metrics") == []
+    assert stores.stored_batches(spark, "audit") == [-1] and stores.stored_batches(spark, "metrics") == [-1]
 
 
 def test_sink_failures(spark, expected, workdir):
@@ -177,7 +177,7 @@ def test_sink_failures(spark, expected, workdir):
                        Stores(f"{workdir}/b"), IngestConfig(id_mode="keyed", id_key="k"), fault=broken)
     with pytest.raises(Exception, match="sinks failed"):
         strict.run_bounded(messages)
-    assert strict.stores.stored_batches(spark, "metrics") == []
+    assert strict.stores.stored_batches(spark, "metrics") == [-1]
 
 
 def test_backfill_matches_stream_and_stored_public(spark, expected):
@@ -228,3 +228,13 @@ def test_publish_messages_round_trip(spark, data_root):
     # A stored colour longer than the limit breaks the store's own rule and is rejected again.
     expected = [(*r, "value_too_long" if r[3] is not None and len(r[3]) > 15 else None) for r in stored]
     assert_same_rows(back, expected)
+
+
+def test_init_stores_is_idempotent(spark, workdir):
+    stores = Stores(workdir, public_root=f"{workdir}/public-only")
+    stores.init(spark)
+    stores.init(spark)
+    for name in ("registry", "audit", "public", "quarantine", "metrics"):
+        assert stores.stored_batches(spark, name) == [-1]
+        assert stores.read_all(spark, name).count() == 0
+    assert stores.path("public") == f"{workdir}/public-only"
