@@ -168,14 +168,14 @@ def resolve_identities(spark, tables_dir):
     attached, so recomputing the result cannot change them.
     """
     job = _registry_job(spark, tables_dir, IngestConfig(), "resolve")
-    resolved, _ = job._resolve(_valid(spark, tables_dir), 0, job.config.broadcast_keys_below)
+    resolved, _ = job.resolve(_valid(spark, tables_dir), 0, job.config.broadcast_keys_below)
     return resolved.select("record_id", "name", "dob", "patient_id")
 
 
 def append_registry(spark, tables_dir, key: str = TEST_ID_KEY):
     """The registry after storing the topic's new identities (keyed IDs)."""
     job = _registry_job(spark, tables_dir, IngestConfig(id_mode="keyed", id_key=key), "registry")
-    job._resolve(_valid(spark, tables_dir), 0, job.config.broadcast_keys_below)
+    job.resolve(_valid(spark, tables_dir), 0, job.config.broadcast_keys_below)
     minted = (spark.read.schema(store_io.REGISTRY_SCHEMA)
               .parquet(job.stores.batch_path("registry", 0)))
     return _registry(spark, tables_dir).select("name", "dob", "patient_id").unionByName(minted)

@@ -11,9 +11,10 @@ Order of work for micro-batch N (each store keeps one ``batch_id=N`` folder):
    batch's identities missing from the registry, mint one ID per identity and
    write them.  The registry is then read back from storage and joined to the
    records, so no ID is used before it is durable and a replay reuses it.
-4. Audit and quarantine are written for batch N in parallel (overwriting the
-   folder on replay), each with its own error handling; the public log is then
-   projected from the audit rows as stored.
+4. Audit, public log and quarantine are written for batch N in parallel
+   driver threads (overwriting the folder on replay), each with its own error
+   handling.  The IDs they carry are read from the stored registry, so the
+   sinks agree even though each evaluates the batch's join.
 5. The metrics row is written last.  Readers use only committed batches.
 
 Nothing is logged but counts and timings: names and birth dates never reach
@@ -36,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.config import IDENTITY, IngestConfig
 from tessera.operators.identity import attach_ids, distinct_keys, mint_ids, registry_ids
 from tessera.operators.records import _checked
-from tessera.sources.stores import AUDIT_SCHEMA, REGISTRY_SCHEMA, SEED_BATCH, Stores, path_exists
+from tessera.sources.stores import REGISTRY_SCHEMA, SEED_BATCH, Stores, path_exists
 
 log = logging.getLogger(__name__)
 KEY = list(IDENTITY)
@@ -100,7 +101,7 @@ class IngestJob:
             return F.broadcast(keys)
         return keys
 
-    def _resolve(self, valid: DataFrame, batch_id: int, batch_rows: int) -> tuple[DataFrame, int]:
+    def resolve(self, valid: DataFrame, batch_id: int, batch_rows: int) -> tuple[DataFrame, int]:
         """Attach durable IDs to the batch's valid records; return them and the new-ID count.
 
         New IDs are written first and only the stored registry is joined to the
@@ -146,21 +147,16 @@ class IngestJob:
                 "record_id", "ingest_ts", *KEY, "favorite_color")
             rejected = checked.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
-            resolved, new_identities = self._resolve(valid, batch_id, input_rows)
+            resolved, new_identities = self.resolve(valid, batch_id, input_rows)
             mark("registry")
             stored_audit, stored_rejects = Observation(), Observation()
-            first_wave = {
+            outputs = {
                 "audit": resolved.select(*AUDIT_COLUMNS).observe(stored_audit, F.count(F.lit(1)).alias("rows")),
+                "public": resolved.select(*PUBLIC_LOG_COLUMNS),
                 "quarantine": rejected.observe(stored_rejects, F.count(F.lit(1)).alias("rows")),
             }
-            outcomes = self._fan_out(first_wave, batch_id)
-            mark("audit")
-            if outcomes["audit"] == "ok":
-                audit_rows = self.spark.read.schema(AUDIT_SCHEMA).parquet(self.stores.batch_path("audit", batch_id))
-                outcomes.update(self._fan_out({"public": audit_rows.select(*PUBLIC_LOG_COLUMNS)}, batch_id))
-            else:
-                outcomes["public"] = "skipped: audit failed"
-            mark("public")
+            outcomes = self._fan_out(outputs, batch_id)
+            mark("stored")
             failed = {k: v for k, v in outcomes.items() if v != "ok"}
             if failed and self.config.on_error == "raise":
                 raise SinkError(f"batch {batch_id}: sinks failed: {sorted(failed)}")
