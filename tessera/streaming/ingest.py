@@ -72,7 +72,6 @@ class IngestJob:
         self.spark = spark
         self.registry = registry.select(*KEY, "patient_id")
         self.stores = stores
-        stores.init(spark)
         self.config = config or IngestConfig()
         self.fault = fault
 
@@ -244,6 +243,7 @@ class IngestJob:
         if stored and not has_checkpoint:
             raise RuntimeError("stores hold batches but the checkpoint is missing; refusing to start")
 
+        self.stores.init(self.spark)
         firsts = stream.dropDuplicates(["record_id"]).withColumn("_first", F.lit(True))
         arrivals = stream.select("record_id", F.lit(False).alias("_first"))
         tagged = firsts.unionByName(arrivals, allowMissingColumns=True)
