@@ -118,7 +118,11 @@ class IngestJob:
         else:
             new_count = (self.spark.read.schema(REGISTRY_SCHEMA)
                          .parquet(self.stores.batch_path("registry", batch_id)).count())
-        return attach_ids(valid, self.registry_view(batch_id, keys)), new_count
+        id_map = self.registry_view(batch_id, keys)
+        if batch_rows < self.config.broadcast_keys_below:
+            # One row per identity of the batch, so bounded by the batch's rows.
+            id_map = F.broadcast(id_map)
+        return attach_ids(valid, id_map), new_count
 
     def _after(self, batch_id: int, step: str) -> None:
         if self.fault is not None:
