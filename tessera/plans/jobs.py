@@ -421,12 +421,19 @@ def _topic_stream(spark, tables_dir, segments: int | None, work: str):
 
 def run_ingest_stream(spark, tables_dir, segments: int | None = 4,
                       config: IngestConfig | None = None, fault=None,
-                      work: str | None = None) -> IngestJob:
-    """Run the streaming ingest over the whole topic until it is consumed; return the job."""
+                      work: str | None = None, topic: str | None = None) -> IngestJob:
+    """Run the streaming ingest over the whole topic until it is consumed; return the job.
+
+    ``topic`` names a folder of already landed segment files to stream, one
+    per micro-batch; otherwise the table is landed into ``segments`` files first.
+    """
     work = work or fresh_dir(spark, "ingest")
     config = config or IngestConfig(id_mode="keyed", id_key=TEST_ID_KEY)
     job = IngestJob(spark, _registry(spark, tables_dir), store_io.Stores(f"{work}/stores"), config, fault)
-    stream = _topic_stream(spark, tables_dir, segments, work)
+    if topic:
+        stream = read_file_stream(spark, topic, glob="*.parquet", max_files_per_trigger=1)
+    else:
+        stream = _topic_stream(spark, tables_dir, segments, work)
     query = job.start(stream, f"{work}/checkpoint", trigger={"availableNow": True})
     query.awaitTermination()
     return job

@@ -112,10 +112,16 @@ class Stores:
         Each gets an empty seed folder (``batch_id=-1``); existing stores are
         left untouched, so calling this again changes nothing.
         """
-        for store, schema in SCHEMAS.items():
-            if not self.stored_batches(spark, store):
-                (spark.createDataFrame([], schema).coalesce(1).write.mode("ignore")
-                 .parquet(self.batch_path(store, SEED_BATCH)))
+        from concurrent.futures import ThreadPoolExecutor
+
+        def create(store: str) -> None:
+            (spark.createDataFrame([], SCHEMAS[store]).coalesce(1).write.mode("ignore")
+             .parquet(self.batch_path(store, SEED_BATCH)))
+
+        absent = [store for store in SCHEMAS if not self.stored_batches(spark, store)]
+        if absent:
+            with ThreadPoolExecutor(max_workers=len(absent)) as pool:
+                list(pool.map(create, absent))
 
     def batch_path(self, store: str, batch_id: int) -> str:
         return f"{self.path(store)}/batch_id={batch_id}"
