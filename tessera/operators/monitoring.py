@@ -222,3 +222,28 @@ def reconcile_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def batch_commit_latency(audit: DataFrame) -> DataFrame:
+    """Per stored micro-batch: records, commits, first commit time and the longest wait before it.
+
+    ``commits`` above one means the batch was replayed.  ``max_wait_ms`` is the
+    first commit minus the batch's earliest producer timestamp, in whole
+    milliseconds: how long the oldest record of the batch waited to become
+    queryable.
+    """
+    per_batch = audit.groupBy("batch_id").agg(
+        F.count_distinct("record_id").alias("records"),
+        F.count_distinct("committed_ts").alias("commits"),
+        F.min("committed_ts").alias("first_committed_ts"),
+        F.min("ingest_ts").alias("_oldest"),
+    )
+    return per_batch.select(
+        "batch_id", "records", "commits", "first_committed_ts",
+        millis_between(F.col("first_committed_ts"), F.col("_oldest")).alias("max_wait_ms"))
+
+
+def registrations_per_day(registry: DataFrame) -> DataFrame:
+    """Registry rows per UTC day of registration."""
+    return (registry.groupBy(utc_day(F.col("registered_ts")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("registrations")))

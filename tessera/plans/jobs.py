@@ -209,19 +209,23 @@ def registry_import_conflicts(spark, tables_dir):
 # --- Registry and store quality ---------------------------------------------------------
 
 def shared_patient_ids(spark, tables_dir):
+    """Registry IDs held by two or more identities (merged people)."""
     return quality.shared_patient_ids(_registry(spark, tables_dir))
 
 
 def registry_key_violations(spark, tables_dir):
+    """Identities occurring more than once across the registry and the import rows."""
     return quality.registry_key_violations(_registry(spark, tables_dir),
                                            _t(spark, tables_dir, "registry_imports"))
 
 
 def audit_key_violations(spark, tables_dir):
+    """Records stored more than once in the audit store, and whether the copies differ."""
     return quality.audit_key_violations(_t(spark, tables_dir, "audit_history"))
 
 
 def unused_registrations(spark, tables_dir):
+    """Registered identities with no stored record."""
     return quality.unused_registrations(_registry(spark, tables_dir), _compacted(spark, tables_dir, ("record_id", "name", "dob")))
 
 
@@ -231,18 +235,22 @@ def audit_identity_conflicts(spark, tables_dir):
 
 
 def possible_duplicate_identities(spark, tables_dir):
+    """Registry groups of one birth date whose names match after case, space and Unicode normalisation."""
     return quality.possible_duplicate_identities(_registry(spark, tables_dir))
 
 
 def near_duplicate_names(spark, tables_dir):
+    """Pairs of registered identities with one birth date whose names are one edit apart."""
     return quality.near_duplicate_names(_registry(spark, tables_dir))
 
 
 def identity_clusters(spark, tables_dir):
+    """Identities linked through shared IDs or normalised names, grouped into components."""
     return quality.identity_clusters(_registry(spark, tables_dir), _t(spark, tables_dir, "registry_imports"))
 
 
 def check_consistency(spark, tables_dir):
+    """Public-table violations against the registry and the audit store."""
     compacted = _public_log(spark, tables_dir)
     return quality.check_consistency(_registry(spark, tables_dir), compacted,
                                      _t(spark, tables_dir, "public_records"),
@@ -258,10 +266,12 @@ def compact_audit_history(spark, tables_dir):
 
 
 def rebuild_public(spark, tables_dir):
+    """The public table rebuilt from the audit store: latest colour per patient."""
     return _rebuilt(spark, tables_dir)
 
 
 def first_public(spark, tables_dir):
+    """First-wins public table: each patient keeps the colour of their first record."""
     return history.first_public(_public_log(spark, tables_dir))
 
 
@@ -272,63 +282,78 @@ def upsert_public(spark, tables_dir):
 
 
 def patients_by_color(spark, tables_dir):
+    """Patients per current colour in the rebuilt public table."""
     return privacy.patients_by_color(_rebuilt(spark, tables_dir))
 
 
 def small_color_groups(spark, tables_dir, k: int = 5):
+    """Colour groups with fewer than ``k`` patients, which could single people out."""
     return privacy.small_color_groups(_rebuilt(spark, tables_dir), k)
 
 
 def sample_public_rows(spark, tables_dir, n: int = 5):
+    """The ``n`` rebuilt public rows with the smallest IDs, public columns only."""
     return privacy.sample_public_rows(_rebuilt(spark, tables_dir), n)
 
 
 def anonymize_records(spark, tables_dir):
+    """Stored records with only ID, colour and record order, for the public log."""
     return privacy.anonymize_records(_public_log(spark, tables_dir))
 
 
 def review_sample(spark, tables_dir, fraction: float = 0.01, seed: int = 7):
+    """A repeatable random sample of stored records for manual review."""
     return privacy.review_sample(_compacted(spark, tables_dir), fraction, seed).select(
         "record_id", "ingest_ts", "name", "dob", "favorite_color", "patient_id")
 
 
 def reidentify_patients(spark, tables_dir):
+    """Public rows mapped back to identities through the registry (authorised use)."""
     return privacy.reidentify_patients(_t(spark, tables_dir, "public_records"), _registry(spark, tables_dir))
 
 
 def version_history(spark, tables_dir):
+    """Colour versions per patient with half-open validity periods."""
     return history.version_history(_public_log(spark, tables_dir))
 
 
 def snapshot_as_of(spark, tables_dir, at: str = "2024-03-01 00:00:00"):
+    """Each patient's colour as it stood at one moment."""
     return history.snapshot_as_of(_public_log(spark, tables_dir), utc_ts(at))
 
 
 def snapshot_diff(spark, tables_dir, t1: str = "2024-02-29 00:00:00", t2: str = "2024-03-03 00:00:00"):
+    """Patients whose colour changed between two moments, or who first appeared between them."""
     return history.snapshot_diff(_public_log(spark, tables_dir), utc_ts(t1), utc_ts(t2))
 
 
 def daily_color_counts(spark, tables_dir, first: str = "2024-02-27 00:00:00", days: int = 7):
+    """Patients per colour at each midnight of the stored week."""
     return history.daily_color_counts(_public_log(spark, tables_dir), utc_ts(first), days)
 
 
 def public_as_of_batch(spark, tables_dir, batch_id: int = 150000):
+    """The public table as the ingest job had stored it after one batch."""
     return history.public_as_of_batch(_public_log(spark, tables_dir, "batch_id"), batch_id)
 
 
 def color_transition_counts(spark, tables_dir):
+    """How often patients move from one colour to another."""
     return history.color_transition_counts(_public_log(spark, tables_dir))
 
 
 def most_changed_patients(spark, tables_dir):
+    """The ten patients with the most colour versions."""
     return history.most_changed_patients(_public_log(spark, tables_dir))
 
 
 def patient_activity_summary(spark, tables_dir):
+    """Per patient: first and last record time, records and distinct colours."""
     return history.patient_activity_summary(_public_log(spark, tables_dir))
 
 
 def patient_audit_trail(spark, tables_dir, name: str = LOOKUP_NAME, dob: date = LOOKUP_DOB):
+    """All stored records of one registered identity's patient ID."""
     return history.patient_audit_trail(_compacted(spark, tables_dir), _registry(spark, tables_dir), name, dob)
 
 
@@ -342,48 +367,69 @@ def publish_messages(spark, tables_dir):
 # --- Monitoring ----------------------------------------------------------------------------
 
 def reconcile_counts(spark, tables_dir):
+    """Rows and distinct keys per table, and the producer's acknowledged offsets."""
     names = ("intake_messages", "audit_history", "patient_registry", "public_records", "producer_acks")
     return monitoring.reconcile_counts({n: _t(spark, tables_dir, n) for n in names})
 
 
 def check_availability(spark, tables_dir, limit_seconds: float = 5.0):
+    """Sends by outcome (on time, late, missing, failed) with the worst delay."""
     return monitoring.check_availability(_t(spark, tables_dir, "producer_acks"),
                                          _t(spark, tables_dir, "audit_history"), limit_seconds)
 
 
 def throughput_per_minute(spark, tables_dir):
+    """Records first committed per UTC minute."""
     return monitoring.throughput_per_minute(_compacted(spark, tables_dir, ("record_id", "committed_ts")))
 
 
 def latency_by_hour(spark, tables_dir):
+    """Per UTC hour of ingest: records later than 2 s to become queryable, and the worst latency."""
     return monitoring.latency_by_hour(_compacted(spark, tables_dir, ("record_id", "ingest_ts", "committed_ts")))
 
 
+def batch_commit_latency(spark, tables_dir):
+    """Per stored batch: records, commits (replays), first commit and the oldest record's wait."""
+    return monitoring.batch_commit_latency(_t(spark, tables_dir, "audit_history"))
+
+
+def registrations_per_day(spark, tables_dir):
+    """Registry rows per UTC day of registration."""
+    return monitoring.registrations_per_day(_registry(spark, tables_dir))
+
+
 def offset_gaps(spark, tables_dir):
+    """Runs of topic offsets missing from the audit store, per partition."""
     return monitoring.offset_gaps(_t(spark, tables_dir, "audit_history"))
 
 
 def out_of_order_messages(spark, tables_dir):
+    """Messages stamped earlier than some smaller offset of their partition."""
     return monitoring.out_of_order_messages(_messages(spark, tables_dir))
 
 
 def data_volume_per_minute(spark, tables_dir):
+    """Delivered messages and payload bytes per UTC minute."""
     return monitoring.data_volume_per_minute(_messages(spark, tables_dir))
 
 
 def peak_minutes(spark, tables_dir):
+    """The ten busiest minutes of the topic by distinct records."""
     return monitoring.peak_minutes(_messages(spark, tables_dir))
 
 
 def top_senders(spark, tables_dir):
+    """The ten identities with the most valid records, with their share."""
     return monitoring.top_senders(_valid(spark, tables_dir))
 
 
 def burst_senders(spark, tables_dir):
+    """Identities with more than 20 valid records in one ten-minute window."""
     return monitoring.burst_senders(_valid(spark, tables_dir))
 
 
 def distinct_identities_per_day(spark, tables_dir):
+    """Exact distinct identities and records per UTC day."""
     return monitoring.distinct_identities_per_day(_valid(spark, tables_dir))
 
 
@@ -393,14 +439,17 @@ def _checked_valid(spark, tables_dir):
 
 
 def approx_distinct_identities_per_day(spark, tables_dir):
+    """Estimated distinct identities per UTC day (HyperLogLog)."""
     return monitoring.approx_distinct_identities_per_day(_checked_valid(spark, tables_dir))
 
 
 def approx_color_frequencies(spark, tables_dir):
+    """The ten most frequent colours with their record counts."""
     return monitoring.approx_color_frequencies(_valid(spark, tables_dir))
 
 
 def approx_ack_latency_quantiles(spark, tables_dir):
+    """Per day: successful sends and estimated acknowledgement latency quantiles."""
     return monitoring.approx_ack_latency_quantiles(_t(spark, tables_dir, "producer_acks"))
 
 
