@@ -20,9 +20,7 @@ AUDIT = ["record_id", "ingest_ts", "name", "dob", "favorite_color", "patient_id"
 KEYED = IngestConfig(id_mode="keyed", id_key="fixture-key")
 
 
-@pytest.fixture(scope="module")
-def expected(data_root):
-    tables_dir = f"{data_root}/sf0.001"
+def _expected(tables_dir):
     checked = ref.checked(tables_dir)
     reg = ref.registry(tables_dir)
     audit = []
@@ -33,6 +31,18 @@ def expected(data_root):
     return tables_dir, checked, reg, audit
 
 
+@pytest.fixture(scope="module")
+def expected(data_root):
+    return _expected(f"{data_root}/sf0.001")
+
+
+def test_stream_audit_on_odd_rows(spark, data_root, workdir):
+    tables_dir, checked, reg, audit = _expected(f"{data_root}/odd")
+    job = _run(spark, tables_dir, workdir, 2)
+    assert_same_rows(spark_rows(job.audit(), AUDIT), audit, "audit")
+    assert job.quarantine().count() == sum(1 for e in checked.values() if e[-1] is not None)
+
+
 def _run(spark, tables_dir, workdir, segments, config=KEYED, fault=None):
     return jobs.run_ingest_stream(spark, tables_dir, segments, config, fault, work=workdir)
 
