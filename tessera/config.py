@@ -45,6 +45,9 @@ class IngestConfig:
         distinct identities broadcast to filter the registry scan; a batch's
         identities can never outnumber its records, so this bounds the
         broadcast.  Larger batches (backfills) let Spark choose the join.
+    consolidate_every: after every this many batches the registry store, which
+        every batch reads, is rewritten into one base so its reads stop growing
+        with the number of batches; None turns this off.
     """
 
     color_limit: int = DEFAULT_COLOR_LIMIT
@@ -53,6 +56,7 @@ class IngestConfig:
     first_wins_public: bool = False
     on_error: str = "raise"
     broadcast_keys_below: int = 1_000_000
+    consolidate_every: int | None = 500
 
     def __post_init__(self) -> None:
         if self.id_mode not in ("random", "keyed"):

@@ -140,15 +140,51 @@ class Stores:
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
+    def base_path(self, store: str, upto_batch: int) -> str:
+        return f"{self.path(store)}_base/upto={upto_batch}"
+
+    def latest_base(self, spark: SparkSession, store: str) -> int | None:
+        """The newest complete consolidated base of a store, by its last batch."""
+        root = f"{self.path(store)}_base"
+        done = [int(n.split("=", 1)[1]) for n in list_subdirs(spark, root)
+                if n.startswith("upto=") and path_exists(spark, f"{root}/{n}/_SUCCESS")]
+        return max(done, default=None)
+
     def read_all(self, spark: SparkSession, store: str) -> DataFrame:
-        """Every written batch of a store, with its ``batch_id`` column."""
+        """Every written batch of a store, with its ``batch_id`` column.
+
+        If the store was consolidated, the newest base stands in for the
+        batches it covers and only later batch folders are listed and read.
+        """
         schema = T.StructType(SCHEMAS[store].fields + [T.StructField("batch_id", T.LongType())])
-        if not self.stored_batches(spark, store):
+        base = self.latest_base(spark, store)
+        batches = [b for b in self.stored_batches(spark, store) if base is None or b > base]
+        parts = []
+        if base is not None:
+            parts.append(spark.read.schema(schema).parquet(self.base_path(store, base)))
+        if batches:
+            paths = [self.batch_path(store, b) for b in batches]
+            parts.append(spark.read.schema(SCHEMAS[store]).option("basePath", self.path(store))
+                         .parquet(*paths).withColumn("batch_id", F.col("batch_id").cast("long")))
+        if not parts:
             return spark.createDataFrame([], schema)
-        return (spark.read.schema(SCHEMAS[store])
-                .option("basePath", self.path(store))
-                .parquet(self.path(store))
-                .withColumn("batch_id", F.col("batch_id").cast("long")))
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def consolidate(self, spark: SparkSession, store: str, upto_batch: int,
+                    target_file_rows: int = 5_000_000) -> None:
+        """Rewrite every committed batch up to ``upto_batch`` as one base version.
+
+        Readers then list and read the base plus later batches only, instead of
+        one folder per micro-batch since the store began.  The batch folders
+        stay where they are; nothing is deleted.
+        """
+        rows = self.read_committed(spark, store).where(F.col("batch_id") <= upto_batch)
+        count = rows.count()
+        files = max(1, -(-count // target_file_rows))
+        rows.repartition(files).write.mode("overwrite").parquet(self.base_path(store, upto_batch))
 
     def committed_batches(self, spark: SparkSession) -> DataFrame:
         """Batch IDs that finished: the seed plus every batch with a metrics row."""

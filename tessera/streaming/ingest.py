@@ -16,6 +16,9 @@ Order of work for micro-batch N (each store keeps one ``batch_id=N`` folder):
    handling.  The IDs they carry are read from the stored registry, so the
    sinks agree even though each evaluates the batch's join.
 5. The metrics row is written last.  Readers use only committed batches.
+   Every ``consolidate_every`` batches the registry store is rewritten into
+   one base, so the registry read of each batch does not grow with the
+   number of batches.
 
 Nothing is logged but counts and timings: names and birth dates never reach
 the log.
@@ -189,6 +192,9 @@ class IngestJob:
                 "input_rows long, valid_rows long, quarantined_rows long, duplicate_rows long, "
                 "new_identities long, duration_ms long, sink_outcomes string, step_ms string")
             self.stores.write_batch(row.coalesce(1), "metrics", batch_id)
+            every = self.config.consolidate_every
+            if every and batch_id % every == every - 1:
+                self.stores.consolidate(self.spark, "registry", batch_id)
             log.info("batch %s: %s input, %s valid, %s quarantined, %s new identities, %s ms",
                      batch_id, metrics["input_rows"], metrics["valid_rows"],
                      metrics["quarantined_rows"], metrics["new_identities"], metrics["duration_ms"])

@@ -42,3 +42,18 @@ def test_rewrite_compacted_keeps_rows_in_fewer_files(spark, odd, workdir):
     assert_same_rows(spark_rows(rewritten), spark_rows(compact_audit_history(audit).select(*rewritten.columns)))
     files = [f for f in os.listdir(target) if f.endswith(".parquet")]
     assert 1 <= len(files) <= -(-rewritten.count() // 2_000)
+
+
+def test_consolidated_store_reads_the_same(spark, sf0001, workdir):
+    from tessera.config import IngestConfig
+    from tessera.plans import jobs
+
+    job = jobs.run_ingest_stream(spark, sf0001, 4, IngestConfig(id_mode="keyed", id_key="k"), work=workdir)
+    stores = job.stores
+    before = {name: sorted(spark_rows(stores.read_all(spark, name))) for name in ("registry", "audit")}
+    last = max(stores.stored_batches(spark, "metrics"))
+    for name in ("registry", "audit"):
+        stores.consolidate(spark, name, last - 1)
+        assert stores.latest_base(spark, name) == last - 1
+        assert sorted(spark_rows(stores.read_all(spark, name))) == before[name]
+    assert job.audit().count() == len(before["audit"])

@@ -68,7 +68,9 @@ def test_batch_cuts_do_not_change_results(spark, expected, data_root):
 
     tables_dir = expected[0]
     one = _run(spark, tables_dir, tempfile.mkdtemp(prefix="tessera-test-"), None)
-    five = _run(spark, tables_dir, tempfile.mkdtemp(prefix="tessera-test-"), 5)
+    consolidating = IngestConfig(id_mode="keyed", id_key="fixture-key", consolidate_every=2)
+    five = _run(spark, tables_dir, tempfile.mkdtemp(prefix="tessera-test-"), 5, config=consolidating)
+    assert five.stores.latest_base(spark, "registry") is not None
     assert five.metrics().count() > 1
     for read in ("audit", "quarantine", "registry_table", "public"):
         a, b = getattr(one, read)(), getattr(five, read)()
