@@ -133,11 +133,15 @@ class IngestJob:
 
     # --- One batch -----------------------------------------------------------------------
 
-    def store_batch(self, firsts: DataFrame, input_rows: int, batch_id: int) -> dict | None:
-        """Validate, resolve and store one batch of first copies; return its metrics row.
+    def check(self, firsts: DataFrame) -> DataFrame:
+        """Validate first copies: message columns plus typed fields and ``reject_reason``."""
+        return _checked(firsts, self.config.color_limit, "value")
 
-        Counts are observed while the stores are written, so they describe
-        exactly what was stored.
+    def store_batch(self, checked: DataFrame, input_rows: int, batch_id: int) -> dict | None:
+        """Resolve and store one batch of checked first copies; return its metrics row.
+
+        ``checked`` comes from ``check``.  Counts are observed while the stores
+        are written, so they describe exactly what was stored.
         """
         if input_rows == 0:
             return None
@@ -147,7 +151,7 @@ class IngestJob:
         def mark(step: str) -> None:
             steps[step] = int((time.monotonic() - started) * 1000)
 
-        checked = _checked(firsts, self.config.color_limit, "value").persist(StorageLevel.MEMORY_AND_DISK)
+        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = checked.where(F.col("reject_reason").isNull()).select(
                 "record_id", "ingest_ts", *KEY, "favorite_color")
@@ -224,8 +228,7 @@ class IngestJob:
     def run_bounded(self, messages: DataFrame, batch_id: int = 0) -> dict | None:
         """Process a bounded set of messages as one batch (backfill)."""
         input_rows = messages.count()
-        firsts = messages.dropDuplicates(["record_id"])
-        return self.store_batch(firsts, input_rows, batch_id)
+        return self.store_batch(self.check(messages.dropDuplicates(["record_id"])), input_rows, batch_id)
 
     def _foreach_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -234,7 +237,7 @@ class IngestJob:
             input_rows = batch.where(~F.col("_first")).count()
             log.debug("batch %s: read in %.0f ms", batch_id, (time.monotonic() - received) * 1000)
             firsts = batch.where(F.col("_first")).drop("_first")
-            self.store_batch(firsts, input_rows, batch_id)
+            self.store_batch(self.check(firsts), input_rows, batch_id)
         finally:
             batch.unpersist()
 
