@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.sequence import chunk_in_order, next_values, previous_values
@@ -138,7 +138,6 @@ def daily_color_counts(compacted: DataFrame, first_moment: Column, moments: int,
     row = F.struct("ingest_ts", "record_id", "favorite_color")
     latest = (compacted.where(bucket < moments)
               .groupBy("patient_id", bucket.alias("bucket")).agg(F.max(row).alias("r")))
-    from pyspark.sql import Window
     w = Window.partitionBy("patient_id").orderBy("bucket")
     spans = latest.withColumn("_until", F.coalesce(F.lead("bucket").over(w) - 1, F.lit(moments - 1)))
     per_moment = spans.select(
