@@ -165,7 +165,9 @@ class IngestJob:
                 "public": resolved.select(*PUBLIC_LOG_COLUMNS),
                 "quarantine": rejected.observe(stored_rejects, F.count(F.lit(1)).alias("rows")),
             }
-            outcomes = self._fan_out(outputs, batch_id)
+            # A registry failure stops the batch before any other write, so a
+            # batch that gets this far stored its registry rows.
+            outcomes = {"registry": "ok", **self._fan_out(outputs, batch_id)}
             mark("stored")
             failed = {k: v for k, v in outcomes.items() if v != "ok"}
             if failed and self.config.on_error == "raise":
