@@ -84,6 +84,10 @@ def test_scenario(spark, workdir):
     assert [v["favorite_color"] for v in bo] == ["Blue", "Green", None]
     assert bo[0]["valid_from"] == bo[0]["valid_to"]  # the tie gives an empty period
 
+    first_wins = IngestJob(spark, registry, job.stores, IngestConfig(first_wins_public=True))
+    first = {r["patient_id"]: r["favorite_color"] for r in first_wins.public().collect()}
+    assert first[ADA_ID] == "Red" and first[pid[2]] == "Blue"
+
     metrics = job.metrics().collect()
     assert sorted(r["batch_id"] for r in metrics) == [0, 2]  # the empty batch writes nothing
     assert os.path.isdir(f"{workdir}/stores/audit/batch_id=0")
