@@ -45,6 +45,8 @@ class IngestConfig:
         distinct identities broadcast to filter the registry scan; a batch's
         identities can never outnumber its records, so this bounds the
         broadcast.  Larger batches (backfills) let Spark choose the join.
+    log_samples: log this many public rows (ID and colour only, never names
+        or birth dates) per batch; 0, the default, logs counts only.
     consolidate_every: after every this many batches the registry store, which
         every batch reads, is rewritten into one base so its reads stop growing
         with the number of batches; None turns this off.
@@ -57,6 +59,7 @@ class IngestConfig:
     on_error: str = "raise"
     broadcast_keys_below: int = 1_000_000
     consolidate_every: int | None = 500
+    log_samples: int = 0
 
     def __post_init__(self) -> None:
         if self.id_mode not in ("random", "keyed"):

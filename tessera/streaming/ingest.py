@@ -40,7 +40,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.config import IDENTITY, IngestConfig
 from tessera.operators.identity import attach_ids, distinct_keys, mint_ids, registry_ids
 from tessera.operators.records import _checked
-from tessera.sources.stores import REGISTRY_SCHEMA, SEED_BATCH, Stores, path_exists
+from tessera.operators.privacy import sample_json
+from tessera.sources.stores import PUBLIC_LOG_SCHEMA, REGISTRY_SCHEMA, SEED_BATCH, Stores, path_exists
 
 log = logging.getLogger(__name__)
 KEY = list(IDENTITY)
@@ -201,6 +202,11 @@ class IngestJob:
             every = self.config.consolidate_every
             if every and batch_id % every == every - 1:
                 self.stores.consolidate(self.spark, "registry", batch_id)
+            if self.config.log_samples and outcomes.get("public") == "ok":
+                public_rows = self.spark.read.schema(PUBLIC_LOG_SCHEMA).parquet(
+                    self.stores.batch_path("public", batch_id))
+                for row in sample_json(public_rows, self.config.log_samples).collect():
+                    log.info("batch %s public sample: %s", batch_id, row["json"])
             log.info("batch %s: %s input, %s valid, %s quarantined, %s new identities, %s ms",
                      batch_id, metrics["input_rows"], metrics["valid_rows"],
                      metrics["quarantined_rows"], metrics["new_identities"], metrics["duration_ms"])

@@ -140,3 +140,12 @@ def test_day_buckets_ignore_session_time_zone(spark):
         assert df.select(utc_day(F.col("ts"))).first()[0] == dt.date(2024, 3, 4)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_coerce_types(spark, case):
+    tables_dir, expected = case
+    actual = spark_rows(jobs.coerce_types(spark, tables_dir), ["record_id", "ingest_ts", "name", "dob", "favorite_color"])
+    want = [(rid, e[0], e[3], e[6], e[5]) for rid, e in expected.items() if not e[2]]
+    nested = {r[0] for r in want if any(isinstance(x, str) and x[:1] in "{[" for x in (r[2], r[4]))}
+    assert_same_rows([r for r in actual if r[0] not in nested], [r for r in want if r[0] not in nested])
+    assert {r[0] for r in actual} == {r[0] for r in want}

@@ -183,6 +183,7 @@ def test_sink_failures(spark, expected, workdir):
     job = IngestJob(spark, spark.read.parquet(f"{tables_dir}/patient_registry.parquet"), stores,
                     IngestConfig(id_mode="keyed", id_key="k", on_error="continue"), fault=broken)
     metrics = job.run_bounded(messages)
+    assert '"registry": "ok"' in metrics["sink_outcomes"]
     assert '"public": "failed: OSError"' in metrics["sink_outcomes"]
     assert '"audit": "ok"' in metrics["sink_outcomes"]
     strict = IngestJob(spark, spark.read.parquet(f"{tables_dir}/patient_registry.parquet"),
@@ -250,3 +251,16 @@ def test_init_stores_is_idempotent(spark, workdir):
         assert stores.stored_batches(spark, name) == [-1]
         assert stores.read_all(spark, name).count() == 0
     assert stores.path("public") == f"{workdir}/public-only"
+
+
+def test_logged_samples_hold_public_columns_only(spark, expected, workdir, caplog):
+    import logging
+
+    tables_dir = expected[0]
+    job = IngestJob(spark, spark.read.parquet(f"{tables_dir}/patient_registry.parquet"), Stores(workdir),
+                    IngestConfig(id_mode="keyed", id_key="k", log_samples=3))
+    with caplog.at_level(logging.INFO, logger="tessera.streaming.ingest"):
+        job.run_bounded(spark.read.parquet(f"{tables_dir}/intake_messages.parquet"))
+    samples = [r.getMessage() for r in caplog.records if "public sample" in r.getMessage()]
+    assert len(samples) == 3
+    assert all('"patient_id"' in m and '"name"' not in m and '"dob"' not in m for m in samples)
