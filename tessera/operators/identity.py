@@ -70,7 +70,7 @@ def match_identities(valid: DataFrame, registry: DataFrame) -> DataFrame:
 
 def new_patient_records(valid: DataFrame, registry: DataFrame) -> DataFrame:
     """Valid records of people not in the registry (an anti-join)."""
-    return valid.join(registry_ids(registry).select(*KEY), KEY, "left_anti")
+    return valid.join(registry.select(*KEY), KEY, "left_anti")
 
 
 def known_patient_records(valid: DataFrame, registry: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def known_patient_records(valid: DataFrame, registry: DataFrame) -> DataFrame:
 
 def new_identities(valid: DataFrame, registry: DataFrame) -> DataFrame:
     """Distinct identities of the valid records that the registry lacks."""
-    return distinct_keys(valid).join(registry_ids(registry).select(*KEY), KEY, "left_anti")
+    return distinct_keys(valid).join(registry.select(*KEY), KEY, "left_anti")
 
 
 def mint_ids(keys: DataFrame, id_mode: str = "random", id_key: str | None = None) -> DataFrame:
@@ -114,7 +114,7 @@ def new_identities_per_day(valid: DataFrame, registry: DataFrame) -> DataFrame:
     The first record is a min over (ingest_ts, record_id) per identity, a
     partial aggregate that a hot identity does not skew.
     """
-    new = valid.join(registry_ids(registry).select(*KEY), KEY, "left_anti")
+    new = valid.join(registry.select(*KEY), KEY, "left_anti")
     first = new.groupBy(*KEY).agg(F.min(F.struct("ingest_ts", "record_id")).alias("first"))
     return (first.groupBy(utc_day(F.col("first.ingest_ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("new_identities")))
