@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tessera.config import TEST_ID_KEY, IngestConfig
 from tessera.functions.times import utc_ts
 from tessera.operators import history, identity, monitoring, privacy, quality, records
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, shared_dir
 from tessera.sources import stores as store_io
 from tessera.sources.stream import land_messages, publish_messages as encode_messages, read_file_stream
 from tessera.sources.tables import read_table, spread_small_input, table_path
@@ -164,11 +164,19 @@ def _registry_job(spark, tables_dir, config: IngestConfig, purpose: str) -> Inge
 def resolve_identities(spark, tables_dir):
     """Get-or-create with random IDs: stored IDs reused, one new ID per new person.
 
-    New IDs are written to the registry store and read back before they are
-    attached, so recomputing the result cannot change them.
+    New IDs are written to a registry store and read back before they are
+    attached, so recomputing the result cannot change them.  The store is
+    kept per input folder under the shared folder, and each run adds one
+    registry batch: a replay finds every identity it minted before and mints
+    nothing again.  One run at a time may write a given store.
     """
-    job = _registry_job(spark, tables_dir, IngestConfig(), "resolve")
-    resolved, _ = job.resolve(_valid(spark, tables_dir), 0, job.config.broadcast_keys_below)
+    import hashlib
+
+    folder = hashlib.sha256(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    stores = store_io.Stores(f"{shared_dir(spark).rstrip('/')}/resolve-{folder}")
+    job = IngestJob(spark, _registry(spark, tables_dir), stores, IngestConfig())
+    batch_id = max(stores.stored_batches(spark, "registry"), default=-1) + 1
+    resolved, _ = job.resolve(_valid(spark, tables_dir), batch_id, job.config.broadcast_keys_below)
     return resolved.select("record_id", "name", "dob", "patient_id")
 
 

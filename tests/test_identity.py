@@ -86,6 +86,8 @@ def test_resolve_identities_laws(spark, case):
     first = spark_rows(resolved, ["record_id", "name", "dob", "patient_id"])
     again = spark_rows(resolved, ["record_id", "name", "dob", "patient_id"])
     assert sorted(first) == sorted(again), "stored IDs must not change when the result is recomputed"
+    replay = spark_rows(jobs.resolve_identities(spark, tables_dir), ["record_id", "name", "dob", "patient_id"])
+    assert sorted(replay) == sorted(first), "a replayed job must reuse the IDs it stored"
     assert {r[0] for r in first} == set(valid) and len(first) == len(valid)
     ids = {}
     for _rid, name, dob, pid in first:
