@@ -70,7 +70,8 @@ def match_identities(valid: DataFrame, registry: DataFrame) -> DataFrame:
 
 def new_patient_records(valid: DataFrame, registry: DataFrame) -> DataFrame:
     """Valid records of people not in the registry (an anti-join)."""
-    return valid.join(registry.select(*KEY), KEY, "left_anti")
+    return (valid.join(registry.select(*KEY), KEY, "left_anti")
+            .select("record_id", "ingest_ts", *KEY, "favorite_color"))
 
 
 def known_patient_records(valid: DataFrame, registry: DataFrame) -> DataFrame:
