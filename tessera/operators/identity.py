@@ -8,9 +8,12 @@ Joins between records and identities shuffle on (name, dob).  One person can
 send a large share of all messages, so the identity-level work (distinct keys,
 registry lookups, ID minting) runs on the distinct keys, which a map-side
 partial aggregate collapses before any shuffle.  Only the final join back to
-the records sees the hot key; there adaptive execution splits the skewed
-partition (``spark.sql.adaptive.skewJoin.enabled``), and it broadcasts the
-identity side only when its measured size is under the broadcast threshold.
+the records sees the hot key.  Inside a micro-batch the identity map is
+broadcast behind a row-count check (a batch has no more identities than
+records), so records are not shuffled at all.  Over a whole topic, adaptive
+execution broadcasts the identity side only when its measured size is under
+the threshold, and otherwise splits the skewed partition
+(``spark.sql.adaptive.skewJoin.enabled``).
 """
 
 from __future__ import annotations
