@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
+from tessera.llm.bitplanes import read_token_ids, write_token_ids
+from tessera.llm.contamination import contaminated
 from tessera.llm.mixing import mix_sources
+from tessera.llm.pieces import piece_counts
 from tessera.llm.quality import quality_verdicts
 from tessera.llm.sharding import shard_by_bytes
 from tessera.llm.simhash import simhash_groups
 from tessera.llm.words import word_count
+from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
 # Shards that a training run reads.
@@ -18,6 +26,9 @@ SHARDS = 24
 # Bytes that a shard's framing adds to each document.
 FRAME_BYTES = 8
 
+# Token id that ends each document in the token files.
+END_ID = 2
+
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id among its near copies."""
@@ -54,3 +65,33 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     sized = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     return mix_sources(sized).select("doc_id", "size", "source_size", "target",
                                      (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode all documents into plane files and read back each document's place and checksum."""
+    return stored_tokens(spark, read_table(spark, tables_dir, "documents"), tokenizer)
+
+
+def stored_tokens(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Write the token ids of ``docs`` and describe what the files hold; ``tokenizer`` is a tokenizer file."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = fresh_dir(spark, "token-ids")
+    write_token_ids(docs, path, Path(tokenizer).read_text(encoding="utf-8"), END_ID)
+    return read_token_ids(spark, path).select(
+        F.col("id").alias("doc_id"), "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.crc32("tokens").alias("ids_crc32"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Greedy piece count of every document, to plan batches without encoding."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=tokenizer)
+    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())
+              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    return piece_counts(read_table(spark, tables_dir, "documents"), pieces).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark passages, with the item, the place and the edits."""
+    found = contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.withColumnsRenamed({"id": "doc_id", "item": "item_id"})

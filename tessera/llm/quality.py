@@ -65,7 +65,7 @@ def _with_statistics(docs: DataFrame, text_col: str) -> DataFrame:
             .withColumns({
                 "n_words": F.size("_words").cast("long"),
                 "word_chars": F.length(F.concat_ws("", "_words")).cast("long"),
-                "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+                "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long"),
                 "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")})
             .drop("_lines"))
 
