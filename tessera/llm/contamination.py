@@ -116,29 +116,27 @@ class SegmentIndex:
 
     def align(self, codes: np.ndarray, segment: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
         """Fewest edits between each segment and a stretch of text along its band."""
-        best = np.full(len(segment), 1 << 20)
-        for edits in np.unique(self.edits[segment]):
-            rows = np.flatnonzero(self.edits[segment] == edits)
-            for part in np.array_split(rows, len(rows) // 2000 + 1):
-                best[part] = self._align(codes, segment[part], diagonal[part] - edits, int(4 * edits + 2))
-        return best
+        return np.concatenate([self._align(codes, segment[i:i + 2000], diagonal[i:i + 2000])
+                               for i in range(0, len(segment), 2000)])
 
-    def _align(self, codes, segment, start, width) -> np.ndarray:
-        lengths = self.lengths[segment]
-        letters = np.zeros((len(segment), lengths.max()), dtype=np.uint64)
+    def _align(self, codes: np.ndarray, segment: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+        lengths, spare = self.lengths[segment], int(self.edits[segment].max())
+        width, rows = 4 * spare + 2, int(lengths.max())
+        letters = np.zeros((len(segment), rows), dtype=np.uint32)
         for row, number in enumerate(segment):
             letters[row, :lengths[row]] = self.codes[number]
-        column = np.arange(width)
-        costs, best = np.zeros((len(segment), width), dtype=np.int32), np.full(len(segment), 1 << 20)
-        for i in range(letters.shape[1]):
-            place = start[:, None] + column + i
-            inside = (place >= 0) & (place < len(codes))
-            text = np.where(inside, codes[np.clip(place, 0, len(codes) - 1)], 0)
-            step = costs + (text != letters[:, i:i + 1])
-            step[:, :-1] = np.minimum(step[:, :-1], costs[:, 1:] + 1)
+        place = (diagonal - spare)[:, None] + np.arange(rows + width)
+        text = np.where((place >= 0) & (place < len(codes)), codes[np.clip(place, 0, len(codes) - 1)], 0).astype(np.uint32)
+        column = np.arange(width, dtype=np.int16)
+        costs, best = np.zeros((len(segment), width), dtype=np.int16), np.zeros(len(segment), dtype=np.int64)
+        for i in range(rows):
+            # On a diagonal a letter is kept or replaced; to the left it is left out; along the row text is skipped.
+            step = costs + (text[:, i:i + width] != letters[:, i:i + 1])
+            np.minimum(step[:, :-1], costs[:, 1:] + 1, out=step[:, :-1])
             costs = np.minimum.accumulate(step - column, axis=1) + column
-            ended = lengths == i + 1
-            best[ended] = costs[ended].min(axis=1)
+            ended = np.flatnonzero(lengths == i + 1)
+            if len(ended):
+                best[ended] = costs[ended].min(axis=1)
         return best
 
     def search(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:

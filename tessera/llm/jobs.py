@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tessera.llm.bitplanes import read_token_ids, write_token_ids
+from tessera.llm.chat_tree import prefix_tree, read_conversations
 from tessera.llm.contamination import contaminated
 from tessera.llm.mixing import mix_sources
 from tessera.llm.pieces import piece_counts
@@ -95,3 +96,18 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark passages, with the item, the place and the edits."""
     found = contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
     return found.withColumnsRenamed({"id": "doc_id", "item": "item_id"})
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Store conversations as a prefix tree, read them back and describe each one.
+
+    ``turns_sha256`` covers role and text of every turn, ``loss_sha256`` the
+    text under the loss mask, ``formatted_chars`` the length with all marks.
+    """
+    turns = read_conversations(*prefix_tree(conversations))
+    spoken = F.concat_ws("", F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))))
+    loss = F.concat_ws("", F.col("turns.loss"))
+    return turns.select(
+        F.col("id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
+        F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + t["chars"]).alias("formatted_chars"))
