@@ -14,6 +14,7 @@ from tessera.llm.chat_tree import prefix_tree, read_conversations
 from tessera.llm.contamination import contaminated
 from tessera.llm.mixing import mix_sources
 from tessera.llm.pieces import piece_counts
+from tessera.llm.ppm import score_texts
 from tessera.llm.quality import quality_verdicts
 from tessera.llm.sharding import shard_by_bytes
 from tessera.llm.simhash import simhash_groups
@@ -111,3 +112,9 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         F.col("id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
         F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + t["chars"]).alias("formatted_chars"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likelihood of every document under models trained on four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_texts(read_table(spark, tables_dir, "documents"), held_out).withColumnRenamed("id", "doc_id")
