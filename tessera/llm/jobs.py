@@ -13,6 +13,7 @@ from tessera.llm.bitplanes import read_token_ids, write_token_ids
 from tessera.llm.chat_tree import prefix_tree, read_conversations
 from tessera.llm.contamination import contaminated
 from tessera.llm.mixing import mix_sources
+from tessera.llm.passages import shared_passages
 from tessera.llm.pieces import piece_counts
 from tessera.llm.ppm import score_texts
 from tessera.llm.quality import quality_verdicts
@@ -118,3 +119,8 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likelihood of every document under models trained on four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return score_texts(read_table(spark, tables_dir, "documents"), held_out).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that documents share, with their place, class and number of copies."""
+    return shared_passages(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")

@@ -129,5 +129,8 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
     scored = _with_statistics(grams.withColumn("ratio", F.try_divide(total, F.size("_grams"))), text_col).drop("_words", "_grams")
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    return (scored.withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.coalesce("ratio", F.lit(0.0)) >= min_ratio)))
+    judged = (scored.withColumn("base_failed", failed)
+              .withColumn("kept", ~F.col("base_failed") & (F.coalesce("ratio", F.lit(0.0)) >= min_ratio)))
+    # Behind explode, a filter on the verdict can't pull the statistics into one nested expression.
+    added = F.explode(F.array(F.struct(*[c for c in judged.columns if c not in docs.columns])))
+    return judged.select(*docs.columns, added.alias("_verdict")).select(*docs.columns, "_verdict.*")
