@@ -61,12 +61,13 @@ def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
 
 
 def paragraph_shingles(shingles: np.ndarray, start: int) -> np.ndarray:
-    return np.unique(shingles[start:start + PARAGRAPH - SHINGLE + 1])
+    """The distinct shingles of a paragraph; 32 bits of a hash tell these few apart."""
+    return np.unique((shingles[start:start + PARAGRAPH - SHINGLE + 1] >> np.uint64(32)).astype(np.uint32))
 
 
 def band_keys(shingles: np.ndarray) -> np.ndarray:
     """One key per band of the MinHash signature of a set of shingles."""
-    mixed = shingles[:, None] * SALTS
+    mixed = shingles[:, None].astype(np.uint64) * SALTS
     smallest = (mixed ^ mixed >> np.uint64(32)).min(axis=0).reshape(BANDS, ROWS)
     key = np.arange(BANDS, dtype=np.uint64)
     for i in range(ROWS):
@@ -161,20 +162,22 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = batch.column(1).to_pylist()
-            keys = np.array([band_keys(np.frombuffer(s, np.uint64)) for s in held], np.int64).reshape(-1)
+            keys = np.array([band_keys(np.frombuffer(s, np.uint32)) for s in held], np.int64).reshape(-1)
             rows = np.repeat(np.arange(len(held)), BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), *(batch.column(i).take(pa.array(rows)) for i in (0, 1))],
-                                             ["band", "content", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(0).take(pa.array(rows))], ["band", "content"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = [link for group in batch.column(0).to_pylist()
-                     for link in similar_links([m["content"] for m in group], [np.frombuffer(m["shingles"], np.uint64) for m in group])]
+                     for link in similar_links([m["content"] for m in group], [np.frombuffer(m["shingles"], np.uint32) for m in group])]
             a, b = zip(*links) if links else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    groups = (contents.mapInArrow(bands, "band long, content long, shingles binary")
-              .groupBy("band").agg(F.collect_list(F.struct("content", "shingles")).alias("members")).where(F.size("members") > 1))
+    # Most paragraphs are alone in their bands; only the others take their shingles along.
+    banded = materialize(contents.mapInArrow(bands, "band long, content long"), "passage-bands")
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    groups = (banded.join(shared, "band").join(contents, "content")
+              .groupBy("band").agg(F.collect_list(F.struct("content", "shingles")).alias("members")))
     roots = connected_components(groups.select("members").mapInArrow(compare, "a long, b long"))
     first = F.min(F.struct("id", "start"))
     known = paragraphs.groupBy("content").agg(first.alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("copies"))
