@@ -7,18 +7,6 @@ from dataclasses import dataclass
 # The identity of a person: exact name and date of birth.
 IDENTITY = ("name", "dob")
 
-# Record order: producer timestamp, then the topic position of the record.
-RECORD_ORDER = ("ingest_ts", "record_id")
-
-# Reject reasons, in the order they are tested; the first that applies wins.
-REJECT_REASONS = (
-    "malformed_payload",
-    "missing_name",
-    "missing_dob",
-    "invalid_dob",
-    "value_too_long",
-)
-
 # Longest colour text the public table stores, in Unicode code points.
 DEFAULT_COLOR_LIMIT = 15
 
@@ -39,12 +27,6 @@ class IngestConfig:
     id_key: secret for keyed IDs.  It appears in query plans, so production use
         should redact it with ``spark.sql.redaction.string.regex``.
     first_wins_public: keep each patient's first colour instead of the latest.
-    on_error: "raise" re-raises a sink failure after every sink was tried;
-        "continue" records it in the metrics row and goes on.
-    broadcast_keys_below: a batch with fewer records than this has its
-        distinct identities broadcast to filter the registry scan; a batch's
-        identities can never outnumber its records, so this bounds the
-        broadcast.  Larger batches (backfills) let Spark choose the join.
     log_samples: log this many public rows (ID and colour only, never names
         or birth dates) per batch; 0, the default, logs counts only.
     consolidate_every: after every this many batches the registry store, which
@@ -56,8 +38,6 @@ class IngestConfig:
     id_mode: str = "random"
     id_key: str | None = None
     first_wins_public: bool = False
-    on_error: str = "raise"
-    broadcast_keys_below: int = 1_000_000
     consolidate_every: int | None = 500
     log_samples: int = 0
 
@@ -66,5 +46,3 @@ class IngestConfig:
             raise ValueError(f"id_mode must be 'random' or 'keyed', not {self.id_mode!r}")
         if self.id_mode == "keyed" and not self.id_key:
             raise ValueError("keyed IDs need an id_key")
-        if self.on_error not in ("raise", "continue"):
-            raise ValueError(f"on_error must be 'raise' or 'continue', not {self.on_error!r}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import iso_date_text
 
 # A UUID in the dashed 8-4-4-4-12 layout of hexadecimal digits, any letter case.
-UUID_SHAPE = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
+UUID_SHAPE = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\z"
 
 _SHA256_BLOCK = 64
 

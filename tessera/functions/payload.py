@@ -9,23 +9,21 @@ from pyspark.sql import types as T
 # The three fields a message carries; JSON keys are case-sensitive.
 MESSAGE_FIELDS = ("name", "DOB", "favorite_color")
 
-_CORRUPT = "_corrupt_record"
+# A body is parsed as the first of two array elements; this field marks the second.
+_END = "_end"
 
-MESSAGE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in MESSAGE_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+MESSAGE_SCHEMA = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in (*MESSAGE_FIELDS, _END)]))
 
 # Strict JSON: no single quotes, no unquoted names, no comments.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowUnquotedFieldNames": "false",
     "allowComments": "false",
     "allowNumericLeadingZeros": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 
@@ -50,6 +48,18 @@ def _once(df: DataFrame, keep, column: Column, name: str) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(column.alias(name)))))
 
 
+def _number_as_written(value: Column, field: str) -> Column:
+    """The text of a field, with a number's digits as they stand in the message.
+
+    The parser rewrites numbers with a point or an exponent; the last number
+    under the field's name that has the parsed value gives the original text.
+    """
+    written = F.regexp_extract_all(F.col("_payload"), F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda number: number.try_cast("double") == value.try_cast("double"))
+    return F.when(value.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z") & value.rlike("[.E]"),
+                  F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
+
+
 def with_message_fields(messages: DataFrame, *keep: str) -> DataFrame:
     """Decode and parse each message body once; return ``keep`` plus the fields.
 
@@ -63,16 +73,22 @@ def with_message_fields(messages: DataFrame, *keep: str) -> DataFrame:
     keep = list(keep)
     decoded = _once(messages, keep, decode_utf8(F.col("value")), "_payload")
     parsed = _once(decoded, [*keep, "_payload"],
-                   F.from_json(F.col("_payload"), MESSAGE_SCHEMA, _JSON_OPTIONS), "_json")
-    payload, obj = F.col("_payload"), F.col("_json")
-    ends_as_object = payload.rlike(r"\}[ \t\r\n]*$")
-    malformed = F.coalesce(
-        payload.isNull() | obj.isNull() | obj[_CORRUPT].isNotNull() | ~ends_as_object, F.lit(True))
-    fields = parsed.select(*keep, malformed.alias("malformed"), obj.alias("_json"))
+                   F.from_json(F.concat(F.lit("["), F.col("_payload"), F.lit(f',{{"{_END}":"1"}}]')),
+                               MESSAGE_SCHEMA, _JSON_OPTIONS), "_json")
+    # Text after the object, a second object or an open bracket leave no two
+    # elements with the mark in the second one.
+    elements = F.col("_json")
+    single = (F.size(elements) == 2) & F.get(elements, F.lit(0)).isNotNull() & (F.get(elements, F.lit(1))[_END] == "1")
+    fields = parsed.select(*keep, (~F.coalesce(single, F.lit(False))).alias("malformed"),
+                           F.get(elements, F.lit(0)).alias("_json"), "_payload")
     ok = ~F.col("malformed")
+
+    def text(field: str) -> Column:
+        return F.when(ok, _number_as_written(F.col("_json")[field], field))
+
     return fields.select(
         *keep, "malformed",
-        F.when(ok, F.col("_json")["name"]).alias("name"),
-        F.when(ok, F.col("_json")["DOB"]).alias("dob_text"),
-        F.when(ok, F.col("_json")["favorite_color"]).alias("favorite_color"),
+        text("name").alias("name"),
+        text("DOB").alias("dob_text"),
+        text("favorite_color").alias("favorite_color"),
     )

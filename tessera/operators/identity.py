@@ -115,12 +115,12 @@ def attach_ids(records: DataFrame, id_map: DataFrame) -> DataFrame:
 def new_identities_per_day(valid: DataFrame, registry: DataFrame) -> DataFrame:
     """New identities counted on the UTC day of their first valid record.
 
-    The first record is a min over (ingest_ts, record_id) per identity, a
-    partial aggregate that a hot identity does not skew.
+    Records are reduced to one row per identity before the join, so a person
+    with very many records does not skew it.
     """
-    new = valid.join(registry.select(*KEY), KEY, "left_anti")
-    first = new.groupBy(*KEY).agg(F.min(F.struct("ingest_ts", "record_id")).alias("first"))
-    return (first.groupBy(utc_day(F.col("first.ingest_ts")).alias("day"))
+    first = valid.groupBy(*KEY).agg(F.min(F.struct("ingest_ts", "record_id")).alias("first"))
+    new = first.join(registry.select(*KEY), KEY, "left_anti")
+    return (new.groupBy(utc_day(F.col("first.ingest_ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("new_identities")))
 
 

@@ -21,6 +21,7 @@ from tessera.functions.times import (
     utc_minute,
     utc_window_start,
 )
+from tessera.operators.identity import distinct_identities
 from tessera.operators.sequence import chunk_in_order, next_values, running_max_before
 
 KEY = list(IDENTITY)
@@ -73,19 +74,14 @@ def out_of_order_messages(messages: DataFrame) -> DataFrame:
                     millis_between(F.col("max_before"), F.col("ingest_ts")).alias("lag_ms")))
 
 
-def duplicate_free_identities(valid: DataFrame) -> DataFrame:
-    return valid.groupBy(*KEY).agg(F.count(F.lit(1)).alias("records"))
-
-
 def top_senders(valid: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` identities by valid records, with their share of all valid records.
 
-    The total is a scalar subquery over the same records; ties go to the
-    earlier birth date, then the smaller name.
+    Ties go to the earlier birth date, then the smaller name.
     """
-    counts = duplicate_free_identities(valid)
-    total = valid.select(F.count(F.lit(1))).scalar()
+    counts = distinct_identities(valid)
     best = counts.orderBy(F.col("records").desc(), F.col("dob").asc(), F.col("name").asc()).limit(top)
+    total = counts.select(F.sum("records")).scalar()
     return best.select(*KEY, "records", (F.col("records") / total).alias("share"))
 
 

@@ -22,7 +22,7 @@ from tessera.operators import history, identity, monitoring, privacy, quality, r
 from tessera.session import fresh_dir, shared_dir
 from tessera.sources import stores as store_io
 from tessera.sources.stream import land_messages, publish_messages as encode_messages, read_file_stream
-from tessera.sources.tables import read_table, spread_small_input, table_path
+from tessera.sources.tables import read_table, table_path
 from tessera.streaming import aggregates
 from tessera.streaming.ingest import IngestJob
 
@@ -35,7 +35,7 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _messages(spark, tables_dir):
-    return spread_small_input(_t(spark, tables_dir, "intake_messages"), "record_id")
+    return _t(spark, tables_dir, "intake_messages")
 
 
 def _registry(spark, tables_dir):
@@ -173,17 +173,19 @@ def resolve_identities(spark, tables_dir):
     import hashlib
 
     folder = hashlib.sha256(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    stores = store_io.Stores(f"{shared_dir(spark).rstrip('/')}/resolve-{folder}")
+    # The configured folder itself: Spark's current checkpoint folder is a new one after each restart.
+    shared = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    stores = store_io.Stores(f"{shared.rstrip('/')}/resolve-{folder}")
     job = IngestJob(spark, _registry(spark, tables_dir), stores, IngestConfig())
     batch_id = max(stores.stored_batches(spark, "registry"), default=-1) + 1
-    resolved, _ = job.resolve(_valid(spark, tables_dir), batch_id, job.config.broadcast_keys_below)
+    resolved, _ = job.resolve(_valid(spark, tables_dir), batch_id)
     return resolved.select("record_id", "name", "dob", "patient_id")
 
 
 def append_registry(spark, tables_dir, key: str = TEST_ID_KEY):
     """The registry after storing the topic's new identities (keyed IDs)."""
     job = _registry_job(spark, tables_dir, IngestConfig(id_mode="keyed", id_key=key), "registry")
-    job.resolve(_valid(spark, tables_dir), 0, job.config.broadcast_keys_below)
+    job.resolve(_valid(spark, tables_dir), 0)
     minted = (spark.read.schema(store_io.REGISTRY_SCHEMA)
               .parquet(job.stores.batch_path("registry", 0)))
     return _registry(spark, tables_dir).select("name", "dob", "patient_id").unionByName(minted)
@@ -476,13 +478,14 @@ def _topic_stream(spark, tables_dir, segments: int | None, work: str):
     return read_file_stream(spark, folder, glob=name)
 
 
-def run_ingest_stream(spark, tables_dir, segments: int | None = 4,
+def run_ingest_stream(spark, tables_dir, segments: int | None = None,
                       config: IngestConfig | None = None, fault=None,
                       work: str | None = None, topic: str | None = None) -> IngestJob:
     """Run the streaming ingest over the whole topic until it is consumed; return the job.
 
     ``topic`` names a folder of already landed segment files to stream, one
-    per micro-batch; otherwise the table is landed into ``segments`` files first.
+    per micro-batch.  Otherwise the table's own files are streamed; ``segments``
+    copies a small table into that many files first, to see several batches.
     """
     work = work or fresh_dir(spark, "ingest")
     config = config or IngestConfig(id_mode="keyed", id_key=TEST_ID_KEY)
@@ -532,7 +535,7 @@ class _StopAfter:
             raise RuntimeError(f"stopped after {step} of batch {batch_id}")
 
 
-def resume_ingest(spark, tables_dir, segments: int = 6, fail_batch: int = 2, fail_step: str = "registry"):
+def resume_ingest(spark, tables_dir, segments: int | None = None, fail_batch: int = 0, fail_step: str = "registry"):
     """Stop the ingest between two writes of a batch, restart on the same checkpoint, finish."""
     work = fresh_dir(spark, "resume")
     config = IngestConfig(id_mode="keyed", id_key=TEST_ID_KEY)
@@ -543,7 +546,8 @@ def resume_ingest(spark, tables_dir, segments: int = 6, fail_batch: int = 2, fai
         if not stop.fired:
             raise
     job = IngestJob(spark, _registry(spark, tables_dir), store_io.Stores(f"{work}/stores"), config)
-    stream = read_file_stream(spark, f"{work}/topic", glob="*.parquet", max_files_per_trigger=1)
+    stream = (read_file_stream(spark, f"{work}/topic", glob="*.parquet", max_files_per_trigger=1) if segments
+              else _topic_stream(spark, tables_dir, None, work))
     job.start(stream, f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
     return job.audit()
 
@@ -557,7 +561,7 @@ def ingest_backfill(spark, tables_dir):
     return job.public(stored_public=_t(spark, tables_dir, "public_records"))
 
 
-def _run_update_stream(spark, tables_dir, build, keys, segments: int | None = 4):
+def _run_update_stream(spark, tables_dir, build, keys, segments: int | None = None):
     work = fresh_dir(spark, "stream")
     stream = _topic_stream(spark, tables_dir, segments, work)
     query = aggregates.start_update_stream(build(stream), f"{work}/changes", f"{work}/checkpoint",
@@ -590,7 +594,7 @@ def stream_new_identities_per_hour(spark, tables_dir):
 def stream_dedupe_messages(spark, tables_dir):
     """Each record once, as the stream first saw it; later copies dropped."""
     work = fresh_dir(spark, "dedupe")
-    stream = _topic_stream(spark, tables_dir, 4, work)
+    stream = _topic_stream(spark, tables_dir, None, work)
     query = aggregates.start_append_stream(aggregates.dedupe_stream(stream), f"{work}/out",
                                            f"{work}/checkpoint", trigger={"availableNow": True})
     query.awaitTermination()

@@ -4,16 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Tables of the intake domain.
-INTAKE_TABLES = (
-    "intake_messages",
-    "patient_registry",
-    "registry_imports",
-    "audit_history",
-    "public_records",
-    "producer_acks",
-)
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -22,24 +12,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table.  Column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def register_views(spark: SparkSession, tables_dir: str, names=INTAKE_TABLES) -> None:
-    """Register the tables as temporary views under their own names, for SQL."""
-    for name in names:
-        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
-
-
-def spread_small_input(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition an input that arrives in fewer splits than the cluster has cores.
-
-    A small table in one Parquet row group is read by one task, which then
-    does all the parsing alone.  Spreading it on ``key`` gives every core work,
-    and a later aggregate or de-duplication on the same key reuses the
-    partitioning instead of shuffling again.  Inputs that already arrive in
-    many splits (any large table) are returned unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, key)
-    return df

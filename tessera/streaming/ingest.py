@@ -85,35 +85,32 @@ class IngestJob:
         minted = self.stores.read_all(self.spark, "registry")
         if upto_batch is not None:
             minted = minted.where(F.col("batch_id") <= upto_batch)
-        rows = self.registry.unionByName(minted.select(*KEY, "patient_id"))
+        rows = (self.registry.withColumn("minted", F.lit(False))
+                .unionByName(minted.select(*KEY, "patient_id", F.lit(True).alias("minted"))))
         if keys is not None:
             rows = rows.join(keys, KEY, "left_semi")
         return rows
 
     def registry_view(self, upto_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """One ID per identity: the starting registry plus IDs minted up to a batch.
+        """One ID per identity: that of the starting registry, else the one minted up to a batch.
 
         With ``keys`` the registry is first cut to those identities by a
         semi-join, so only the batch's rows reach the de-duplicating aggregate.
         """
-        return registry_ids(self._registry_rows(upto_batch, keys))
+        return (self._registry_rows(upto_batch, keys)
+                .groupBy(*KEY).agg(F.min(F.struct("minted", "patient_id")).alias("held"))
+                .select(*KEY, "held.patient_id"))
 
-    def _batch_keys(self, valid: DataFrame, batch_rows: int) -> DataFrame:
-        keys = distinct_keys(valid)
-        if batch_rows < self.config.broadcast_keys_below:
-            return F.broadcast(keys)
-        return keys
-
-    def resolve(self, valid: DataFrame, batch_id: int, batch_rows: int) -> tuple[DataFrame, int]:
+    def resolve(self, valid: DataFrame, batch_id: int) -> tuple[DataFrame, int]:
         """Attach durable IDs to the batch's valid records; return them and the new-ID count.
 
         New IDs are written first and only the stored registry is joined to the
         records, so a replay of the batch reuses the IDs it already stored.
         """
-        keys = self._batch_keys(valid, batch_rows)
+        keys = distinct_keys(valid)
         if not self.stores.has_batch(self.spark, "registry", batch_id):
             earlier = self._registry_rows(batch_id - 1, keys)
-            missing = distinct_keys(valid).join(earlier.select(*KEY), KEY, "left_anti")
+            missing = keys.join(earlier.select(*KEY), KEY, "left_anti")
             minted = Observation()
             rows = mint_ids(missing, self.config.id_mode, self.config.id_key)
             self.stores.write_batch(rows.observe(minted, F.count(F.lit(1)).alias("rows")), "registry", batch_id)
@@ -122,11 +119,7 @@ class IngestJob:
         else:
             new_count = (self.spark.read.schema(REGISTRY_SCHEMA)
                          .parquet(self.stores.batch_path("registry", batch_id)).count())
-        id_map = self.registry_view(batch_id, keys)
-        if batch_rows < self.config.broadcast_keys_below:
-            # One row per identity of the batch, so bounded by the batch's rows.
-            id_map = F.broadcast(id_map)
-        return attach_ids(valid, id_map), new_count
+        return attach_ids(valid, self.registry_view(batch_id, keys)), new_count
 
     def _after(self, batch_id: int, step: str) -> None:
         if self.fault is not None:
@@ -138,15 +131,19 @@ class IngestJob:
         """Validate first copies: message columns plus typed fields and ``reject_reason``."""
         return _checked(firsts, self.config.color_limit, "value")
 
-    def store_batch(self, checked: DataFrame, input_rows: int, batch_id: int) -> dict | None:
+    def store_batch(self, checked: DataFrame, input_rows: int, batch_id: int,
+                    started: float | None = None) -> dict | None:
         """Resolve and store one batch of checked first copies; return its metrics row.
 
+        ``started`` is the monotonic time at which the batch arrived; its
+        duration counts from there.
+
         ``checked`` comes from ``check``.  Counts are observed while the stores
         are written, so they describe exactly what was stored.
         """
         if input_rows == 0:
             return None
-        started = time.monotonic()
+        started = started or time.monotonic()
         steps: dict[str, int] = {}
 
         def mark(step: str) -> None:
@@ -158,7 +155,7 @@ class IngestJob:
                 "record_id", "ingest_ts", *KEY, "favorite_color")
             rejected = checked.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
-            resolved, new_identities = self.resolve(valid, batch_id, input_rows)
+            resolved, new_identities = self.resolve(valid, batch_id)
             mark("registry")
             stored_audit, stored_rejects = Observation(), Observation()
             outputs = {
@@ -171,16 +168,11 @@ class IngestJob:
             outcomes = {"registry": "ok", **self._fan_out(outputs, batch_id)}
             mark("stored")
             failed = {k: v for k, v in outcomes.items() if v != "ok"}
-            if failed and self.config.on_error == "raise":
+            if failed:
+                # The batch stays uncommitted, so its replay fills the sinks that failed.
                 raise SinkError(f"batch {batch_id}: sinks failed: {sorted(failed)}")
 
-            if failed:
-                counts = checked.agg(
-                    F.count_if(F.col("reject_reason").isNull()).alias("valid"),
-                    F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")).first()
-                valid_rows, rejected_rows = counts["valid"], counts["rejected"]
-            else:
-                valid_rows, rejected_rows = stored_audit.get["rows"], stored_rejects.get["rows"]
+            valid_rows, rejected_rows = stored_audit.get["rows"], stored_rejects.get["rows"]
             metrics = {
                 "batch_id": batch_id,
                 "input_rows": int(input_rows),
@@ -235,17 +227,17 @@ class IngestJob:
 
     def run_bounded(self, messages: DataFrame, batch_id: int = 0) -> dict | None:
         """Process a bounded set of messages as one batch (backfill)."""
+        started = time.monotonic()
         input_rows = messages.count()
-        return self.store_batch(self.check(messages.dropDuplicates(["record_id"])), input_rows, batch_id)
+        return self.store_batch(self.check(messages.dropDuplicates(["record_id"])), input_rows, batch_id, started)
 
     def _foreach_batch(self, batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            received = time.monotonic()
             input_rows = batch.where(~F.col("_first")).count()
-            log.debug("batch %s: read in %.0f ms", batch_id, (time.monotonic() - received) * 1000)
             firsts = batch.where(F.col("_first")).drop("_first")
-            self.store_batch(self.check(firsts), input_rows, batch_id)
+            self.store_batch(self.check(firsts), input_rows, batch_id, started)
         finally:
             batch.unpersist()
 
@@ -299,6 +291,8 @@ class IngestJob:
         latest = first_public(log_rows) if self.config.first_wins_public else rebuild_public(log_rows)
         if stored_public is None:
             return latest
+        if self.config.first_wins_public:
+            return upsert_public(latest, stored_public.select("patient_id", "favorite_color"))
         return upsert_public(stored_public, latest)
 
     def metrics(self) -> DataFrame:

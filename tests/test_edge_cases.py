@@ -12,6 +12,8 @@ import time
 from pyspark.sql import functions as F
 
 from tessera.config import IngestConfig
+from tessera.functions.ids import is_uuid_text
+from tessera.functions.payload import with_message_fields
 from tessera.operators.history import version_history
 from tessera.sources.stores import Stores
 from tessera.sources.stream import MESSAGE_SCHEMA, read_file_stream
@@ -92,3 +94,22 @@ def test_scenario(spark, workdir):
     assert sorted(r["batch_id"] for r in metrics) == [0, 2]  # the empty batch writes nothing
     assert os.path.isdir(f"{workdir}/stores/audit/batch_id=0")
     assert not os.path.isdir(f"{workdir}/stores/audit/batch_id=1")
+
+
+def test_only_one_whole_object_is_well_formed(spark):
+    bodies = {
+        '{"name":"A"}': "A", ' {"name":"A"}\n': "A", '{"name":"A","name":"B"}': "B", '{"name":{"x":1}}': '{"x":1}',
+        '{"name":1.50}': "1.50", '{"name":1E5}': "1E5", '{"name":12}': "12", '{"name":"1.50"}': "1.50",
+        '{"name":0.12345678901234567890123}': "0.12345678901234567890123",
+    }
+    broken = ['{"name":"A"}{"x":1}', '{"name":"A"},{"x":1}', '{"name":"A"} junk }', '{"name":"A"}}', '{"name":NaN}',
+              '{"name":"A"', '[{"name":"A"}]', "", "null", "3", '"A"', '{"name":"A"}]']
+    rows = [(i, body.encode()) for i, body in enumerate([*bodies, *broken])]
+    found = with_message_fields(spark.createDataFrame(rows, "record_id int, value binary"), "record_id").collect()
+    got = {rows[r.record_id][1].decode(): (r.malformed, r.name) for r in found}
+    assert got == {**{b: (False, name) for b, name in bodies.items()}, **{b: (True, None) for b in broken}}
+
+
+def test_id_with_a_newline_is_refused(spark):
+    rows = spark.createDataFrame([(ADA_ID,), (ADA_ID + "\n",)], "id string").select(is_uuid_text(F.col("id")).alias("ok"))
+    assert [r.ok for r in rows.collect()] == [True, False]

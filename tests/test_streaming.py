@@ -180,17 +180,26 @@ def test_sink_failures(spark, expected, workdir):
             raise OSError("made-up sink failure for the test")
 
     stores = Stores(f"{workdir}/a")
-    job = IngestJob(spark, spark.read.parquet(f"{tables_dir}/patient_registry.parquet"), stores,
-                    IngestConfig(id_mode="keyed", id_key="k", on_error="continue"), fault=broken)
-    metrics = job.run_bounded(messages)
-    assert '"registry": "ok"' in metrics["sink_outcomes"]
-    assert '"public": "failed: OSError"' in metrics["sink_outcomes"]
-    assert '"audit": "ok"' in metrics["sink_outcomes"]
-    strict = IngestJob(spark, spark.read.parquet(f"{tables_dir}/patient_registry.parquet"),
-                       Stores(f"{workdir}/b"), IngestConfig(id_mode="keyed", id_key="k"), fault=broken)
+    registry = spark.read.parquet(f"{tables_dir}/patient_registry.parquet")
+    config = IngestConfig(id_mode="keyed", id_key="k")
     with pytest.raises(Exception, match="sinks failed"):
-        strict.run_bounded(messages)
-    assert strict.stores.stored_batches(spark, "metrics") == []
+        IngestJob(spark, registry, stores, config, fault=broken).run_bounded(messages)
+    assert stores.stored_batches(spark, "metrics") == []
+    replay = IngestJob(spark, registry, stores, config)
+    assert '"public": "ok"' in replay.run_bounded(messages)["sink_outcomes"]
+    assert replay.public().count() == replay.audit().select("patient_id").distinct().count()
+
+
+def test_registration_after_minting_wins(spark, expected, workdir):
+    tables_dir = expected[0]
+    valid = jobs.valid_records(spark, tables_dir).limit(20).persist()
+    stores = Stores(f"{workdir}/late")
+    empty = spark.read.parquet(f"{tables_dir}/patient_registry.parquet").limit(0)
+    IngestJob(spark, empty, stores, IngestConfig()).resolve(valid, 0)
+    late = valid.select("name", "dob", F.lit("ffffffff-ffff-4fff-bfff-ffffffffffff").alias("patient_id")).distinct()
+    resolved, minted = IngestJob(spark, late, stores, IngestConfig()).resolve(valid, 1)
+    assert minted == 0
+    assert {r.patient_id for r in resolved.collect()} == {"ffffffff-ffff-4fff-bfff-ffffffffffff"}
 
 
 def test_backfill_matches_stream_and_stored_public(spark, expected):
