@@ -89,7 +89,7 @@ def _ngrams(tokens: str, n: int) -> Column:
 
 def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   ngram: int = 1) -> list[float]:
-    """Log of trusted over corpus probability for every bucket, smoothed by one count.
+    """Log of trusted over corpus probability for every bucket, smoothed.
 
     The corpus side counts every document.  ``trusted`` holds ids of good
     documents; a repeatable choice of ``TRUSTED_DOCUMENTS`` of them is used.
@@ -108,8 +108,10 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
         return found
 
     target, corpus = counts(good), counts(docs)
-    target_total, corpus_total = sum(target) + BUCKETS, sum(corpus) + BUCKETS
-    return [math.log((t + 1) / target_total) - math.log((c + 1) / corpus_total) for t, c in zip(target, corpus)]
+    # Trusted count over the count expected from the corpus, each raised by one:
+    # buckets too rare to tell stay near zero, however small the corpus.
+    share = sum(target) / max(1, sum(corpus))
+    return [math.log((t + 1) / (c * share + 1)) for t, c in zip(target, corpus)]
 
 
 def quality_verdicts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
