@@ -243,3 +243,36 @@ def registrations_per_day(registry: DataFrame) -> DataFrame:
     """Registry rows per UTC day of registration."""
     return (registry.groupBy(utc_day(F.col("registered_ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("registrations")))
+
+
+def ingest_lag_by_batch(compacted: DataFrame) -> DataFrame:
+    """Exact percentiles of the delay from producer to commit in each batch, in whole milliseconds.
+
+    Each percentile is the delay of a real record: the smallest one that the
+    given share of the batch's records does not exceed.
+    """
+    delays = compacted.select("batch_id", millis_between(F.col("committed_ts"), F.col("ingest_ts")).alias("delay"))
+    shares = {f"p{p}_ms": F.expr(f"percentile_disc({p / 100}) within group (order by delay)") for p in (50, 95, 99)}
+    return delays.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        *[share.cast("long").alias(name) for name, share in shares.items()], F.max("delay").alias("max_ms"))
+
+
+def public_freshness(compacted: DataFrame, public: DataFrame) -> DataFrame:
+    """How far each patient's public colour lags behind the latest stored record.
+
+    The public colour reflects the patient's last record with that colour.
+    ``records_behind`` counts the records after it, or all when there is none.
+    """
+    place = F.struct("ingest_ts", "record_id")
+    shown = public.select("patient_id", F.col("favorite_color").alias("shown"), F.lit(True).alias("in_public"))
+    known = compacted.join(shown, "patient_id", "left")
+    current = F.col("in_public") & F.col("favorite_color").eqNullSafe(F.col("shown"))
+    reflected = (known.groupBy("patient_id")
+                 .agg(F.max(F.when(current, place)).alias("reflected"), F.max("ingest_ts").alias("latest"),
+                      F.coalesce(F.max("in_public"), F.lit(False)).alias("in_public")))
+    behind = (compacted.select("patient_id", place.alias("place")).join(reflected, "patient_id")
+              .groupBy("patient_id").agg(F.count_if(F.coalesce(F.col("place") > F.col("reflected"), F.lit(True))).alias("records_behind"),
+                                         *[F.first(c).alias(c) for c in ("reflected", "latest", "in_public")]))
+    return behind.select("patient_id", "in_public", "records_behind",
+                         millis_between(F.col("latest"), F.col("reflected.ingest_ts")).alias("lag_ms"))

@@ -403,6 +403,16 @@ def batch_commit_latency(spark, tables_dir):
     return monitoring.batch_commit_latency(_t(spark, tables_dir, "audit_history"))
 
 
+def ingest_lag_by_batch(spark, tables_dir):
+    """Percentiles of the delay from producer to commit for each micro-batch."""
+    return monitoring.ingest_lag_by_batch(_compacted(spark, tables_dir))
+
+
+def public_freshness(spark, tables_dir):
+    """How far each patient's public colour lags behind the audit store."""
+    return monitoring.public_freshness(_compacted(spark, tables_dir), _t(spark, tables_dir, "public_records"))
+
+
 def registrations_per_day(spark, tables_dir):
     """Registry rows per UTC day of registration."""
     return monitoring.registrations_per_day(_registry(spark, tables_dir))
