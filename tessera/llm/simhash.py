@@ -83,15 +83,32 @@ def _segments(bits: list[int], max_bits: int) -> list[list[int]]:
     return [bits[len(bits) * i // cuts:len(bits) * (i + 1) // cuts] for i in range(cuts)]
 
 
-def _blanked_keys(bits: list[int], max_bits: int, salt: str) -> str:
-    """SQL for an array of keys: for each of ``bits``, its segment with that bit blanked."""
-    keys = []
-    for segment in _segments(bits, max_bits):
-        whole = sum(1 << bit for bit in segment)
-        for bit in segment:
-            mask = whole & ~(1 << bit)
-            keys.append(f"xxhash64({salt}, {bit}, fingerprint & {mask - (mask >> 63 << 64)}L)")
-    return f"array({', '.join(keys)})"
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values = (values ^ values >> np.uint64(shift)) * np.uint64(factor)
+    return values ^ values >> np.uint64(31)
+
+
+def blanked_keys(prints: np.ndarray, parents: np.ndarray, segments: list[list[int]]) -> np.ndarray:
+    """A row of keys per fingerprint: for each bit, its segment with that bit blanked, under the parent key."""
+    masks = np.array([sum(1 << b for b in segment if b != bit) for segment in segments for bit in segment], np.uint64)
+    salts = _mixed(np.array([bit + 1 for segment in segments for bit in segment], np.uint64))
+    return _mixed(_mixed(prints[:, None] & masks ^ salts) ^ parents[:, None])
+
+
+def _keyed(prints: DataFrame, segments: list[list[int]]) -> DataFrame:
+    """``bit``, ``key`` and ``fingerprint`` for every blanked key of the rows' ``fingerprint`` under their ``key``."""
+    bits = np.array([bit for segment in segments for bit in segment], np.int32)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parents, found = (np.asarray(column).view(np.uint64) for column in batch.columns)
+            keys = blanked_keys(found, parents, segments)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.tile(bits, len(found))), pa.array(keys.reshape(-1).view(np.int64)),
+                 pa.array(np.repeat(found, len(bits)).view(np.int64))], ["bit", "key", "fingerprint"])
+
+    return prints.select("key", "fingerprint").mapInArrow(spread, "bit int, key long, fingerprint long")
 
 
 def link_group(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
@@ -130,15 +147,16 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     if not 0 <= max_bits <= 7:
         raise ValueError("max_bits must be between 0 and 7")
     bits = list(range(BITS))
-    keyed = prints.select("fingerprint", F.posexplode(F.expr(_blanked_keys(bits, max_bits, "0"))).alias("bit", "key"))
+    segments = _segments(bits, max_bits)
+    keyed = _keyed(prints.select(F.lit(0).cast("long").alias("key"), "fingerprint"), segments)
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = materialize(keyed.join(shared, "key"), "simhash-keys")
     groups = met.where(F.col("n") <= DIRECT_GROUP).select("key", "fingerprint")
-    for segment in _segments(bits, max_bits):
+    for segment in segments:
         rest = [bit for bit in bits if bit not in segment]
         large = met.where((F.col("n") > DIRECT_GROUP) & F.col("bit").between(segment[0], segment[-1]))
         if rest:
-            large = large.select(F.explode(F.expr(_blanked_keys(rest, max_bits, "key"))).alias("key"), "fingerprint")
+            large = _keyed(large, _segments(rest, max_bits))
         groups = groups.unionByName(large.select("key", "fingerprint"))
     return _links_under_keys(groups, max_bits)
 
