@@ -20,7 +20,7 @@ from tessera.llm.quality import quality_verdicts
 from tessera.llm.sharding import shard_by_bytes
 from tessera.llm.simhash import simhash_groups
 from tessera.llm.words import word_count
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, materialize
 from tessera.sources.tables import read_table
 
 # Shards that a training run reads.
@@ -65,7 +65,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources takes, towards weighted targets."""
-    sized = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    docs = read_table(spark, tables_dir, "documents")
+    # Stored, because the mix reads the sizes twice and counting words is its dearest step.
+    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
     return mix_sources(sized).select("doc_id", "size", "source_size", "target",
                                      (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
 
