@@ -175,7 +175,11 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Most paragraphs are alone in their bands; only the others take their shingles along.
     banded = materialize(contents.mapInArrow(bands, "band long, content long"), "passage-bands")
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    # Paragraphs that meet in several bands with the same company are compared once.
+    company = [F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"),
+               F.bit_xor("content").alias("mixed")]
+    shared = (banded.groupBy("band").agg(*company).where("n > 1")
+              .groupBy("n", "low", "high", "mixed").agg(F.min("band").alias("band")).select("band"))
     groups = (banded.join(shared, "band").join(contents, "content")
               .groupBy("band").agg(F.collect_list(F.struct("content", "shingles")).alias("members")))
     roots = connected_components(groups.select("members").mapInArrow(compare, "a long, b long"))
