@@ -77,6 +77,9 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 
 def similar_links(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect all sets within reach of each other, as few as a spanning tree needs."""
+    if len(sets) == 2:  # most groups; Python's own sets are quickest for so few values
+        shared = len(set(sets[0].tolist()).intersection(sets[1].tolist()))
+        return [(ids[0], ids[1])] if shared >= SIMILAR * (len(sets[0]) + len(sets[1]) - shared) else []
     sizes = np.array([len(s) for s in sets])
     owner, values = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
     rest, links = np.ones(len(sets), bool), []

@@ -147,6 +147,14 @@ def test_shared_passages(spark):
     assert all(texts[r.id].split()[r.start:r.end] == texts[0].split()[int(r.class_id.split(":")[1]):][:30] for r in found)
 
 
+def test_similar_links_connect_what_is_similar():
+    base = np.arange(26, dtype=np.uint32)
+    near, far = base + np.uint32(2), base + np.uint32(9)
+    assert passages.similar_links([1, 2], [base, near]) == [(1, 2)]
+    assert passages.similar_links([1, 3], [base, far]) == []
+    assert passages.similar_links([1, 2, 3], [base, near, far]) == [(1, 2)]
+
+
 def test_context_model_probabilities_add_up():
     texts = [ppm.tokens(prose(40, i).encode()) for i in range(5)]
     grams, _ = ppm.contexts(texts)
