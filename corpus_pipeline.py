@@ -40,7 +40,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources meet their targets."""
-    copies = mix_sources(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))).select("doc_id", "copies")
+    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
+    copies = mix_sources(sized).select("doc_id", "copies")
     return (docs.join(copies.where("copies > 0"), "doc_id")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
 
