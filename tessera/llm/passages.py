@@ -9,6 +9,10 @@ wherever it stands.
 Paragraphs whose first shingle occurs once in the corpus are dropped early.
 The others get MinHash signatures of all their shingles.  Those that agree in a
 band are compared by exact Jaccard similarity, and similar ones form classes.
+
+A text that very many documents share with small changes puts very many
+paragraphs under one band key.  Such a group is split without losing a link:
+see :func:`_links_in_large_groups`.
 """
 
 from __future__ import annotations
@@ -33,6 +37,15 @@ SIMILAR = 0.8
 # Two paragraphs of similarity 0.8 agree in one of 8 bands of 3 values with probability 0.997.
 BANDS, ROWS = 8, 3
 
+# Shingles of a paragraph that repeats none.
+FULL = PARAGRAPH - SHINGLE + 1
+
+# Paragraphs under one band key that are compared in one step; larger groups are split.
+DIRECT_GROUP = 1024
+
+# Groups compared in one vectorised step.
+STEP_GROUPS = 500
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SALTS = np.random.default_rng(5).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
@@ -75,28 +88,109 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def similar_links(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect all sets within reach of each other, as few as a spanning tree needs."""
-    if len(sets) == 2:  # most groups; Python's own sets are quickest for so few values
-        shared = len(set(sets[0].tolist()).intersection(sets[1].tolist()))
-        return [(ids[0], ids[1])] if shared >= SIMILAR * (len(sets[0]) + len(sets[1]) - shared) else []
-    sizes = np.array([len(s) for s in sets])
-    owner, values = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
-    rest, links = np.ones(len(sets), bool), []
-    for first in range(len(sets)):
-        if not rest[first]:
-            continue
-        rest[first], queue = False, [first]
-        while queue and rest.any():
+def shingle_table(held: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Sets of shingles as rows of a table, and their sizes; unused places hold what no shingle equals."""
+    sizes = np.fromiter(map(len, held), np.int64, len(held)) // 4
+    table = np.tile(np.arange(FULL, dtype=np.uint64) | np.uint64(1 << 32), (len(held), 1))
+    table[np.arange(FULL) < sizes[:, None]] = np.frombuffer(b"".join(held), np.uint32)
+    return table, sizes
+
+
+def similar(table: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the Jaccard similarity of rows ``a`` and ``b`` is at least ``SIMILAR``."""
+    both = np.sort(np.concatenate([table[a], table[b]], axis=1), axis=1)
+    unused = FULL - np.maximum(sizes[a], sizes[b])
+    shared = (both[:, 1:] == both[:, :-1]).sum(axis=1) - unused
+    return shared >= SIMILAR * (sizes[a] + sizes[b] - shared)
+
+
+def similar_links(table: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all rows within reach of each other, as few as a spanning tree needs."""
+    links = []
+    while len(rows) > 1:
+        queue, rows = [rows[0]], rows[1:]
+        while queue and len(rows):
             at = queue.pop()
-            shared = np.bincount(owner[np.isin(values, sets[at])], minlength=len(sets))
-            near = np.flatnonzero(rest & (shared >= SIMILAR * (sizes + sizes[at] - shared)))
-            links += [(ids[at], ids[i]) for i in near]
-            rest[near] = False
-            queue += list(near)
+            near = similar(table, sizes, np.full(len(rows), at), rows)
+            links += [(at, row) for row in rows[near]]
+            queue += list(rows[near])
+            rows = rows[~near]
     return links
 
 
+def group_links(groups: pa.ListArray) -> np.ndarray:
+    """Pairs of ``content`` that connect the similar members of each group."""
+    members, lengths = groups.flatten(), groups.value_lengths().to_numpy(zero_copy_only=False)
+    table, sizes = shingle_table(members.field("shingles").to_pylist())
+    starts = np.cumsum(lengths) - lengths
+    first, own = np.repeat(starts, lengths), np.arange(len(table))
+    near = similar(table, sizes, first, own)
+    # In most groups all members are like the first one, which connects them; the others are searched.
+    whole = np.logical_and.reduceat(near, starts)
+    star = np.repeat(whole, lengths) & (first != own)
+    links = [np.stack([first[star], own[star]], axis=1)]
+    for start, length in zip(starts[~whole & (lengths > 2)], lengths[~whole & (lengths > 2)]):
+        links.append(np.array(similar_links(table, sizes, own[start:start + length]), np.int64).reshape(-1, 2))
+    return members.field("content").to_numpy()[np.concatenate(links)]
+
+
+def compare_groups(groups: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between similar paragraphs of each row's ``members``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, STEP_GROUPS):
+                pairs = group_links(batch.column(0).slice(at, STEP_GROUPS))
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return groups.select("members").mapInArrow(compare, "a long, b long")
+
+
+def shortened_keys(table: np.ndarray) -> np.ndarray:
+    """A row of keys per full set: one for every choice of two shingles to leave out."""
+    mixed = (table + np.uint64(1)) * MIX
+    mixed = (mixed ^ mixed >> np.uint64(32)) * MIX
+    a, b = np.triu_indices(FULL, 1)
+    return mixed.sum(axis=1, dtype=np.uint64)[:, None] - mixed[:, a] - mixed[:, b]
+
+
+def _links_in_large_groups(members: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` for groups too large for one step: rows of ``band``, ``n``, ``content`` and ``shingles``.
+
+    Two paragraphs of ``FULL`` (26) different shingles are similar exactly if
+    they share 24, that is, if they are equal once each leaves out two.  So an
+    equality join over the shortened sets finds all their links, and each set
+    is linked to the smallest one only.  Paragraphs that repeat a shingle are
+    few; they are compared with the whole group, block by block.
+    """
+    repetitive = F.octet_length("shingles") < 4 * FULL
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = shortened_keys(shingle_table(batch.column(1).to_pylist())[0])
+            rows = np.repeat(np.arange(len(keys)), keys.shape[1])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1).view(np.int64)), batch.column(0).take(pa.array(rows))],
+                                             ["key", "content"])
+
+    keyed = (members.where(~repetitive).select("content", "shingles").dropDuplicates(["content"])
+             .mapInArrow(shorten, "key long, content long"))
+    smallest = materialize(keyed.groupBy("key").agg(F.min("content").alias("a"), F.max("content").alias("last"))
+                           .where("a < last").select("key", "a"), "passage-shortened")
+    links = keyed.join(smallest, "key").where("a < content").select("a", F.col("content").alias("b")).distinct()
+
+    repeating = members.groupBy("band").agg(F.count_if(repetitive).alias("few")).where("few > 0")
+    blocks, few_blocks = (F.ceil(F.col(size) / DIRECT_GROUP) for size in ("n", "few"))
+    number = F.xxhash64("content")
+    member = F.struct("content", "shingles").alias("member")
+    placed = members.join(repeating, "band")
+    few = placed.where(repetitive).select("band", F.pmod(number, few_blocks).alias("few_block"),
+                                          F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), member)
+    everyone = placed.select("band", F.explode(F.sequence(F.lit(0).cast("long"), few_blocks - 1)).alias("few_block"),
+                             F.pmod(number, blocks).alias("block"), member)
+    met = few.unionByName(everyone).groupBy("band", "few_block", "block").agg(F.collect_set("member").alias("members"))
+    return links.unionByName(compare_groups(met))
+
+
 def _repeated_starts(docs: DataFrame) -> DataFrame:
     """``id`` and ``starts`` of the paragraphs whose first shingle begins a paragraph elsewhere too."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -169,23 +263,18 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             rows = np.repeat(np.arange(len(held)), BANDS)
             yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(0).take(pa.array(rows))], ["band", "content"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = [link for group in batch.column(0).to_pylist()
-                     for link in similar_links([m["content"] for m in group], [np.frombuffer(m["shingles"], np.uint32) for m in group])]
-            a, b = zip(*links) if links else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
     # Most paragraphs are alone in their bands; only the others take their shingles along.
     banded = materialize(contents.mapInArrow(bands, "band long, content long"), "passage-bands")
     # Paragraphs that meet in several bands with the same company are compared once.
     company = [F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"),
                F.bit_xor("content").alias("mixed")]
     shared = (banded.groupBy("band").agg(*company).where("n > 1")
-              .groupBy("n", "low", "high", "mixed").agg(F.min("band").alias("band")).select("band"))
-    groups = (banded.join(shared, "band").join(contents, "content")
+              .groupBy("n", "low", "high", "mixed").agg(F.min("band").alias("band")).select("band", "n"))
+    met = materialize(banded.join(shared, "band").join(contents, "content"), "passage-met")
+    groups = (met.where(F.col("n") <= DIRECT_GROUP)
               .groupBy("band").agg(F.collect_list(F.struct("content", "shingles")).alias("members")))
-    roots = connected_components(groups.select("members").mapInArrow(compare, "a long, b long"))
+    large = _links_in_large_groups(met.where(F.col("n") > DIRECT_GROUP))
+    roots = connected_components(compare_groups(groups).unionByName(large))
     first = F.min(F.struct("id", "start"))
     known = paragraphs.groupBy("content").agg(first.alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("copies"))
     rooted = known.join(roots, F.col("content") == F.col("node"), "left").withColumn("root", F.coalesce("root", "content"))

@@ -13,6 +13,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import bitplanes, passages, pieces, ppm, simhash
@@ -147,12 +148,38 @@ def test_shared_passages(spark):
     assert all(texts[r.id].split()[r.start:r.end] == texts[0].split()[int(r.class_id.split(":")[1]):][:30] for r in found)
 
 
-def test_similar_links_connect_what_is_similar():
-    base = np.arange(26, dtype=np.uint32)
-    near, far = base + np.uint32(2), base + np.uint32(9)
-    assert passages.similar_links([1, 2], [base, near]) == [(1, 2)]
-    assert passages.similar_links([1, 3], [base, far]) == []
-    assert passages.similar_links([1, 2, 3], [base, near, far]) == [(1, 2)]
+def passage_groups(rng, families):
+    """Sets of 20 to 26 shingles in families of near copies, under one band key."""
+    sets = set()
+    for _ in range(families):
+        base = rng.sample(range(1 << 32), 26)
+        for _ in range(12):
+            kept = rng.sample(base, rng.choice([23, 24, 24, 25]))
+            added = rng.sample(range(1 << 32), rng.choice([0, 26 - len(kept), 26 - len(kept)]))
+            sets.add(tuple(sorted({*kept, *added})))
+    return [(7, len(sets), number, np.array(s, np.uint32).tobytes()) for number, s in enumerate(sorted(sets))]
+
+
+def classes(links, nodes):
+    root = {n: n for n in nodes}
+    for _ in nodes:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    return root
+
+
+def test_groups_of_passages_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(passages, "DIRECT_GROUP", 8)
+    rows = passage_groups(random.Random(6), 4)
+    sets = {content: set(np.frombuffer(held, np.uint32).tolist()) for _, _, content, held in rows}
+    alike = [(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    members = spark.createDataFrame(rows, "band long, n long, content long, shingles binary")
+    split = [(r.a, r.b) for r in passages._links_in_large_groups(members).collect()]
+    whole = members.groupBy("band").agg(F.collect_list(F.struct("content", "shingles")).alias("members"))
+    direct = [(r.a, r.b) for r in passages.compare_groups(whole).collect()]
+    assert len(alike) > 100
+    assert classes(split, sets) == classes(direct, sets) == classes(alike, sets)
+    assert {tuple(sorted(link)) for link in split + direct} <= set(alike)
 
 
 def test_context_model_probabilities_add_up():
