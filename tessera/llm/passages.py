@@ -73,19 +73,23 @@ def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
-def paragraph_shingles(shingles: np.ndarray, start: int) -> np.ndarray:
-    """The distinct shingles of a paragraph; 32 bits of a hash tell these few apart."""
-    return np.unique((shingles[start:start + PARAGRAPH - SHINGLE + 1] >> np.uint64(32)).astype(np.uint32))
+def paragraph_shingles(shingles: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """The distinct shingles of each paragraph, in order; 32 bits of a hash tell these few apart."""
+    sets = np.sort((shingles[starts[:, None] + np.arange(FULL)] >> np.uint64(32)).astype(np.uint32), axis=1)
+    repeats = (sets[:, 1:] == sets[:, :-1]).any(axis=1)
+    return [(np.unique(held) if repeated else held).tobytes() for held, repeated in zip(sets, repeats)]
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """One key per band of the MinHash signature of a set of shingles."""
-    mixed = shingles[:, None].astype(np.uint64) * SALTS
-    smallest = (mixed ^ mixed >> np.uint64(32)).min(axis=0).reshape(BANDS, ROWS)
-    key = np.arange(BANDS, dtype=np.uint64)
-    for i in range(ROWS):
-        key = (key ^ smallest[:, i]) * MIX
-    return key.view(np.int64)
+def band_keys(table: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A row of keys per set of shingles: one for each band of its MinHash signature."""
+    unused = np.arange(FULL) >= sizes[:, None]
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(table), 1))
+    for number, salt in enumerate(SALTS):
+        mixed = table * salt
+        mixed ^= mixed >> np.uint64(32)
+        mixed[unused] = np.iinfo(np.uint64).max
+        keys[:, number // ROWS] = (keys[:, number // ROWS] ^ mixed.min(axis=1)) * MIX
+    return keys.view(np.int64)
 
 
 def shingle_table(held: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -242,11 +246,10 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             rows = []
             for number, text, found in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist()):
-                shingles = shingle_hashes(text)
-                for start in sorted(found):
-                    if start + PARAGRAPH - SHINGLE < len(shingles):
-                        held = paragraph_shingles(shingles, start).tobytes()
-                        rows.append((number, start, xxhash.xxh3_64_intdigest(held) - (1 << 63), held))
+                shingles, found = shingle_hashes(text), np.sort(found)
+                found = found[found + FULL <= len(shingles)]  # rows that share an id share their starts
+                for start, held in zip(found.tolist(), paragraph_shingles(shingles, found)):
+                    rows.append((number, start, xxhash.xxh3_64_intdigest(held) - (1 << 63), held))
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()),
                                               pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.binary())],
@@ -258,9 +261,8 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = batch.column(1).to_pylist()
-            keys = np.array([band_keys(np.frombuffer(s, np.uint32)) for s in held], np.int64).reshape(-1)
-            rows = np.repeat(np.arange(len(held)), BANDS)
+            keys = band_keys(*shingle_table(batch.column(1).to_pylist())).reshape(-1)
+            rows = np.repeat(np.arange(batch.num_rows), BANDS)
             yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(0).take(pa.array(rows))], ["band", "content"])
 
     # Most paragraphs are alone in their bands; only the others take their shingles along.
