@@ -1,28 +1,33 @@
 """Passages that several documents share, word for word or nearly so.
 
-A document is cut into overlapping paragraphs of ``PARAGRAPH`` words.  Where a
-paragraph begins depends on its own words only: at the five-word shingle with
-the smallest hash among ``NEARBY`` neighbours.  So a passage of
-``PARAGRAPH + NEARBY - 1`` words (50) gives at least one common paragraph
-wherever it stands.
-
-Paragraphs whose first shingle occurs once in the corpus are dropped early.
-The others get MinHash signatures of all their shingles.  Those that agree in a
+Two kinds of paragraphs are compared.  Natural ones are the lines of a text,
+each taken whole, however short or long.  For passages that cross lines or are
+part of one, a text is also cut into overlapping paragraphs of ``PARAGRAPH``
+words.  Where these begin depends on the words only: at the five-word shingle
+with the smallest hash among ``NEARBY`` neighbours.  Those whose first shingle
+occurs once in the corpus are dropped early.
+
+Paragraphs get MinHash signatures of all their shingles.  Those that agree in a
 band are compared by exact Jaccard similarity, and similar ones form classes.
 
+A passage of ``PARAGRAPH`` words or more that stands word for word in two
+documents is always found, and covered to its ends: the paragraphs at which it
+begins and ends are added wherever they are (see :func:`_passage_ends`).
+
 A text that very many documents share with small changes puts very many
 paragraphs under one band key.  Such a group is split without losing a link:
-see :func:`_links_in_large_groups`.
+see :func:`_links_in_large_groups` and :func:`_links_in_large_line_groups`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.words import utf8
@@ -73,6 +78,52 @@ def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
+def anchors(shingles: np.ndarray) -> np.ndarray:
+    """Positions of the paragraph starts and of the smallest shingle among any ``NEARBY`` neighbours."""
+    starts = paragraph_starts(shingles)
+    if len(shingles) < FULL:
+        return starts
+    windows = np.lib.stride_tricks.sliding_window_view(shingles, NEARBY)
+    return np.union1d(starts, windows.argmin(axis=1) + np.arange(len(windows)))
+
+
+def over_runs(values: np.ndarray, length: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``combine`` over every run of ``length`` values, in steps that double the run; runs may overlap in the last one."""
+    width = 1
+    while width < length:
+        step = min(width, length - width)
+        values, width = combine(values[:-step], values[step:]), width + step
+    return values
+
+
+def passage_keys(shingles: np.ndarray) -> np.ndarray:
+    """A hash for every run of ``PARAGRAPH`` words."""
+    return over_runs(shingles, FULL, lambda a, b: (a ^ a >> np.uint64(29)) * MIX + b)
+
+
+def shared_everywhere(shingles: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+    """Starts of the runs of ``PARAGRAPH`` words in which each smallest shingle is one of ``repeated``.
+
+    What is smallest among ``NEARBY`` neighbours inside a run doesn't depend on
+    the words around it, so no run that occurs elsewhere too is left out.
+    """
+    smallest = over_runs(shingles, NEARBY, np.minimum)
+    return np.flatnonzero(over_runs(np.isin(smallest, repeated), FULL - NEARBY + 1, np.logical_and))
+
+
+def line_sets(text: bytes, shingles: np.ndarray) -> list[tuple[int, int, int, bytes | None]]:
+    """Start, end, content and distinct shingles of each line with words; lines too short for a shingle have none."""
+    found, start = [], 0
+    for line in text.lower().split(b"\n"):
+        words = line.split()
+        if words:
+            end = start + len(words)
+            held = np.unique((shingles[start:end - SHINGLE + 1] >> np.uint64(32)).astype(np.uint32)).tobytes() if len(words) >= SHINGLE else None
+            found.append((start, end, xxhash.xxh3_64_intdigest(b" ".join(words), 1) - (1 << 63), held))
+            start = end
+    return found
+
+
 def paragraph_shingles(shingles: np.ndarray, starts: np.ndarray) -> list[bytes]:
     """The distinct shingles of each paragraph, in order; 32 bits of a hash tell these few apart."""
     sets = np.sort((shingles[starts[:, None] + np.arange(FULL)] >> np.uint64(32)).astype(np.uint32), axis=1)
@@ -80,18 +131,23 @@ def paragraph_shingles(shingles: np.ndarray, starts: np.ndarray) -> list[bytes]:
     return [(np.unique(held) if repeated else held).tobytes() for held, repeated in zip(sets, repeats)]
 
 
-def band_keys(table: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def band_keys(held: list[bytes]) -> np.ndarray:
     """A row of keys per set of shingles: one for each band of its MinHash signature."""
-    unused = np.arange(FULL) >= sizes[:, None]
-    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(table), 1))
-    for number, salt in enumerate(SALTS):
-        mixed = table * salt
+    shingles, starts = flat_sets(held)
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(held), 1))
+    for number, salt in enumerate(SALTS if len(held) else []):
+        mixed = shingles * salt
         mixed ^= mixed >> np.uint64(32)
-        mixed[unused] = np.iinfo(np.uint64).max
-        keys[:, number // ROWS] = (keys[:, number // ROWS] ^ mixed.min(axis=1)) * MIX
+        keys[:, number // ROWS] = (keys[:, number // ROWS] ^ np.minimum.reduceat(mixed, starts)) * MIX
     return keys.view(np.int64)
 
 
+def flat_sets(held: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all sets in one row, and where each set begins."""
+    sizes = np.fromiter(map(len, held), np.int64, len(held)) // 4
+    return np.frombuffer(b"".join(held), np.uint32).astype(np.uint64), np.cumsum(sizes) - sizes
+
+
 def shingle_table(held: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Sets of shingles as rows of a table, and their sizes; unused places hold what no shingle equals."""
     sizes = np.fromiter(map(len, held), np.int64, len(held)) // 4
@@ -108,17 +164,20 @@ def similar(table: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray)
     return shared >= SIMILAR * (sizes[a] + sizes[b] - shared)
 
 
-def similar_links(table: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect all rows within reach of each other, as few as a spanning tree needs."""
+def similar_links(rows: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect all rows within reach of each other, as few as a spanning tree needs.
+
+    ``near`` tells which of some rows are similar to a given one.
+    """
     links = []
     while len(rows) > 1:
         queue, rows = [rows[0]], rows[1:]
         while queue and len(rows):
             at = queue.pop()
-            near = similar(table, sizes, np.full(len(rows), at), rows)
-            links += [(at, row) for row in rows[near]]
-            queue += list(rows[near])
-            rows = rows[~near]
+            found = near(at, rows)
+            links += [(at, row) for row in rows[found]]
+            queue += list(rows[found])
+            rows = rows[~found]
     return links
 
 
@@ -134,17 +193,36 @@ def group_links(groups: pa.ListArray) -> np.ndarray:
     star = np.repeat(whole, lengths) & (first != own)
     links = [np.stack([first[star], own[star]], axis=1)]
     for start, length in zip(starts[~whole & (lengths > 2)], lengths[~whole & (lengths > 2)]):
-        links.append(np.array(similar_links(table, sizes, own[start:start + length]), np.int64).reshape(-1, 2))
+        found = similar_links(own[start:start + length], lambda at, rows: similar(table, sizes, np.full(len(rows), at), rows))
+        links.append(np.array(found, np.int64).reshape(-1, 2))
     return members.field("content").to_numpy()[np.concatenate(links)]
 
 
-def compare_groups(groups: DataFrame) -> DataFrame:
+def similar_sets(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Whether the Jaccard similarity of a set and each of the others, of any size, is at least ``SIMILAR``."""
+    sizes = np.fromiter(map(len, others), np.int64, len(others))
+    shared = np.add.reduceat(np.isin(np.concatenate(others), one), np.cumsum(sizes) - sizes, dtype=np.int64)
+    return shared >= SIMILAR * (sizes + len(one) - shared)
+
+
+def line_group_links(groups: pa.ListArray) -> np.ndarray:
+    """Pairs of ``content`` that connect the similar lines of each group."""
+    links = [np.zeros((0, 2), np.int64)]
+    for members in groups:
+        contents = members.values.field("content").to_numpy()
+        sets = [np.frombuffer(held, np.uint32) for held in members.values.field("shingles").to_pylist()]
+        found = similar_links(np.arange(len(sets)), lambda at, rows: similar_sets(sets[at], [sets[row] for row in rows]))
+        links.append(contents[np.array(found, np.int64).reshape(-1, 2)])
+    return np.concatenate(links)
+
+
+def compare_groups(groups: DataFrame, links: Callable[[pa.ListArray], np.ndarray] = group_links) -> DataFrame:
     """Links ``a``, ``b`` between similar paragraphs of each row's ``members``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, STEP_GROUPS):
-                pairs = group_links(batch.column(0).slice(at, STEP_GROUPS))
+                pairs = links(batch.column(0).slice(at, STEP_GROUPS))
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return groups.select("members").mapInArrow(compare, "a long, b long")
@@ -182,21 +260,59 @@ def _links_in_large_groups(members: DataFrame) -> DataFrame:
                            .where("a < last").select("key", "a"), "passage-shortened")
     links = keyed.join(smallest, "key").where("a < content").select("a", F.col("content").alias("b")).distinct()
 
-    repeating = members.groupBy("band").agg(F.count_if(repetitive).alias("few")).where("few > 0")
+    return links.unionByName(compare_groups(_blocks(members, repetitive)))
+
+
+def _blocks(members: DataFrame, chosen: Column) -> DataFrame:
+    """Groups ``members`` of bounded size in which the ``chosen`` paragraphs of each band meet all others."""
+    repeating = members.groupBy("band").agg(F.count_if(chosen).alias("few")).where("few > 0")
     blocks, few_blocks = (F.ceil(F.col(size) / DIRECT_GROUP) for size in ("n", "few"))
     number = F.xxhash64("content")
     member = F.struct("content", "shingles").alias("member")
     placed = members.join(repeating, "band")
-    few = placed.where(repetitive).select("band", F.pmod(number, few_blocks).alias("few_block"),
-                                          F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), member)
+    few = placed.where(chosen).select("band", F.pmod(number, few_blocks).alias("few_block"),
+                                      F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), member)
     everyone = placed.select("band", F.explode(F.sequence(F.lit(0).cast("long"), few_blocks - 1)).alias("few_block"),
                              F.pmod(number, blocks).alias("block"), member)
-    met = few.unionByName(everyone).groupBy("band", "few_block", "block").agg(F.collect_set("member").alias("members"))
-    return links.unionByName(compare_groups(met))
+    return few.unionByName(everyone).groupBy("band", "few_block", "block").agg(F.collect_set("member").alias("members"))
+
+
+def _links_in_large_line_groups(members: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` for groups of lines too large for one step.
+
+    Most lines of such a group are like its first one, which connects them.
+    The others are compared with the whole group, block by block.
+    """
+    firsts = members.groupBy("band").agg(F.min(F.struct("content", "shingles")).alias("first"))
+    paired = members.join(firsts, "band").select("band", "n", "content", "shingles", F.col("first.content").alias("a"),
+                                                 F.col("first.shingles").alias("others"))
+
+    def liken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = [bool(similar_sets(np.frombuffer(one, np.uint32), [np.frombuffer(other, np.uint32)])[0])
+                    for one, other in zip(batch.column(3).to_pylist(), batch.column(5).to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(near, pa.bool_())],
+                                             ["band", "n", "content", "shingles", "a", "near"])
+
+    likened = materialize(paired.mapInArrow(liken, "band long, n long, content long, shingles binary, a long, near boolean"),
+                          "passage-lines")
+    return (likened.where("near").select("a", F.col("content").alias("b"))
+            .unionByName(compare_groups(_blocks(likened, ~F.col("near")), line_group_links)))
+
+
+def deal_out(buckets: int, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each bucket of keys, with the bytes of the keys and of the other columns."""
+    dealt = (keys % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(dealt, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(dealt[order])) + 1) if len(order) else []
+    columns = {"keys": keys, **columns}
+    return pa.RecordBatch.from_arrays(
+        [pa.array([int(dealt[p[0]]) for p in parts], pa.int32()),
+         *(pa.array([column[p].tobytes() for p in parts], pa.binary()) for column in columns.values())], ["bucket", *columns])
 
 
 def _repeated_starts(docs: DataFrame) -> DataFrame:
-    """``id`` and ``starts`` of the paragraphs whose first shingle begins a paragraph elsewhere too."""
+    """``id`` and ``starts`` of the anchors whose shingle is an anchor elsewhere too."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,18 +320,12 @@ def _repeated_starts(docs: DataFrame) -> DataFrame:
             keys, ids, starts = [np.zeros(0, np.uint64)], [], []
             for number, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
                 shingles = shingle_hashes(text)
-                found = paragraph_starts(shingles)
+                found = anchors(shingles)
                 keys.append(shingles[found])
                 ids.append(np.full(len(found), number))
                 starts.append(found)
             keys, ids, starts = np.concatenate(keys), np.concatenate([[], *ids]).astype(np.int64), np.concatenate([[], *starts]).astype(np.int32)
-            dealt = (keys % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(dealt, kind="stable")
-            parts = np.split(order, np.flatnonzero(np.diff(dealt[order])) + 1) if len(order) else []
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([int(dealt[p[0]]) for p in parts], pa.int32()),
-                 *(pa.array([column[p].tobytes() for p in parts], pa.binary()) for column in (keys, ids, starts))],
-                ["bucket", "keys", "ids", "starts"])
+            yield deal_out(buckets, keys, ids=ids, starts=starts)
 
     def meet(table: pa.Table) -> pa.Table:
         keys, ids, starts = (np.frombuffer(b"".join(table[name].to_pylist()), kind)
@@ -230,38 +340,105 @@ def _repeated_starts(docs: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.collect_set("start").alias("starts")))
 
 
-def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Paragraphs that several documents share: ``id``, ``start``, ``end``, ``class_id``, ``copies``, ``kept``.
+def _passage_ends(packed: DataFrame) -> DataFrame:
+    """The first and last ``PARAGRAPH`` words of each passage that several documents share word for word.
 
-    ``start`` and ``end`` are word positions.  Paragraphs of one class are linked
-    by similarity of at least ``SIMILAR``, directly or through others, and
-    ``copies`` counts them.  ``kept`` marks the first of a class by id and
-    start; the others can be removed.  Ids are integers; rows without id or
-    text, and texts under ``PARAGRAPH`` words, have no paragraphs.
+    ``packed`` holds runs of words by hash, with the shingles ``before`` and
+    ``after`` them.  A run that several documents hold begins a shared passage
+    where the words before it differ, and ends one where those after it do.
     """
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
+
+    def meet(table: pa.Table) -> pa.Table:
+        keys, ids, starts, before, after = (
+            np.frombuffer(b"".join(table[name].to_pylist()), kind)
+            for name, kind in (("keys", np.uint64), ("ids", np.int64), ("starts", np.int32), ("before", np.uint32), ("after", np.uint32)))
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+
+        def range_of(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return np.minimum.reduceat(column[order], first), np.maximum.reduceat(column[order], first)
+
+        (low, high), (least, most), (least_after, most_after) = map(range_of, (ids, before, after))
+        ends = (low < high) & ((least < most) | (least == 0) | (least_after < most_after) | (least_after == 0))
+        chosen = np.repeat(ends, np.diff(np.append(first, len(keys)))) & (starts[order] >= 0)
+        return pa.table({"id": ids[order][chosen], "start": starts[order][chosen], "content": keys[chosen].view(np.int64)})
+
+    return packed.groupBy("bucket").applyInArrow(meet, "id long, start int, content long")
+
+
+def _paragraphs(source: DataFrame) -> DataFrame:
+    """``id``, ``start``, ``end``, ``content``, ``shingles`` and ``line`` of all paragraphs.
+
+    Paragraphs of equal content are copies.  Those without ``shingles`` are not
+    compared any further.
+    """
+    buckets = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     starts = materialize(_repeated_starts(source), "passage-starts")
+    rows_schema = pa.schema([("id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("content", pa.int64()),
+                             ("shingles", pa.binary()), ("line", pa.bool_())])
+    runs_schema = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in ("keys", "ids", "starts", "before", "after"))])
+
+    def both(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The batch with nulls in the columns of the other kind."""
+        columns = [*rows_schema, *runs_schema]
+        return pa.RecordBatch.from_arrays([batch.column(c.name) if c.name in batch.schema.names else pa.nulls(batch.num_rows, c.type)
+                                           for c in columns], [c.name for c in columns])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows, runs = [], []
             for number, text, found in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist()):
-                shingles, found = shingle_hashes(text), np.sort(found)
-                found = found[found + FULL <= len(shingles)]  # rows that share an id share their starts
-                for start, held in zip(found.tolist(), paragraph_shingles(shingles, found)):
-                    rows.append((number, start, xxhash.xxh3_64_intdigest(held) - (1 << 63), held))
-            columns = list(zip(*rows)) or [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()),
-                                              pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.binary())],
-                                             ["id", "start", "content", "shingles"])
-
-    paragraphs = materialize(source.join(starts, "id").mapInArrow(describe, "id long, start int, content long, shingles binary"),
-                             "passage-paragraphs")
-    contents = paragraphs.groupBy("content").agg(F.first("shingles").alias("shingles"))
+                shingles = shingle_hashes(text)
+                rows += [(number, *line, True) for line in line_sets(text, shingles)]
+                found = np.sort(np.array(found or [], np.int64))
+                found = found[found < len(shingles)]  # rows that share an id share their starts
+                if not len(found) or len(shingles) < FULL:
+                    continue
+                keys, repeated = passage_keys(shingles), shingles[found]
+                found = found[found < len(keys)]
+                rows += [(number, start, start + PARAGRAPH, content, held, False) for start, content, held in
+                         zip(found.tolist(), keys[found].view(np.int64).tolist(), paragraph_shingles(shingles, found))]
+                at = shared_everywhere(shingles, repeated)
+                around = np.concatenate([[0], (shingles >> np.uint64(32)).astype(np.uint32) | np.uint32(1), [0]]).astype(np.uint32)
+                # Paragraphs listed above are marked by a negative start.
+                runs.append((keys[at], np.full(len(at), number), np.where(np.isin(at, found), ~at, at).astype(np.int32),
+                             around[at], around[at + FULL + 1]))
+            columns = list(zip(*rows)) or [()] * len(rows_schema)
+            yield both(pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, rows_schema)], schema=rows_schema))
+            if runs:
+                keys, ids, places, before, after = map(np.concatenate, zip(*runs))
+                yield both(deal_out(buckets, keys, ids=ids, starts=places, before=before, after=after))
+
+    described = materialize(source.join(starts, "id", "left").mapInArrow(
+        describe, "id long, start int, end int, content long, shingles binary, line boolean, "
+                  "bucket int, keys binary, ids binary, starts binary, before binary, after binary"), "passage-paragraphs")
+    ends = materialize(_passage_ends(described.where("bucket is not null").select(*runs_schema.names)), "passage-ends")
+    return described.where("bucket is null").select(*rows_schema.names).unionByName(
+        ends.select("id", "start", (F.col("start") + PARAGRAPH).alias("end"), "content",
+                    F.lit(None).cast("binary").alias("shingles"), F.lit(False).alias("line")))
+
+
+def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Paragraphs that several documents share: ``id``, ``start``, ``end``, ``class_id``, ``copies``, ``kept``.
+
+    ``start`` and ``end`` are word positions.  Paragraphs are the lines of a
+    text and stretches of ``PARAGRAPH`` words; the two form classes of their
+    own, and a ``class_id`` of lines ends in ``:line``.  Paragraphs of one class
+    are linked by similarity of at least ``SIMILAR``, directly or through
+    others, and ``copies`` counts them.  ``kept`` marks the first of a class by
+    id and start; the others can be removed.  Ids are integers; rows without id
+    or text have no paragraphs.
+    """
+    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
+    paragraphs = _paragraphs(source)
+    contents = (paragraphs.where("shingles is not null").groupBy("content")
+                .agg(F.first("shingles").alias("shingles"), F.first("line").alias("line")))
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = band_keys(*shingle_table(batch.column(1).to_pylist())).reshape(-1)
+            # Lines have band keys of their own.
+            keys = (band_keys(batch.column(1).to_pylist()) ^ np.asarray(batch.column(2).to_pylist(), np.int64)[:, None]).reshape(-1)
             rows = np.repeat(np.arange(batch.num_rows), BANDS)
             yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(0).take(pa.array(rows))], ["band", "content"])
 
@@ -273,10 +450,13 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = (banded.groupBy("band").agg(*company).where("n > 1")
               .groupBy("n", "low", "high", "mixed").agg(F.min("band").alias("band")).select("band", "n"))
     met = materialize(banded.join(shared, "band").join(contents, "content"), "passage-met")
-    groups = (met.where(F.col("n") <= DIRECT_GROUP)
-              .groupBy("band").agg(F.collect_list(F.struct("content", "shingles")).alias("members")))
-    large = _links_in_large_groups(met.where(F.col("n") > DIRECT_GROUP))
-    roots = connected_components(compare_groups(groups).unionByName(large))
+    links = []
+    for kind, compare, in_large_groups in ((~F.col("line"), group_links, _links_in_large_groups),
+                                           (F.col("line"), line_group_links, _links_in_large_line_groups)):
+        groups = (met.where(kind & (F.col("n") <= DIRECT_GROUP))
+                  .groupBy("band").agg(F.collect_list(F.struct("content", "shingles")).alias("members")))
+        links += [compare_groups(groups, compare), in_large_groups(met.where(kind & (F.col("n") > DIRECT_GROUP)))]
+    roots = connected_components(reduce(DataFrame.unionByName, links))
     first = F.min(F.struct("id", "start"))
     known = paragraphs.groupBy("content").agg(first.alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("copies"))
     rooted = known.join(roots, F.col("content") == F.col("node"), "left").withColumn("root", F.coalesce("root", "content"))
@@ -284,7 +464,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("copies").alias("copies")), "passage-classes")
     labelled = materialize(rooted.select("content", "root").join(classes.where("first.id < last"), "root")
                            .select("content", "first", "copies"), "passage-labels")
-    return (paragraphs.select("id", "start", "content").join(labelled, "content")
-            .select("id", "start", (F.col("start") + PARAGRAPH).alias("end"),
-                    F.concat_ws(":", "first.id", "first.start").alias("class_id"), "copies",
+    return (paragraphs.select("id", "start", "end", "content", "line").join(labelled, "content")
+            .select("id", "start", "end",
+                    F.concat_ws(":", "first.id", "first.start", F.when(F.col("line"), "line")).alias("class_id"), "copies",
                     (F.struct("id", "start") == F.col("first")).alias("kept")))

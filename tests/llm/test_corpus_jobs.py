@@ -148,6 +148,33 @@ def test_shared_passages(spark):
     assert all(texts[r.id].split()[r.start:r.end] == texts[0].split()[int(r.class_id.split(":")[1]):][:30] for r in found)
 
 
+def test_shared_lines_and_short_passages(spark):
+    licence, long_line = prose(12, 80), prose(200, 81).split()
+    near = " ".join([*long_line[:50], "changed", *long_line[51:120], "changed", *long_line[121:]])
+    runs = [prose(30 + i % 6, 200 + i) for i in range(12)]
+    texts = [licence + "\n" + prose(40, 82), prose(20, 83) + "\n  " + licence.upper() + "\nend", " ".join(long_line), near, "x\nend"]
+    for side in (0, 1):
+        texts += [prose(25, 300 + 2 * i + side) + " " + run + " " + prose(25, 400 + 2 * i + side) for i, run in enumerate(runs)]
+    found = passages.shared_passages(documents(spark, texts)).collect()
+    lines = {(r.id, r.start, r.end): r.class_id for r in found if r.class_id.endswith(":line")}
+    assert lines == {(0, 0, 12): "0:0:line", (1, 20, 32): "0:0:line", (1, 32, 33): "1:32:line", (4, 1, 2): "1:32:line",
+                     (2, 0, 200): "2:0:line", (3, 0, 200): "2:0:line"}
+    for i, run in enumerate(runs):
+        for number in (5 + i, 17 + i):
+            covered = {at for r in found if r.id == number for at in range(r.start, r.end)}
+            assert covered >= set(range(25, 25 + len(run.split())))
+
+
+def test_large_groups_of_lines_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(passages, "DIRECT_GROUP", 8)
+    rows = passage_groups(random.Random(7), 4)
+    sets = {content: set(np.frombuffer(held, np.uint32).tolist()) for _, _, content, held in rows}
+    alike = [(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    members = spark.createDataFrame(rows, "band long, n long, content long, shingles binary")
+    links = [(r.a, r.b) for r in passages._links_in_large_line_groups(members).collect()]
+    assert classes(links, sets) == classes(alike, sets)
+
+
 def passage_groups(rng, families):
     """Sets of 20 to 26 shingles in families of near copies, under one band key."""
     sets = set()
