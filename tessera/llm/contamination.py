@@ -23,15 +23,16 @@ from tessera.session import materialize
 
 Q = 8
 
-# Longer benchmark texts are searched in overlapping segments of this length.
-SEGMENT = 160
-STEP = 80
+# Longer benchmark texts are searched in overlapping segments of these lengths, one every so many characters.
+# The long ones stand more edits in one place; the short ones find quotes of a part, verbatim from 80 + 20 - 1 characters.
+SEGMENTS = ((160, 80), (80, 20))
+SEGMENT = max(length for length, _ in SEGMENTS)
 
 # Edits allowed per character of a segment.
 EDIT_RATE = 0.1
 
 # Benchmark text searched in one pass over the documents; more takes more passes.
-PASS_CHARS = 8_000_000
+PASS_CHARS = 2_500_000
 
 # Document text searched in one step; longer documents are searched in overlapping slices.
 SLICE_CHARS = 1_000_000
@@ -65,9 +66,12 @@ class SegmentIndex:
         self.items, self.codes, grams, segments, places = [], [], [], [], []
         for number, text in items:
             codes = code_points(normal_form(text))
-            last = max(0, len(codes) - SEGMENT)
-            for start in sorted({*range(0, last, STEP), last}):
-                segment = codes[start:start + SEGMENT]
+            spans = set()
+            for length, step in SEGMENTS:
+                last = max(0, len(codes) - length)
+                spans |= {(start, min(start + length, len(codes))) for start in (*range(0, last, step), last)}
+            for start, end in sorted(spans):
+                segment = codes[start:end]
                 if len(segment) < Q:
                     continue
                 found = qgrams(segment)
@@ -172,8 +176,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                  item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Documents that hold benchmark text: ``id``, ``item``, ``start``, ``end``, ``edits``.
 
-    One row per document and benchmark item, with the stretch that needs the
-    fewest edits, as character positions in the document's normal form (within
+    One row per document and benchmark item, with the longest stretch found, of
+    several the one that needs the fewest edits, as character positions in the document's normal form (within
     a few characters).  Null texts and benchmark texts under ``Q`` characters
     match nothing; rows with equal ids are reported together.
     """
@@ -214,5 +218,5 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                     yield matches(ids, offsets, texts)
 
         found = found.unionByName(source.mapInArrow(searched, schema))
-    best = F.min(F.struct("edits", "start", "end"))
+    best = F.min(F.struct((F.col("start") - F.col("end")).alias("longest"), "edits", "start", "end"))
     return found.groupBy("id", "item").agg(best.alias("best")).select("id", "item", "best.start", "best.end", "best.edits")

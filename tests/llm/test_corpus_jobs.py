@@ -139,6 +139,16 @@ def test_benchmark_passages(spark):
     assert contaminated(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_quotes_of_a_part_of_a_benchmark_text(spark):
+    items = [prose(60, 90), prose(25, 91)]
+    assert len(items[0]) > 260 and 99 < len(items[1]) < 160
+    texts = [prose(40, 92) + " " + items[0][at:at + 99] + " " + prose(40, 93) for at in range(1, 140, 23)]
+    crowded = items[1][:44] + "#" * 10 + items[1][54:]  # ten edits in one place
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = contaminated(documents(spark, [*texts, crowded, prose(300, 94)]), benchmark).collect()
+    assert {(r.id, r.item) for r in found} == {*((i, 0) for i in range(len(texts))), (len(texts), 1)}
+
+
 def test_shared_passages(spark):
     shared = prose(60, 70)
     texts = [prose(100, 71) + " " + shared + " " + prose(90, 72), prose(33, 73) + " " + shared, prose(300, 74), shared, *TEXTS[:5]]
