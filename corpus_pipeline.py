@@ -3,6 +3,10 @@
 ``STAGES`` names the steps in order.  Each takes the session, the documents
 left so far and the folder of the other tables, and returns the documents that
 go on; the last one returns what the token files hold.
+
+Document ids may be null or repeated.  The first stage therefore numbers the
+rows in a column ``row_id``, and what it returns is stored, so that the later
+stages can tell rows apart.
 """
 
 from __future__ import annotations
@@ -21,28 +25,42 @@ from tessera.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    return quality_verdicts(docs, good_documents(spark, tables_dir)).where("kept").select(*docs.columns)
+    """Documents that the quality rules keep, with a ``row_id``."""
+    return (quality_verdicts(docs, good_documents(spark, tables_dir)).where("kept")
+            .select(*docs.columns, F.monotonically_increasing_id().alias("row_id")))
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored ``row_id``, made here if they have none."""
+    if "row_id" in docs.columns:
+        return docs
+    return materialize(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered-documents")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = simhash_groups(docs)
-    others = groups.where("id <> component").select(F.col("id").alias("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies: the one with the smallest id, null last."""
+    rows = numbered(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_id")
+    groups = simhash_groups(rows.select(place.alias("place"), "text"), "place")
+    others = groups.where("id <> component").select("id.row_id")
+    return rows.join(others, "row_id", "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
-    leaks = contaminated(docs, read_table(spark, tables_dir, "benchmark")).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    leaks = contaminated(rows, read_table(spark, tables_dir, "benchmark"), "row_id").select(F.col("id").alias("row_id")).distinct()
+    return rows.join(leaks, "row_id", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources meet their targets."""
-    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
-    copies = mix_sources(sized).select("doc_id", "copies")
-    return (docs.join(copies.where("copies > 0"), "doc_id")
+    # Id and text together name a document; unlike row numbers, they don't depend on how the rows are stored.
+    key = F.xxhash64("doc_id", "text")
+    sized = docs.select(key.alias("mixed_document"), F.col("source").alias("mixed_source"), word_count(F.col("text")).alias("size"))
+    sized = materialize(sized.groupBy("mixed_source", "mixed_document").agg(F.sum("size").alias("size")), "document-sizes")
+    copies = mix_sources(sized, "mixed_document", "mixed_source").where("copies > 0").select("mixed_source", "mixed_document", "copies")
+    return (docs.join(copies, (key == F.col("mixed_document")) & docs["source"].eqNullSafe(F.col("mixed_source")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
 
 
