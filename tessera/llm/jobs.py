@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from itertools import combinations_with_replacement
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +14,16 @@ from sentencepiece import SentencePieceProcessor
 from tessera.llm.bitplanes import read_token_ids, write_token_ids
 from tessera.llm.chat_tree import prefix_tree, read_conversations
 from tessera.llm.contamination import contaminated
+from tessera.llm.merge_automaton import decode_tokens, encode_texts
 from tessera.llm.mixing import mix_sources
 from tessera.llm.passages import shared_passages
 from tessera.llm.pieces import piece_counts
+from tessera.llm.pivot_codes import vector_codes
 from tessera.llm.ppm import score_texts
 from tessera.llm.quality import quality_verdicts
 from tessera.llm.sharding import shard_by_bytes
 from tessera.llm.simhash import simhash_groups
+from tessera.llm.whitening import whiten
 from tessera.llm.words import word_count
 from tessera.session import fresh_dir, materialize
 from tessera.sources.tables import read_table
@@ -32,6 +37,10 @@ FRAME_BYTES = 8
 # Token id that ends each document in the token files.
 END_ID = 2
 
+# Steps per unit to which embedding entries are rounded down, and what is added before whitening.
+VECTOR_SCALE = 1024
+VECTOR_SHIFT = 100_000
+
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id among its near copies."""
@@ -126,3 +135,46 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that documents share, with their place, class and number of copies."""
     return shared_passages(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode every document with the merge automaton, decode it again and describe both results."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    settings = Path(tokenizer).read_text(encoding="utf-8")
+    encoded = encode_texts(read_table(spark, tables_dir, "documents"), settings).select(
+        F.struct("id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids")).alias("id"), "tokens")
+    return decode_tokens(encoded, settings).select(
+        F.col("id.id").alias("doc_id"), "id.n_tokens", F.col("id.ids").alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str, components: int = 8) -> DataFrame:
+    """Each embedding on the main directions of all embeddings, with unit variance.
+
+    ``identity_error`` tells how far the covariance matrix of the result is
+    from the identity.  ``deviation`` is null where a long can't hold it.
+    """
+    table, found = whiten(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", components, VECTOR_SCALE, VECTOR_SHIFT)
+    count = found.count if found else 0
+    explained = [float(v / found.total) for v in found.variances] if found else []
+    error = 0.0
+    if explained:
+        table = materialize(table, "whitened")
+        pairs = list(combinations_with_replacement(range(len(explained)), 2))
+        together = table.agg(*[F.covar_pop(F.col("whitened")[i], F.col("whitened")[j]) for i, j in pairs]).first()
+        error = max(abs(value - (i == j)) for value, (i, j) in zip(together, pairs))
+    shares = F.array(*map(F.lit, explained)).cast("array<double>")
+    return table.select("id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), F.col("value").alias("whitened"),
+        F.try_element_at(shares, F.col("place") + 1).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of four bytes for each embedding, with its error and that of all embeddings of its label."""
+    coded, entries = vector_codes(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", scale=VECTOR_SCALE, keep=("label",))
+    coded = materialize(coded.select("id", "kept.label", "numbers", "error"), "vector-codes")
+    by_label = materialize(coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, entries.reshape(-1).tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        F.col("id").alias("vec_id"), F.concat_ws("", F.transform("numbers", lambda n: F.lower(F.lpad(F.hex(n), 2, "0")))).alias("code"),
+        "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
