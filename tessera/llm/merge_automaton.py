@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import json
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +38,9 @@ END = 256
 
 START = -1
 
-# Transitions and words that a Python worker remembers, at most.
-REMEMBERED_STEPS = 1_000_000
-REMEMBERED_WORDS = 600_000
+# Transitions and words that a Python worker remembers, at most: some 200 MB.
+REMEMBERED_STEPS = 300_000
+REMEMBERED_WORDS = 400_000
 
 # Rows that go through Python at a time.
 ROWS = 500
@@ -161,24 +161,17 @@ class MergeAutomaton:
         return found[::-1]
 
 
-class TextCoder:
-    """Encodes and decodes texts under a tokenizer file with byte-level merges."""
+class Encoder:
+    """Encodes texts under a tokenizer file with byte-level merges."""
 
     def __init__(self, tokenizer_json: str):
-        settings = json.loads(tokenizer_json)
-        model = settings["model"]
+        model = json.loads(tokenizer_json)["model"]
         self.split = PreTokens(tokenizer_json)
         if model["type"] != "BPE" or not self.split.wordwise:
             raise ValueError("the tokenizer must use byte pairs and drop white space")
-        if settings["decoder"] is not None:
-            raise ValueError("only tokenizers without a decoder of their own are supported")
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.automaton = MergeAutomaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
         self.byte = {letter: b for b, letter in enumerate(byte_letters())}
-        named = model["vocab"] | self.split.special
-        self.labels = [b""] * (max(named.values()) + 1)
-        for text, n in named.items():
-            self.labels[n] = text.encode()
         self.known, self.parts = Remembered(REMEMBERED_WORDS), Remembered(REMEMBERED_WORDS // 2)
 
     def _part(self, part: str | int) -> bytes:
@@ -194,7 +187,7 @@ class TextCoder:
                 self.parts[part] = self._part(part)
         return b"".join(map(self.parts.__getitem__, parts))
 
-    def encode(self, text: bytes) -> bytes:
+    def convert(self, text: bytes) -> bytes:
         """The token ids of a UTF-8 text as little-endian 32-bit integers."""
         known, found = self.known, []
         for words in word_runs(text):
@@ -206,29 +199,42 @@ class TextCoder:
             found.append(b"".join(map(known.__getitem__, words)))
         return b"".join(found)
 
-    def decode(self, tokens: bytes) -> bytes:
-        """The labels of the ids, joined by spaces, as UTF-8."""
+
+class Decoder:
+    """Writes out the labels of token ids."""
+
+    def __init__(self, tokenizer_json: str):
+        settings = json.loads(tokenizer_json)
+        if settings["decoder"] is not None:
+            raise ValueError("only tokenizers without a decoder of their own are supported")
+        named = settings["model"]["vocab"] | {t["content"]: t["id"] for t in settings["added_tokens"]}
+        self.labels = [b""] * (max(named.values()) + 1)
+        for text, n in named.items():
+            self.labels[n] = text.encode()
+
+    def convert(self, tokens: bytes) -> bytes:
+        """The labels of little-endian 32-bit ids, joined by spaces, as UTF-8."""
         return b" ".join(map(self.labels.__getitem__, np.frombuffer(tokens, "<u4").tolist()))
 
 
-_coders: dict[int, TextCoder] = {}
+_coders: dict[tuple[type, int], Encoder | Decoder] = {}
 
 
-def _coder(tokenizer_json: str) -> TextCoder:
+def _coder(kind: type, tokenizer_json: str) -> Encoder | Decoder:
     """This process's coder for a tokenizer, kept between tasks."""
-    key = hash(tokenizer_json)
+    key = kind, hash(tokenizer_json)
     if key not in _coders:
-        _coders[key] = TextCoder(tokenizer_json)
+        _coders[key] = kind(tokenizer_json)
     return _coders[key]
 
 
-def _coded(rows: DataFrame, tokenizer_json: str, name: str, kind: T.DataType, code: Callable[[TextCoder, bytes], bytes]) -> DataFrame:
+def _coded(rows: DataFrame, tokenizer_json: str, coder: type, name: str, kind: T.DataType) -> DataFrame:
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(tokenizer_json)
+        convert_one = _coder(coder, tokenizer_json).convert
         for batch in batches:
             for start in range(0, len(batch), ROWS):
                 part = batch.slice(start, ROWS)
-                made = pa.array([code(coder, x) for x in utf8(part.column(1))], pa.binary())
+                made = pa.array(map(convert_one, utf8(part.column(1))), pa.binary())
                 made = made.cast(pa.string()) if kind == T.StringType() else made
                 yield pa.RecordBatch.from_arrays([part.column(0), made], ["id", name])
 
@@ -243,9 +249,9 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
     other columns are not looked at.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return _coded(rows, tokenizer_json, "tokens", T.BinaryType(), TextCoder.encode)
+    return _coded(rows, tokenizer_json, Encoder, "tokens", T.BinaryType())
 
 
 def decode_tokens(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     """``id`` and ``text`` of every row of :func:`encode_texts`; no tokens give an empty text."""
-    return _coded(encoded.select("id", "tokens"), tokenizer_json, "text", T.StringType(), TextCoder.decode)
+    return _coded(encoded.select("id", "tokens"), tokenizer_json, Decoder, "text", T.StringType())
