@@ -32,6 +32,9 @@ class IngestConfig:
     consolidate_every: after every this many batches the registry store, which
         every batch reads, is rewritten into one base so its reads stop growing
         with the number of batches; None turns this off.
+    publish_every: a stored public table is merged after every this many batches.
+    tolerated_sinks: stores that may fail without stopping the stream.  Only
+        "public" can be named, because the audit store holds all it needs.
     """
 
     color_limit: int = DEFAULT_COLOR_LIMIT
@@ -40,9 +43,15 @@ class IngestConfig:
     first_wins_public: bool = False
     consolidate_every: int | None = 500
     log_samples: int = 0
+    publish_every: int = 1
+    tolerated_sinks: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.id_mode not in ("random", "keyed"):
             raise ValueError(f"id_mode must be 'random' or 'keyed', not {self.id_mode!r}")
         if self.id_mode == "keyed" and not self.id_key:
             raise ValueError("keyed IDs need an id_key")
+        if set(self.tolerated_sinks) - {"public"}:
+            raise ValueError("only the public store may fail without stopping the stream")
+        if self.publish_every < 1:
+            raise ValueError("publish_every must be at least 1")

@@ -13,6 +13,13 @@ MESSAGE_FIELDS = ("name", "DOB", "favorite_color")
 _END = "_end"
 
 MESSAGE_SCHEMA = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in (*MESSAGE_FIELDS, _END)]))
+ENTRIES_SCHEMA = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+
+# Lines that the parser may have made from a number written in another way.
+_REWRITTEN = r'(?m)^(0|-?[0-9]+\.[0-9]+(E-?[0-9]+)?|"-?Infinity")$'
+
+# What stands before a number outside strings, and the number.
+_NUMBER = r'\G((?:[^"0-9-]*+"[^"]*+")*+[^"0-9-]*+)(-?[0-9][0-9.eE+-]*+)'
 
 # Strict JSON: no single quotes, no unquoted names, no comments.
 _JSON_OPTIONS = {
@@ -48,16 +55,45 @@ def _once(df: DataFrame, keep, column: Column, name: str) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(column.alias(name)))))
 
 
-def _number_as_written(value: Column, field: str) -> Column:
-    """The text of a field, with a number's digits as they stand in the message.
+def _parsed(payload: Column, schema: T.ArrayType, end: Column) -> Column:
+    """The payload as first element of an array whose second element holds ``end``."""
+    return F.from_json(F.concat(F.lit("["), payload, F.lit(f',{{"{_END}":"'), end, F.lit('"}]')), schema, _JSON_OPTIONS)
+
+
+def _end_mark(payload: Column) -> Column:
+    """A text that a payload can't hold by accident: its own length and hash."""
+    return F.concat_ws(".", F.length(payload), F.xxhash64(payload))
+
+
+def _single(elements: Column, end: Column) -> Column:
+    """True if the payload is one object: text after it, a second object or an open
+    bracket leave no two elements with the mark in the second one."""
+    second = F.get(elements, F.lit(1))[_END]
+    return F.coalesce((F.size(elements) == 2) & F.get(elements, F.lit(0)).isNotNull() & (second == end), F.lit(False))
+
 
-    The parser rewrites numbers with a point or an exponent; the last number
-    under the field's name that has the parsed value gives the original text.
+def _numbers_quoted(payload: Column) -> Column:
+    """Valid JSON with every number as a string, so that its digits stay as written.
+
+    Escaped quotes are written by their code first, so that a quote always
+    begins or ends a string.
     """
-    written = F.regexp_extract_all(F.col("_payload"), F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same = F.filter(written, lambda number: number.try_cast("double") == value.try_cast("double"))
-    return F.when(value.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z") & value.rlike("[.E]"),
-                  F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
+    plain = F.replace(F.replace(payload, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
+    return F.regexp_replace(plain, _NUMBER, '$1"$2"')
+
+
+def with_message_entries(messages: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and ``entries``: all top-level keys of a message with their values as text.
+
+    Rows whose body is not a single JSON object are left out.  ``entries`` is an
+    array of ``key`` and ``value`` in the order of the message, repeated keys
+    included; a JSON null gives a null value.  Each body is parsed once.
+    """
+    payload, end = F.col("_payload"), _end_mark(F.col("_payload"))
+    decoded = _once(messages, keep, decode_utf8(F.col("value")), "_payload")
+    parsed = _once(decoded, [*keep, "_payload"], _parsed(payload, ENTRIES_SCHEMA, end), "_json")
+    return (parsed.where(_single(F.col("_json"), end))
+            .select(*keep, F.map_entries(F.get("_json", F.lit(0))).alias("entries")))
 
 
 def with_message_fields(messages: DataFrame, *keep: str) -> DataFrame:
@@ -70,25 +106,18 @@ def with_message_fields(messages: DataFrame, *keep: str) -> DataFrame:
     its decoded text; a number, object or array gives its JSON text; for a
     repeated key the last occurrence wins.
     """
-    keep = list(keep)
+    keep, payload = list(keep), F.col("_payload")
     decoded = _once(messages, keep, decode_utf8(F.col("value")), "_payload")
-    parsed = _once(decoded, [*keep, "_payload"],
-                   F.from_json(F.concat(F.lit("["), F.col("_payload"), F.lit(f',{{"{_END}":"1"}}]')),
-                               MESSAGE_SCHEMA, _JSON_OPTIONS), "_json")
-    # Text after the object, a second object or an open bracket leave no two
-    # elements with the mark in the second one.
-    elements = F.col("_json")
-    single = (F.size(elements) == 2) & F.get(elements, F.lit(0)).isNotNull() & (F.get(elements, F.lit(1))[_END] == "1")
-    fields = parsed.select(*keep, (~F.coalesce(single, F.lit(False))).alias("malformed"),
-                           F.get(elements, F.lit(0)).alias("_json"), "_payload")
-    ok = ~F.col("malformed")
-
-    def text(field: str) -> Column:
-        return F.when(ok, _number_as_written(F.col("_json")[field], field))
-
+    parsed = _once(decoded, [*keep, "_payload"], _parsed(payload, MESSAGE_SCHEMA, _end_mark(payload)), "_json")
+    first = F.when(_single(F.col("_json"), _end_mark(payload)), F.get("_json", F.lit(0)))
+    fields = parsed.select(*keep, "_payload", first.alias("_json"))
+    # The parser rewrites numbers with a point or an exponent.  Only messages that may hold one are parsed again.
+    texts = F.concat_ws("\n", *[F.col("_json")[name] for name in MESSAGE_FIELDS])
+    exact = F.get(_parsed(_numbers_quoted(payload), MESSAGE_SCHEMA, F.lit("")), F.lit(0))
+    fields = _once(fields, keep, F.when(texts.rlike(_REWRITTEN), exact).otherwise(F.col("_json")), "_json")
     return fields.select(
-        *keep, "malformed",
-        text("name").alias("name"),
-        text("DOB").alias("dob_text"),
-        text("favorite_color").alias("favorite_color"),
+        *keep, F.col("_json").isNull().alias("malformed"),
+        F.col("_json.name").alias("name"),
+        F.col("_json.DOB").alias("dob_text"),
+        F.col("_json.favorite_color").alias("favorite_color"),
     )

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.sequence import chunk_in_order, next_values, previous_values
+from tessera.operators.sequence import chunk_in_order, next_values, previous_values, running_max_before
+from tessera.session import materialize
 
 AUDIT_COLUMNS = ("record_id", "ingest_ts", "name", "dob", "favorite_color",
                  "patient_id", "batch_id", "committed_ts")
@@ -149,6 +150,75 @@ def daily_color_counts(compacted: DataFrame, first_moment: Column, moments: int,
             .agg(F.count(F.lit(1)).alias("patients")))
 
 
+def snapshot_revisions(compacted: DataFrame, first_moment: Column, moments: int,
+                       step_seconds: int = 86_400) -> DataFrame:
+    """Patients whose colour at a past moment differs from what readers could see at that moment.
+
+    A record counts from its ``ingest_ts`` in the snapshot as it stands now,
+    but readers saw it only from ``committed_ts``.  Both states of every moment
+    come from one aggregation, which keeps two records per patient and moment.
+    """
+    row = F.struct("ingest_ts", "record_id", "favorite_color")
+    at = [F.timestamp_micros(F.unix_micros(first_moment) + F.lit(k * step_seconds * 1_000_000)) for k in range(moments)]
+    states = compacted.where(F.col("ingest_ts") <= at[-1]).groupBy("patient_id").agg(*[
+        F.max(F.when(F.greatest(*seen) <= moment, row)).alias(f"{name}{k}")
+        for k, moment in enumerate(at)
+        for name, seen in (("now", ("ingest_ts", "ingest_ts")), ("then", ("ingest_ts", "committed_ts")))])
+    each = F.array(*[F.struct(moment.alias("as_of"), F.col(f"then{k}").alias("then"), F.col(f"now{k}").alias("now"))
+                     for k, moment in enumerate(at)])
+    then = F.col("then").isNotNull()
+    return (states.select("patient_id", F.inline(each)).where(F.col("now").isNotNull())
+            .where(~then | ~F.col("then.favorite_color").eqNullSafe(F.col("now.favorite_color")))
+            .select("as_of", "patient_id", then.alias("known_then"), F.col("then.favorite_color").alias("color_then"),
+                    F.col("now.favorite_color").alias("color_now")))
+
+
+def public_change_feed(compacted: DataFrame) -> DataFrame:
+    """What each ingest batch changed in the public table: new patients and new colours.
+
+    Each patient's records are first reduced to the latest one per batch.  The
+    public colour after a batch is that of the latest record so far, so late
+    records change nothing.  The running maximum over batches is an ordered
+    scan that stays parallel for a patient with very many batches.
+    """
+    row = F.struct("ingest_ts", "record_id", "favorite_color")
+    latest = compacted.groupBy("patient_id", "batch_id").agg(F.max(row).alias("row"))
+    chunked = chunk_in_order(latest, ["patient_id"], ["batch_id"])
+    states = running_max_before(chunked, ["patient_id"], ["batch_id"], "row", "before")
+    before, after = F.col("before.favorite_color"), F.col("row.favorite_color")
+    new = F.col("before").isNull()
+    return (states.where(new | ((F.col("row") > F.col("before")) & ~before.eqNullSafe(after)))
+            .select("batch_id", "patient_id", F.when(new, "insert").otherwise("update").alias("change"),
+                    after.alias("favorite_color"), before.alias("previous_color")))
+
+
+def linkable_patients(compacted: DataFrame, first_moment: Column, moments: int, k: int = 5,
+                      step_seconds: int = 86_400) -> DataFrame:
+    """Patients of the last snapshot whose colours over all snapshots are shared by fewer than ``k`` patients.
+
+    A sequence is kept as one text per moment, each the hash of the text before
+    it and of the colour (or its absence), so rows stay small for any number of
+    moments.  Patients are counted per text, and only the few rare texts are
+    joined back.
+    """
+    row = F.struct("ingest_ts", "record_id", "favorite_color")
+    at = [F.timestamp_micros(F.unix_micros(first_moment) + F.lit(i * step_seconds * 1_000_000)) for i in range(moments)]
+    states = compacted.where(F.col("ingest_ts") <= at[-1]).groupBy("patient_id").agg(*[
+        F.max(F.when(F.col("ingest_ts") <= moment, row)).alias(f"state{i}") for i, moment in enumerate(at)])
+    text, sequences = F.lit(""), []
+    for i, moment in enumerate(at):
+        color = F.col(f"state{i}.favorite_color")
+        entry = (F.when(F.col(f"state{i}").isNull(), "absent").when(color.isNull(), "null").otherwise(F.concat(F.lit("="), color)))
+        text = F.sha2(F.concat(text, entry), 256)
+        sequences.append(F.struct(moment.alias("as_of"), text.alias("sequence"), F.col(f"state{i}").isNotNull().alias("present")))
+    seen = materialize(states.select("patient_id", F.inline(F.array(*sequences))).where("present").drop("present"), "color-sequences")
+    rare = (seen.groupBy("as_of", "sequence").agg(F.count(F.lit(1)).alias("sharing")).where(F.col("sharing") < k))
+    linkable = (seen.join(rare, ["as_of", "sequence"]).groupBy("patient_id")
+                .agg(F.min("as_of").alias("linkable_since"), F.max(F.struct("as_of", "sharing")).alias("last")))
+    return (linkable.where(F.col("last.as_of") == at[-1])
+            .select("patient_id", F.col("last.sharing").alias("sharing"), "linkable_since"))
+
+
 def _openings(compacted: DataFrame) -> DataFrame:
     """Records that open a version, on chunks shared with the validity step."""
     records = compacted.select("patient_id", "ingest_ts", "record_id", "favorite_color")

@@ -124,6 +124,18 @@ def new_identities_per_day(valid: DataFrame, registry: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("new_identities")))
 
 
+def lost_identities(registry: DataFrame, compacted: DataFrame) -> DataFrame:
+    """Identities of the audit store that the registry lacks, as registry rows.
+
+    Each takes the ID of its first stored record (earliest ``committed_ts``,
+    then least ``record_id``), registered at that time.  Records are reduced to
+    one row per identity before the join.
+    """
+    first = compacted.groupBy(*KEY).agg(F.min(F.struct("committed_ts", "record_id", "patient_id")).alias("first"))
+    return (first.join(registry.select(*KEY), KEY, "left_anti")
+            .select(*KEY, "first.patient_id", F.col("first.committed_ts").alias("registered_ts")))
+
+
 # --- Loading identities from other systems -------------------------------------------
 
 def import_reject_reason() -> F.Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.config import DEFAULT_COLOR_LIMIT
 from tessera.functions.dates import strict_date
-from tessera.functions.payload import decode_utf8, with_message_fields
+from tessera.functions.payload import decode_utf8, with_message_entries, with_message_fields
 from tessera.functions.times import utc_day
 
 
@@ -55,6 +55,22 @@ def extract_fields(messages: DataFrame) -> DataFrame:
     return dedupe_messages(_fields(messages, "record_id"))
 
 
+def message_fields(messages: DataFrame) -> DataFrame:
+    """Every top-level key of the well-formed messages: how many records have it, and since when.
+
+    ``null_values`` counts the records whose last value under the key is null.
+    Redelivered copies count once.
+    """
+    entries = with_message_entries(messages, "record_id", "ingest_ts")
+    keys, values = F.col("entries.key"), F.col("entries.value")
+    last = F.transform(F.array_distinct(keys), lambda key: F.struct(
+        key.alias("field"), F.get(values, F.size(keys) - F.array_position(F.reverse(keys), key)).isNull().alias("is_null")))
+    found = dedupe_messages(entries.select("record_id", "ingest_ts", last.alias("fields")))
+    return (found.select("ingest_ts", F.inline("fields")).groupBy("field")
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if("is_null").alias("null_values"),
+                 F.min("ingest_ts").alias("first_ts"), F.max("ingest_ts").alias("last_ts")))
+
+
 def _checked(messages: DataFrame, color_limit: int, *keep: str) -> DataFrame:
     fields = _fields(messages, "record_id", "ingest_ts", *keep)
     fields = fields.select("*", strict_date(F.col("dob_text")).alias("_dob"))

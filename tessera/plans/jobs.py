@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from tessera.config import TEST_ID_KEY, IngestConfig
 from tessera.functions.times import utc_ts
-from tessera.operators import history, identity, monitoring, privacy, quality, records
-from tessera.session import fresh_dir, shared_dir
+from tessera.operators import history, identity, merging, monitoring, privacy, quality, records
+from tessera.session import fresh_dir, materialize, shared_dir
 from tessera.sources import stores as store_io
 from tessera.sources.stream import land_messages, publish_messages as encode_messages, read_file_stream
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming import aggregates
-from tessera.streaming.ingest import IngestJob
+from tessera.streaming.ingest import FIRST_REPLAY, IngestJob
+from tessera.streaming.public_table import PublicTable
 
 LOOKUP_NAME = "Quorra Vendelmast"
 LOOKUP_DOB = date(1958, 11, 23)
@@ -108,6 +109,11 @@ def duplicate_deliveries(spark, tables_dir):
     return records.duplicate_deliveries(_messages(spark, tables_dir))
 
 
+def message_fields(spark, tables_dir):
+    """Which top-level fields producers send, how often and since when."""
+    return records.message_fields(_messages(spark, tables_dir))
+
+
 def validate_with_color_limit(spark, tables_dir, limit: int = 20):
     """Records whose reject reason changes under a different colour limit."""
     return records.validate_with_color_limit(_messages(spark, tables_dir), limit)
@@ -210,6 +216,33 @@ def invalid_import_rows(spark, tables_dir):
     return identity.invalid_import_rows(_t(spark, tables_dir, "registry_imports"))
 
 
+def recover_registry(spark, tables_dir):
+    """Add the identities that only the audit store knows to the registry, with their first ID."""
+    registry = _registry(spark, tables_dir)
+    lost = identity.lost_identities(registry, _compacted(spark, tables_dir, ("record_id", "name", "dob", "patient_id", "committed_ts")))
+    return registry.select(*lost.columns).unionByName(materialize(lost, "registry-recovered"))
+
+
+def registry_merge_plan(spark, tables_dir):
+    """For people registered as several identities: the ID to keep and the records affected."""
+    return merging.registry_merge_plan(_registry(spark, tables_dir), _compacted(spark, tables_dir, ("record_id", "name", "dob", "patient_id")))
+
+
+def merge_patients(spark, tables_dir):
+    """Carry out the merge plan in the registry, the audit store and the public table; return the public table.
+
+    All tables are published together, with the replaced IDs beside them.
+    """
+    plan = materialize(registry_merge_plan(spark, tables_dir), "merge-plan")
+    version = store_io.StoreVersion(spark, fresh_dir(spark, "merged"))
+    version.write("replaced_ids", merging.replaced_ids(plan.where("repoint")))
+    version.write("registry", merging.merged_registry(_registry(spark, tables_dir), plan))
+    audit = version.write("audit", merging.merged_audit(_compacted(spark, tables_dir), plan))
+    public = version.write("public", merging.merged_public(_t(spark, tables_dir, "public_records"), audit, plan))
+    version.publish()
+    return public
+
+
 def registry_import_conflicts(spark, tables_dir):
     """Accepted import rows that bring a different ID for a stored identity."""
     return identity.registry_import_conflicts(_registry(spark, tables_dir),
@@ -337,6 +370,21 @@ def snapshot_diff(spark, tables_dir, t1: str = "2024-02-29 00:00:00", t2: str =
     return history.snapshot_diff(_public_log(spark, tables_dir), utc_ts(t1), utc_ts(t2))
 
 
+def snapshot_revisions(spark, tables_dir, first: str = "2024-02-27 00:00:00", days: int = 7):
+    """Patients whose colour at a past midnight was revised by records stored later."""
+    return history.snapshot_revisions(_public_log(spark, tables_dir, "committed_ts"), utc_ts(first), days)
+
+
+def public_change_feed(spark, tables_dir):
+    """The changes each ingest batch made to the public table."""
+    return history.public_change_feed(_public_log(spark, tables_dir, "batch_id"))
+
+
+def linkable_patients(spark, tables_dir, k: int = 5, first: str = "2024-02-27 00:00:00", days: int = 7):
+    """Patients whose colours over the daily snapshots are shared by fewer than ``k`` patients."""
+    return history.linkable_patients(_public_log(spark, tables_dir), utc_ts(first), days, k)
+
+
 def daily_color_counts(spark, tables_dir, first: str = "2024-02-27 00:00:00", days: int = 7):
     """Patients per colour at each midnight of the stored week."""
     return history.daily_color_counts(_public_log(spark, tables_dir), utc_ts(first), days)
@@ -405,12 +453,12 @@ def batch_commit_latency(spark, tables_dir):
 
 def ingest_lag_by_batch(spark, tables_dir):
     """Percentiles of the delay from producer to commit for each micro-batch."""
-    return monitoring.ingest_lag_by_batch(_compacted(spark, tables_dir))
+    return monitoring.ingest_lag_by_batch(_compacted(spark, tables_dir, ("record_id", "ingest_ts", "batch_id", "committed_ts")))
 
 
 def public_freshness(spark, tables_dir):
     """How far each patient's public colour lags behind the audit store."""
-    return monitoring.public_freshness(_compacted(spark, tables_dir), _t(spark, tables_dir, "public_records"))
+    return monitoring.public_freshness(_public_log(spark, tables_dir), _t(spark, tables_dir, "public_records"))
 
 
 def registrations_per_day(spark, tables_dir):
@@ -490,22 +538,28 @@ def _topic_stream(spark, tables_dir, segments: int | None, work: str):
 
 def run_ingest_stream(spark, tables_dir, segments: int | None = None,
                       config: IngestConfig | None = None, fault=None,
-                      work: str | None = None, topic: str | None = None) -> IngestJob:
+                      work: str | None = None, topic: str | None = None,
+                      public_base: DataFrame | None = None) -> IngestJob:
     """Run the streaming ingest over the whole topic until it is consumed; return the job.
 
     ``topic`` names a folder of already landed segment files to stream, one
     per micro-batch.  Otherwise the table's own files are streamed; ``segments``
     copies a small table into that many files first, to see several batches.
+    With ``public_base`` the job also keeps a stored public table that starts
+    as ``public_base``.
     """
     work = work or fresh_dir(spark, "ingest")
     config = config or IngestConfig(id_mode="keyed", id_key=TEST_ID_KEY)
-    job = IngestJob(spark, _registry(spark, tables_dir), store_io.Stores(f"{work}/stores"), config, fault)
+    public = PublicTable(spark, f"{work}/public", f"{work}/public-private", public_base) if public_base is not None else None
+    job = IngestJob(spark, _registry(spark, tables_dir), store_io.Stores(f"{work}/stores"), config, fault, public)
     if topic:
         stream = read_file_stream(spark, topic, glob="*.parquet", max_files_per_trigger=1)
     else:
         stream = _topic_stream(spark, tables_dir, segments, work)
     query = job.start(stream, f"{work}/checkpoint", trigger={"availableNow": True})
     query.awaitTermination()
+    if public:
+        job.publish_public()
     return job
 
 
@@ -522,10 +576,35 @@ def batch_metrics(spark, tables_dir):
 
 
 def fan_out_outcomes(spark, tables_dir):
-    """Each batch's outcome per sink, from the metrics store."""
-    metrics = run_ingest_stream(spark, tables_dir).metrics()
-    outcomes = F.from_json("sink_outcomes", "map<string,string>")
-    return metrics.select("batch_id", F.explode(outcomes).alias("sink", "outcome"))
+    """Each store's outcome in every attempt at every batch, failures included."""
+    return run_ingest_stream(spark, tables_dir).outcomes()
+
+
+def redeliver_failed_batches(spark, tables_dir, refused: int = 1, segments: int | None = None):
+    """Ingest while the public store refuses its first ``refused`` batches, deliver them later, return the public table."""
+
+    def outage(batch_id: int, step: str) -> None:
+        if step == "public opened" and batch_id < refused:
+            raise OSError("the public store accepts no writes")
+
+    config = IngestConfig(id_mode="keyed", id_key=TEST_ID_KEY, tolerated_sinks=("public",))
+    job = run_ingest_stream(spark, tables_dir, segments, config, outage)
+    job.fault = None
+    job.redeliver()
+    return job.public()
+
+
+def quarantine_replay(spark, tables_dir, limit: int = 20):
+    """Ingest the topic, then replay its quarantine under a wider colour limit; return the records added."""
+    job = run_ingest_stream(spark, tables_dir)
+    job.config = IngestConfig(id_mode="keyed", id_key=TEST_ID_KEY, color_limit=limit)
+    job.replay_quarantine()
+    return job.stores.read_committed(spark, "audit").where(F.col("batch_id") >= FIRST_REPLAY).drop("batch_id")
+
+
+def maintain_public_table(spark, tables_dir, segments: int | None = None):
+    """Keep a stored public table current while the topic is ingested; return it after the last message."""
+    return run_ingest_stream(spark, tables_dir, segments, public_base=_t(spark, tables_dir, "public_records")).public_table.read()
 
 
 def stream_public_latest(spark, tables_dir):

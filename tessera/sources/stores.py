@@ -11,7 +11,9 @@ Layout under the store root::
     registry/     name, dob, patient_id                    (identities; sensitive)
     audit/        record_id, ingest_ts, name, dob, favorite_color, patient_id
     quarantine/   record_id, ingest_ts, value, reject_reason (sensitive)
+    released/     record_id of quarantined messages that a later batch ingested
     metrics/      one row per committed batch
+    attempts/     outcomes of writes that failed, and of later deliveries
     public/       patient_id, favorite_color, ingest_ts, record_id (its own root
                   so access can be granted separately)
 """
@@ -64,13 +66,19 @@ METRICS_SCHEMA = T.StructType([
     T.StructField("duration_ms", T.LongType()),
     T.StructField("sink_outcomes", T.StringType()),
     T.StructField("step_ms", T.StringType()),
+    T.StructField("attempt", T.LongType()),
 ])
 
+RELEASED_SCHEMA = T.StructType([T.StructField("record_id", T.LongType())])
+
+ATTEMPT_SCHEMA = T.StructType([T.StructField("sink", T.StringType()), T.StructField("outcome", T.StringType())])
+
 SCHEMAS = {
     "registry": REGISTRY_SCHEMA,
     "audit": AUDIT_SCHEMA,
     "public": PUBLIC_LOG_SCHEMA,
     "quarantine": QUARANTINE_SCHEMA,
+    "released": RELEASED_SCHEMA,
     "metrics": METRICS_SCHEMA,
 }
 
@@ -140,6 +148,29 @@ class Stores:
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
+    def read_batches(self, spark: SparkSession, store: str, batches: list[int]) -> DataFrame:
+        """Some written batches of a store, by their IDs."""
+        if not batches:
+            return spark.createDataFrame([], SCHEMAS[store])
+        return spark.read.schema(SCHEMAS[store]).parquet(*[self.batch_path(store, b) for b in batches])
+
+    def attempts(self, spark: SparkSession, batch_id: int) -> int:
+        """How many attempts at a batch were recorded apart from its metrics row."""
+        return len(list_subdirs(spark, f"{self.path('attempts')}/batch_id={batch_id}"))
+
+    def record_attempt(self, spark: SparkSession, batch_id: int, attempt: int, outcomes: dict[str, str]) -> None:
+        """Keep the outcome of each sink in one attempt; nothing overwrites it later."""
+        rows = spark.createDataFrame(list(outcomes.items()), ATTEMPT_SCHEMA)
+        rows.coalesce(1).write.parquet(f"{self.path('attempts')}/batch_id={batch_id}/attempt={attempt}")
+
+    def read_attempts(self, spark: SparkSession) -> DataFrame:
+        """Recorded attempts: ``batch_id``, ``attempt``, ``sink`` and ``outcome``."""
+        columns = [F.col("batch_id").cast("long"), F.col("attempt").cast("long"), "sink", "outcome"]
+        if not list_subdirs(spark, self.path("attempts")):
+            return spark.createDataFrame([], "batch_id long, attempt long, sink string, outcome string")
+        return spark.read.schema(T.StructType([*ATTEMPT_SCHEMA.fields, T.StructField("batch_id", T.LongType()),
+                                               T.StructField("attempt", T.LongType())])).parquet(self.path("attempts")).select(*columns)
+
     def base_path(self, store: str, upto_batch: int) -> str:
         return f"{self.path(store)}_base/upto={upto_batch}"
 
@@ -150,15 +181,15 @@ class Stores:
                 if n.startswith("upto=") and path_exists(spark, f"{root}/{n}/_SUCCESS")]
         return max(done, default=None)
 
-    def read_all(self, spark: SparkSession, store: str) -> DataFrame:
-        """Every written batch of a store, with its ``batch_id`` column.
+    def read_all(self, spark: SparkSession, store: str, without: int | None = None) -> DataFrame:
+        """Every written batch of a store but ``without``, with its ``batch_id`` column.
 
         If the store was consolidated, the newest base stands in for the
         batches it covers and only later batch folders are listed and read.
         """
         schema = T.StructType(SCHEMAS[store].fields + [T.StructField("batch_id", T.LongType())])
         base = self.latest_base(spark, store)
-        batches = [b for b in self.stored_batches(spark, store) if base is None or b > base]
+        batches = [b for b in self.stored_batches(spark, store) if b != without and (base is None or b > base)]
         parts = []
         if base is not None:
             parts.append(spark.read.schema(schema).parquet(self.base_path(store, base)))
@@ -218,11 +249,44 @@ def publish_version(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
 
 def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete version under ``root``."""
-    complete = [int(n.split("=", 1)[1]) for n in list_subdirs(spark, root)
-                if n.startswith("version=") and path_exists(spark, f"{root.rstrip('/')}/{n}/_SUCCESS")]
-    if not complete:
+    newest = latest_version(spark, root)
+    if newest is None:
         raise FileNotFoundError(f"no complete version under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/version={max(complete)}")
+    return spark.read.parquet(f"{root.rstrip('/')}/version={newest}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this run."""
+    fs, hpath = _hadoop_fs(spark, path)
+    fs.delete(hpath, True)
+
+
+class StoreVersion:
+    """Several tables that change together: written one by one, then published at once.
+
+    The tables lie in one new folder ``version=K`` under ``root``.  Readers
+    take the newest published version, so they see all tables before a change
+    or all after it.  A version whose writer stopped is ignored.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        versions = [int(n.split("=", 1)[1]) for n in list_subdirs(spark, root) if n.startswith("version=")]
+        self.spark, self.path = spark, f"{root.rstrip('/')}/version={max(versions, default=-1) + 1}"
+
+    def write(self, name: str, table: DataFrame) -> DataFrame:
+        """Store a table in this version and return it as stored."""
+        table.write.mode("errorifexists").parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(table.schema).parquet(f"{self.path}/{name}")
+
+    def publish(self) -> None:
+        fs, marker = _hadoop_fs(self.spark, f"{self.path}/_SUCCESS")
+        fs.create(marker, False).close()
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """The newest complete version under ``root``."""
+    return max((int(n.split("=", 1)[1]) for n in list_subdirs(spark, root)
+                if n.startswith("version=") and path_exists(spark, f"{root.rstrip('/')}/{n}/_SUCCESS")), default=None)
 
 
 def path_is_dir(spark: SparkSession, path: str) -> bool:

@@ -15,6 +15,9 @@ Order of work for micro-batch N (each store keeps one ``batch_id=N`` folder):
    driver threads (overwriting the folder on replay), each with its own error
    handling.  The IDs they carry are read from the stored registry, so the
    sinks agree even though each evaluates the batch's join.
+   An attempt in which a store failed is recorded before the batch fails.
+   Stores named in ``tolerated_sinks`` may fail without stopping the stream;
+   ``redeliver`` writes later what they missed.
 5. The metrics row is written last.  Readers use only committed batches.
    Every ``consolidate_every`` batches the registry store is rewritten into
    one base, so the registry read of each batch does not grow with the
@@ -41,7 +44,9 @@ from tessera.config import IDENTITY, IngestConfig
 from tessera.operators.identity import attach_ids, distinct_keys, mint_ids, registry_ids
 from tessera.operators.records import _checked
 from tessera.operators.privacy import sample_json
-from tessera.sources.stores import PUBLIC_LOG_SCHEMA, REGISTRY_SCHEMA, SEED_BATCH, Stores, path_exists
+from tessera.session import materialize, shared_dir
+from tessera.sources.stores import METRICS_SCHEMA, PUBLIC_LOG_SCHEMA, REGISTRY_SCHEMA, SEED_BATCH, Stores, path_exists
+from tessera.streaming.public_table import PublicTable
 
 log = logging.getLogger(__name__)
 KEY = list(IDENTITY)
@@ -51,6 +56,12 @@ PUBLIC_LOG_COLUMNS = ("patient_id", "favorite_color", "ingest_ts", "record_id")
 QUARANTINE_COLUMNS = ("record_id", "ingest_ts", "value", "reject_reason")
 SINKS = ("audit", "public", "quarantine")
 
+# Batches that replay quarantined messages are numbered from here, clear of the stream's own.
+FIRST_REPLAY = 1 << 40
+
+# More replays than a deployment ever runs.
+REPLAYS = 1 << 20
+
 
 class SinkError(RuntimeError):
     """One or more sinks failed for a batch."""
@@ -64,40 +75,40 @@ class IngestJob:
     stores: where the job keeps registry, audit, public log, quarantine and
         metrics.
     fault: an optional hook ``fault(batch_id, step)`` called after each write,
-        used to test recovery from a failure between two writes.
+        and before it with "opened" added, used to test recovery from failures.
+    public_table: a stored public table to keep current.  It is merged every
+        ``config.publish_every`` batches and by ``publish_public``.
     """
 
     def __init__(self, spark: SparkSession, registry: DataFrame, stores: Stores,
                  config: IngestConfig | None = None,
-                 fault: Callable[[int, str], None] | None = None) -> None:
-        from tessera.session import shared_dir
-
+                 fault: Callable[[int, str], None] | None = None,
+                 public_table: PublicTable | None = None) -> None:
         shared_dir(spark)
         self.spark = spark
         self.registry = registry.select(*KEY, "patient_id")
         self.stores = stores
         self.config = config or IngestConfig()
         self.fault = fault
+        self.public_table = public_table
 
     # --- Registry ------------------------------------------------------------------------
 
-    def _registry_rows(self, upto_batch: int | None, keys: DataFrame | None) -> DataFrame:
-        minted = self.stores.read_all(self.spark, "registry")
-        if upto_batch is not None:
-            minted = minted.where(F.col("batch_id") <= upto_batch)
+    def _registry_rows(self, keys: DataFrame | None, without: int | None = None) -> DataFrame:
+        minted = self.stores.read_all(self.spark, "registry", without)
         rows = (self.registry.withColumn("minted", F.lit(False))
                 .unionByName(minted.select(*KEY, "patient_id", F.lit(True).alias("minted"))))
         if keys is not None:
             rows = rows.join(keys, KEY, "left_semi")
         return rows
 
-    def registry_view(self, upto_batch: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """One ID per identity: that of the starting registry, else the one minted up to a batch.
+    def registry_view(self, keys: DataFrame | None = None) -> DataFrame:
+        """One ID per identity: that of the starting registry, else the minted one.
 
         With ``keys`` the registry is first cut to those identities by a
         semi-join, so only the batch's rows reach the de-duplicating aggregate.
         """
-        return (self._registry_rows(upto_batch, keys)
+        return (self._registry_rows(keys)
                 .groupBy(*KEY).agg(F.min(F.struct("minted", "patient_id")).alias("held"))
                 .select(*KEY, "held.patient_id"))
 
@@ -109,7 +120,7 @@ class IngestJob:
         """
         keys = distinct_keys(valid)
         if not self.stores.has_batch(self.spark, "registry", batch_id):
-            earlier = self._registry_rows(batch_id - 1, keys)
+            earlier = self._registry_rows(keys, without=batch_id)
             missing = keys.join(earlier.select(*KEY), KEY, "left_anti")
             minted = Observation()
             rows = mint_ids(missing, self.config.id_mode, self.config.id_key)
@@ -119,7 +130,7 @@ class IngestJob:
         else:
             new_count = (self.spark.read.schema(REGISTRY_SCHEMA)
                          .parquet(self.stores.batch_path("registry", batch_id)).count())
-        return attach_ids(valid, self.registry_view(batch_id, keys)), new_count
+        return attach_ids(valid, self.registry_view(keys)), new_count
 
     def _after(self, batch_id: int, step: str) -> None:
         if self.fault is not None:
@@ -132,14 +143,16 @@ class IngestJob:
         return _checked(firsts, self.config.color_limit, "value")
 
     def store_batch(self, checked: DataFrame, input_rows: int, batch_id: int,
-                    started: float | None = None) -> dict | None:
+                    started: float | None = None, replayed: bool = False) -> dict | None:
         """Resolve and store one batch of checked first copies; return its metrics row.
 
         ``started`` is the monotonic time at which the batch arrived; its
         duration counts from there.
 
         ``checked`` comes from ``check``.  Counts are observed while the stores
-        are written, so they describe exactly what was stored.
+        are written, so they describe exactly what was stored.  A ``replayed``
+        batch holds quarantined messages that now pass; they leave quarantine
+        when its metrics row is written.
         """
         if input_rows == 0:
             return None
@@ -155,7 +168,12 @@ class IngestJob:
                 "record_id", "ingest_ts", *KEY, "favorite_color")
             rejected = checked.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
-            resolved, new_identities = self.resolve(valid, batch_id)
+            attempt = self.stores.attempts(self.spark, batch_id) + 1
+            try:
+                resolved, new_identities = self.resolve(valid, batch_id)
+            except Exception as exc:
+                self.stores.record_attempt(self.spark, batch_id, attempt, {"registry": f"failed: {type(exc).__name__}"})
+                raise
             mark("registry")
             stored_audit, stored_rejects = Observation(), Observation()
             outputs = {
@@ -163,13 +181,16 @@ class IngestJob:
                 "public": resolved.select(*PUBLIC_LOG_COLUMNS),
                 "quarantine": rejected.observe(stored_rejects, F.count(F.lit(1)).alias("rows")),
             }
+            if replayed:
+                outputs["released"] = valid.select("record_id")
             # A registry failure stops the batch before any other write, so a
             # batch that gets this far stored its registry rows.
             outcomes = {"registry": "ok", **self._fan_out(outputs, batch_id)}
             mark("stored")
-            failed = {k: v for k, v in outcomes.items() if v != "ok"}
+            failed = {k for k, v in outcomes.items() if v != "ok"} - set(self.config.tolerated_sinks)
             if failed:
                 # The batch stays uncommitted, so its replay fills the sinks that failed.
+                self.stores.record_attempt(self.spark, batch_id, attempt, outcomes)
                 raise SinkError(f"batch {batch_id}: sinks failed: {sorted(failed)}")
 
             valid_rows, rejected_rows = stored_audit.get["rows"], stored_rejects.get["rows"]
@@ -183,17 +204,15 @@ class IngestJob:
                 "duration_ms": int((time.monotonic() - started) * 1000),
                 "sink_outcomes": json.dumps(outcomes, sort_keys=True),
                 "step_ms": json.dumps(steps),
+                "attempt": attempt,
             }
-            row = self.spark.createDataFrame(
-                [tuple(metrics[k] for k in ("input_rows", "valid_rows", "quarantined_rows",
-                                            "duplicate_rows", "new_identities", "duration_ms",
-                                            "sink_outcomes", "step_ms"))],
-                "input_rows long, valid_rows long, quarantined_rows long, duplicate_rows long, "
-                "new_identities long, duration_ms long, sink_outcomes string, step_ms string")
+            row = self.spark.createDataFrame([tuple(metrics[name] for name in METRICS_SCHEMA.names)], METRICS_SCHEMA)
             self.stores.write_batch(row.coalesce(1), "metrics", batch_id)
             every = self.config.consolidate_every
-            if every and batch_id % every == every - 1:
+            if every and batch_id % every == every - 1 and not replayed:
                 self.stores.consolidate(self.spark, "registry", batch_id)
+            if self.public_table and (replayed or batch_id % self.config.publish_every == self.config.publish_every - 1):
+                self.publish_public()
             if self.config.log_samples and outcomes.get("public") == "ok":
                 public_rows = self.spark.read.schema(PUBLIC_LOG_SCHEMA).parquet(
                     self.stores.batch_path("public", batch_id))
@@ -211,6 +230,7 @@ class IngestJob:
 
         def write(name: str) -> str:
             try:
+                self._after(batch_id, f"{name} opened")
                 self.stores.write_batch(outputs[name], name, batch_id)
                 self._after(batch_id, name)
                 return "ok"
@@ -223,6 +243,52 @@ class IngestJob:
         with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
             return dict(zip(outputs, pool.map(write, list(outputs))))
 
+    def publish_public(self) -> None:
+        """Merge every batch that the stored public table lacks.
+
+        Its versions count the stream's batches and, below them, the replays.
+        """
+        streamed, replays = divmod(self.public_table.version(), REPLAYS)
+        batches = [b for b in self.stores.stored_batches(self.spark, "metrics") if b != SEED_BATCH]
+        new = [b for b in batches if streamed <= b < FIRST_REPLAY or b >= FIRST_REPLAY + replays]
+        if new:
+            version = (max((b for b in batches if b < FIRST_REPLAY), default=-1) + 1) * REPLAYS + sum(b >= FIRST_REPLAY for b in batches)
+            # The audit store has every committed batch, also while the public log lacks some.
+            self.public_table.merge(self.stores.read_batches(self.spark, "audit", new), version)
+
+    def redeliver(self) -> int:
+        """Write what tolerated sinks missed; return the number of batches delivered.
+
+        The missed rows come from the audit store of the same batch, so a
+        record keeps its time and never replaces a newer colour.  Every attempt
+        is recorded, and a second run finds nothing to do.
+        """
+        last = (self.outcomes().where(F.col("sink") == "public").groupBy("batch_id")
+                .agg(F.max(F.struct("attempt", "outcome")).alias("last")))
+        missed = last.where(F.col("last.outcome") != "ok").orderBy("batch_id").collect()
+        for row in missed:
+            batch_id = row["batch_id"]
+            rows = self.stores.read_batches(self.spark, "audit", [batch_id]).select(*PUBLIC_LOG_COLUMNS)
+            outcome = self._fan_out({"public": rows}, batch_id)
+            self.stores.record_attempt(self.spark, batch_id, row["last"]["attempt"] + 1, outcome)
+            if outcome["public"] != "ok":
+                raise SinkError(f"batch {batch_id}: the public store still fails")
+        return len(missed)
+
+    def replay_quarantine(self) -> dict | None:
+        """Check quarantined messages under this job's rules and ingest those that now pass.
+
+        They form one batch of their own.  Its metrics row is written last and
+        makes everything visible at once: the new identities, the audit and
+        public rows, and the messages' absence from quarantine.  After a
+        failure the next run writes the same batch again.
+        """
+        held = self.quarantine().drop("reject_reason")
+        # Stored apart: the batch writes to folders that the quarantine is read from.
+        passing = materialize(self.check(held).where(F.col("reject_reason").isNull()), "replayed-messages")
+        done = [b for b in self.stores.stored_batches(self.spark, "metrics") if b >= FIRST_REPLAY]
+        return self.store_batch(passing, passing.count(), max(done, default=FIRST_REPLAY - 1) + 1, replayed=True)
+
     # --- Bounded and streaming runs ---------------------------------------------------------
 
     def run_bounded(self, messages: DataFrame, batch_id: int = 0) -> dict | None:
@@ -273,7 +339,14 @@ class IngestJob:
         return self.stores.read_committed(self.spark, "audit").select(*AUDIT_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self.stores.read_committed(self.spark, "quarantine").select(*QUARANTINE_COLUMNS)
+        """Rejected messages, without those that a later batch ingested."""
+        held = self.stores.read_committed(self.spark, "quarantine").select(*QUARANTINE_COLUMNS)
+        return held.join(self.stores.read_committed(self.spark, "released").select("record_id"), "record_id", "left_anti")
+
+    def outcomes(self) -> DataFrame:
+        """Each store's outcome in every attempt at every batch: ``batch_id``, ``attempt``, ``sink``, ``outcome``."""
+        committed = self.metrics().select("batch_id", "attempt", F.explode(F.from_json("sink_outcomes", "map<string,string>")).alias("sink", "outcome"))
+        return committed.unionByName(self.stores.read_attempts(self.spark))
 
     def registry_table(self) -> DataFrame:
         minted = self.stores.read_committed(self.spark, "registry").select(*KEY, "patient_id")

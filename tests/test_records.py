@@ -133,6 +133,30 @@ def test_hand_written_edge_cases(spark):
     assert out[15]["name"] == "12345"
 
 
+def test_values_are_taken_as_written(spark):
+    # Made-up message bodies: strings stay as they are, and numbers keep their digits.
+    bodies = {
+        b'{"name":"1.5","x":{"name":1.50}}': ("1.5", None, None),
+        b'{"name":-0,"DOB":1e400,"favorite_color":"1.0"}': ("-0", "1e400", "1.0"),
+        b'{"n\\u0061me":1.50,"favorite_color":1E5}': ("1.50", None, "1E5"),
+        b'{"name":"q\\"1.5\\\\","DOB":1.0}': ('q"1.5\\', "1.0", None),
+        b'{"name":"a\\n1.50","DOB":2.50,"DOB":"2.50 "}': ("a\n1.50", "2.50 ", None),
+        b'{"name":12345678901234567890123,"DOB":0}': ("12345678901234567890123", "0", None),
+        b"{}": (None, None, None),
+    }
+    fields = {r["record_id"]: r for r in records.extract_fields(_messages(spark, list(bodies))).collect()}
+    for i, (body, expected) in enumerate(bodies.items()):
+        assert not fields[i]["malformed"], body
+        assert (fields[i]["name"], fields[i]["dob_text"], fields[i]["favorite_color"]) == expected, body
+
+
+def test_only_one_object_is_well_formed(spark):
+    # Made-up message bodies that bring brackets and end marks of their own.
+    bodies = [b'{"name":"x"},{"_end":"1"}]', b'{"name":"x"},{"_end":""}]', b'{"name":"x"}]', b'{"name":"x"},{"name":"y"}', b'{"name":"x"}}',
+              b'[{"name":"x"}]', b'{"name":"x"} 1', b'"x"', b"1", b" "]
+    assert all(r["malformed"] for r in records.extract_fields(_messages(spark, bodies)).collect())
+
+
 def test_day_buckets_ignore_session_time_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
