@@ -63,9 +63,10 @@ class SegmentIndex:
     """The q-grams of benchmark segments, with where they occur."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items, self.codes, grams, segments, places = [], [], [], [], []
+        self.items, self.codes, grams, segments, places, whole = [], [], [], [], [], []
         for number, text in items:
             codes = code_points(normal_form(text))
+            whole.append(qgrams(codes) if len(codes) >= Q else np.zeros(0, np.uint64))
             spans = set()
             for length, step in SEGMENTS:
                 last = max(0, len(codes) - length)
@@ -89,6 +90,14 @@ class SegmentIndex:
         self.segment = np.concatenate(segments)[order] if segments else np.zeros(0, np.int64)
         self.place = np.concatenate(places)[order] if places else np.zeros(0, np.int64)
         self.grams, self.first, self.count = np.unique(grams[order], return_index=True, return_counts=True)
+        # The same q-grams by their place in whole benchmark texts: far fewer than in overlapping segments.
+        rows = np.searchsorted(self.grams, np.concatenate([*whole, np.zeros(0, np.uint64)]))
+        order = np.argsort(rows, kind="stable")
+        self.text = np.repeat(np.arange(len(whole)), [len(w) for w in whole])[order]
+        self.text_place = np.concatenate([*map(np.arange, map(len, whole)), np.zeros(0, np.int64)])[order]
+        self.text_count = np.bincount(rows, minlength=len(self.grams))
+        self.text_first = np.cumsum(self.text_count) - self.text_count
+        self.longest = max(map(len, whole), default=0)
         self.filter = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.filter[self._slot(self.grams)] = True
 
@@ -96,6 +105,25 @@ class SegmentIndex:
     def _slot(grams: np.ndarray) -> np.ndarray:
         return (grams * SPREAD) >> np.uint64(64 - FILTER_BITS)
 
+    def _gathered(self, at: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The q-grams that lie in a band with as many shared ones as any segment needs at least.
+
+        Here a band belongs to a whole benchmark text and is as wide as the
+        widest band of a segment, so it loses no q-gram of a match.
+        """
+        count = self.text_count[row]
+        entry = np.repeat(self.text_first[row] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        band = (np.repeat(at, count) - self.text_place[entry] + self.longest) // (int(self.edits.max()) + 1) + 1
+        keys = self.text[entry] << 40 | band
+        found, which, shared = np.unique(keys, return_inverse=True, return_counts=True)
+        # Each half band with its right and left neighbour.
+        next_one = np.append(found[1:] == found[:-1] + 1, False)
+        pair = shared + np.where(next_one, np.append(shared[1:], 0), 0)
+        most = np.maximum(pair, np.where(np.insert(next_one[:-1], 0, False), np.insert(pair[:-1], 0, 0), 0))
+        kept = np.zeros(len(at), dtype=bool)
+        kept[np.repeat(np.arange(len(at)), count)[most[which] >= self.needed.min()]] = True
+        return at[kept], row[kept]
+
     def regions(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Segments and first diagonals of the bands that hold enough shared q-grams."""
         grams = qgrams(codes)
@@ -103,7 +131,7 @@ class SegmentIndex:
         row = np.searchsorted(self.grams, grams[at])
         row[row == len(self.grams)] = 0
         same = self.grams[row] == grams[at]
-        at, row = at[same], row[same]
+        at, row = self._gathered(at[same], row[same])
         count = self.count[row]
         entry = np.repeat(self.first[row] - np.cumsum(count) + count, count) + np.arange(count.sum())
         segment = self.segment[entry]
@@ -120,16 +148,21 @@ class SegmentIndex:
 
     def align(self, codes: np.ndarray, segment: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
         """Fewest edits between each segment and a stretch of text along its band."""
-        return np.concatenate([self._align(codes, segment[i:i + 2000], diagonal[i:i + 2000])
-                               for i in range(0, len(segment), 2000)])
+        # Segments of one length go together, so that short ones aren't padded.
+        order, edits = np.argsort(self.lengths[segment], kind="stable"), np.zeros(len(segment), dtype=np.int64)
+        for i in range(0, len(order), 2000):
+            part = order[i:i + 2000]
+            edits[part] = self._align(codes, segment[part], diagonal[part])
+        return edits
 
     def _align(self, codes: np.ndarray, segment: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
         lengths, spare = self.lengths[segment], int(self.edits[segment].max())
-        width, rows = 4 * spare + 2, int(lengths.max())
+        # k edits touch at most k+1 neighbouring diagonals, and some band holds all of these.
+        width, rows = 2 * (spare + 1), int(lengths.max())
         letters = np.zeros((len(segment), rows), dtype=np.uint32)
         for row, number in enumerate(segment):
             letters[row, :lengths[row]] = self.codes[number]
-        place = (diagonal - spare)[:, None] + np.arange(rows + width)
+        place = diagonal[:, None] + np.arange(rows + width)
         text = np.where((place >= 0) & (place < len(codes)), codes[np.clip(place, 0, len(codes) - 1)], 0).astype(np.uint32)
         column = np.arange(width, dtype=np.int16)
         costs, best = np.zeros((len(segment), width), dtype=np.int16), np.zeros(len(segment), dtype=np.int64)
@@ -145,7 +178,9 @@ class SegmentIndex:
 
     def search(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
         """(text number, item, start, end, edits) of every segment found."""
-        codes = np.concatenate([part for text in texts for part in (code_points(text), np.zeros(1, np.uint64))])
+        # Crossing from one text to the next costs more edits than any segment may have.
+        gap = np.zeros(int(self.edits.max(initial=0)) + 1, np.uint64)
+        codes = np.concatenate([part for text in texts for part in (code_points(text), gap)])
         if len(codes) < Q or not len(self.grams):
             return []
         segment, diagonal = self.regions(codes)
@@ -153,7 +188,7 @@ class SegmentIndex:
             return []
         edits = self.align(codes, segment, diagonal)
         good = edits <= self.edits[segment]
-        starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        starts = np.cumsum([0, *(len(text) + len(gap) for text in texts)])
         found = []
         for number, first, cost in zip(segment[good], diagonal[good], edits[good]):
             middle = first + self.edits[number] + self.lengths[number] // 2
