@@ -22,9 +22,9 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
 from tessera.llm.prefix import running_totals
+from tessera.llm.word_split import PreTokens, Remembered, word_runs
 from tessera.llm.words import utf8
 
 BLOCK_IDS = 1 << 16
@@ -32,32 +32,43 @@ CHUNK_IDS = 1 << 19
 PLANES = 4
 
 # Words whose ids a Python worker remembers, at most.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering the ids of words seen before.
+    """Encodes texts with the tokenizer library, remembering the ids of words and their parts.
 
-    For tokenizers that never join text across white space, which gives the
-    ids of the whole text.
+    If the tokenizer joins text across white space, whole texts are encoded.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        split = [text.split() for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list({word for words in split for word in words if word not in self.known})
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                self.known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.split = PreTokens(tokenizer_json)
+        self.tokenizer = self.split.tokenizer
+        self.known, self.parts = Remembered(REMEMBERED_WORDS), Remembered(REMEMBERED_WORDS // 2)
+
+    def _word(self, word: bytes) -> bytes:
+        parts = self.split.split(word.decode())
+        for part in parts:
+            if part not in self.parts:
+                ids = [part] if isinstance(part, int) else [token.id for token in self.tokenizer.model.tokenize(part)]
+                self.parts[part] = struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join(map(self.parts.__getitem__, parts))
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text as little-endian 32-bit integers."""
+        if not self.split.wordwise:
+            ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+            return np.array(ids, "<u4").tobytes()
+        found = []
+        for words in word_runs(text):
+            self.known.tidy()
+            self.parts.tidy()
+            for word in words:
+                if word not in self.known:
+                    self.known[word] = self._word(word)
+            found.append(b"".join(map(self.known.__getitem__, words)))
+        return b"".join(found)
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -122,7 +133,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_json: str, end_id: int
                 rows = batch.slice(start, 200)
                 part = rows.column(2)[0].as_py()
                 taken = 0
-                encoded = [t + end for t in encoder.encode(utf8(rows.column(1)))]
+                encoded = [encoder.encode(t) + end for t in utf8(rows.column(1))]
                 for i, t in enumerate(encoded):
                     tokens.append(t)
                     size += len(t) // 4
