@@ -32,8 +32,16 @@ from tessera.session import materialize
 ORDER = 5
 
 # Text per block, and text whose contexts are counted in one step, in bytes.
-BLOCK_BYTES = 16_000_000
-STEP_BYTES = 4_000_000
+BLOCK_BYTES = 8_000_000
+STEP_BYTES = 1_000_000
+
+# The shortest contexts have up to this many bytes with the one after them.  Their counts, at most one for each
+# run of bytes of this length, go to all tasks.
+SHORT = 3
+SHORT_MASK = np.uint64((1 << 8 * SHORT) - 1)
+
+# Keys that wait to be added up.
+MERGED_KEYS = 2_000_000
 
 # The end of a text; no word contains it.
 END = b"\n"
@@ -106,19 +114,17 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, table[rows] == keys
 
 
-def code_lengths(keys: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+def code_lengths(keys: np.ndarray, counts: np.ndarray, short_keys: np.ndarray, short_counts: np.ndarray) -> np.ndarray:
     """log10 probability of each context's last byte.
 
     ``keys`` are distinct, sorted, and hold everything that was counted under
-    their last two context bytes.  ``pairs`` has the count of every byte after
-    every other one in the whole training text, for the shortest contexts.
+    their last ``SHORT`` context bytes.  ``short_keys`` are all runs of ``SHORT``
+    bytes in the whole training text, for the shortest contexts.
     """
     seen = counts > 0
-    pair_keys = np.flatnonzero(pairs).astype(np.uint64)
-    pair_counts = pairs[np.flatnonzero(pairs)].astype(float)
 
     def level(order: int) -> tuple[np.ndarray, np.ndarray]:
-        known, n = (keys[seen], counts[seen]) if order > 1 else (pair_keys, pair_counts)
+        known, n = (keys[seen], counts[seen]) if order >= SHORT else (short_keys, short_counts)
         short, number = np.unique(known & np.uint64((1 << 8 * (order + 1)) - 1), return_inverse=True)
         return short, np.bincount(number, n, len(short))
 
@@ -151,9 +157,9 @@ def code_lengths(keys: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.
 
 
 def _dealt(keys: np.ndarray, buckets: int, of_contexts: bool) -> np.ndarray:
-    """The bucket of each key: contexts by their last two bytes, words by their hash."""
+    """The bucket of each key: contexts by their last ``SHORT`` bytes, words by their hash."""
     if of_contexts:
-        keys = (keys >> np.uint64(8) & np.uint64(0xFFFF)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)
+        keys = (keys >> np.uint64(8) & SHORT_MASK) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)
     return (keys % np.uint64(buckets)).astype(np.int64) + (0 if of_contexts else buckets)
 
 
@@ -195,26 +201,29 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     asked = materialize(dealt.groupBy("block").applyInArrow(ask, "bucket int, block int, keys binary, counts binary"), "ppm-asked")
 
-    def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 16)
+    def short_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs, totals, waiting = [], [], 0
         for batch in batches:
-            for keys, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total += np.bincount((np.frombuffer(keys, np.uint64) & np.uint64(0xFFFF)).astype(np.int64),
-                                     np.frombuffer(counts, np.int64), 1 << 16)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found].astype(np.int64))], ["pair", "n"])
-
-    # At most one row for each pair of bytes reaches the driver.
-    pairs = np.zeros(1 << 16, np.int64)
-    for pair, n in (asked.where(F.col("bucket") < buckets).select("keys", "counts").mapInArrow(pair_counts, "pair long, n long")
-                    .groupBy("pair").agg(F.sum("n")).collect()):
-        pairs[pair] = n
+            for keys, counts in zip(batch.column(0), batch.column(1)):
+                runs.append(np.frombuffer(keys.as_buffer(), np.uint64) & SHORT_MASK)
+                totals.append(np.frombuffer(counts.as_buffer(), np.int64))
+                waiting += len(runs[-1])
+                if waiting > MERGED_KEYS:
+                    found, total = _merged(runs, totals)
+                    runs, totals, waiting = [found], [total], 0
+        found, total = _merged(runs, totals)
+        used = total > 0
+        yield pa.RecordBatch.from_arrays([pa.array(found[used].astype(np.int64)), pa.array(total[used].astype(np.int64))], ["run", "n"])
+
+    runs = (asked.where(F.col("bucket") < buckets).select("keys", "counts").mapInArrow(short_runs, "run long, n long")
+            .groupBy("run").agg(F.sum("n").alias("n")).toArrow().sort_by("run"))
+    short_keys, short_counts = runs["run"].to_numpy().astype(np.uint64), runs["n"].to_numpy().astype(float)
 
     def answer(table: pa.Table) -> pa.Table:
         asked_keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
         keys, counts = _merged(asked_keys, [np.frombuffer(c, np.int64) for c in table["counts"].to_pylist()])
         bucket = table["bucket"][0].as_py()
-        values = code_lengths(keys, counts, pairs) if bucket < buckets else counts
+        values = code_lengths(keys, counts, short_keys, short_counts) if bucket < buckets else counts
         known = [0] * table.num_rows
         tokens_ = [0] * table.num_rows
         if bucket >= buckets:

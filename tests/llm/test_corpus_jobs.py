@@ -223,16 +223,57 @@ def test_context_model_probabilities_add_up():
     texts = [ppm.tokens(prose(40, i).encode()) for i in range(5)]
     grams, _ = ppm.contexts(texts)
     known, counts = np.unique(grams, return_counts=True)
-    pairs = np.bincount((grams & np.uint64(0xFFFF)).astype(np.int64), minlength=1 << 16)
+    runs, run_counts = np.unique(grams & ppm.SHORT_MASK, return_counts=True)
     for context in (known[3] >> np.uint64(8), np.uint64(int.from_bytes(b"\x01zzba")), np.uint64(int.from_bytes(b"\x01\x02\x03\x04\x05"))):
         keys = (context << np.uint64(8)) + np.arange(256, dtype=np.uint64)
         both = np.union1d(known, keys)
         held = np.zeros(len(both))
         held[np.searchsorted(both, known)] = counts
-        scores = ppm.code_lengths(both, held, pairs)
+        scores = ppm.code_lengths(both, held, runs, run_counts.astype(float))
         assert (10 ** scores[np.searchsorted(both, keys)]).sum() == pytest.approx(1)
 
 
+def test_likelihood_equals_plain_dictionaries(spark, monkeypatch):
+    monkeypatch.setattr(ppm, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(ppm, "STEP_BYTES", 700)
+    monkeypatch.setattr(ppm, "MERGED_KEYS", 500)
+    texts = [*TEXTS[:5], *(prose(50, 700 + i) for i in range(40)), "ÀB ñ 漢字 a\u0301 x", "zz zz zz"]
+    coded = [ppm.tokens((t or "").encode()) for t in texts]
+    training = [words for n, words in enumerate(coded) if n % 5]
+    frequency = collections.Counter(w for words in training for w in words)
+    after = collections.defaultdict(collections.Counter)
+
+    def places(words):
+        text = ppm.END * ppm.ORDER + b" ".join(words)
+        return [(text[at - ppm.ORDER:at], text[at]) for at in range(ppm.ORDER, len(text))]
+
+    for words in training:
+        for context, byte in places(words):
+            for order in range(ppm.ORDER + 1):
+                after[context[ppm.ORDER - order:]][byte] += 1
+
+    def log_probability(context, byte):
+        total, ruled_out = 0.0, set()
+        for order in range(ppm.ORDER, -1, -1):
+            seen = after.get(context[ppm.ORDER - order:], {})
+            left = {b: n for b, n in seen.items() if b not in ruled_out}
+            weight = sum(left.values()) + len(left)
+            if byte in left:
+                return total + np.log10(left[byte] / weight)
+            total += np.log10(len(left) / weight) if left else 0
+            ruled_out |= set(seen)
+        return total - np.log10(256 - len(after[b""]))
+
+    docs = documents(spark, texts)
+    rows = {r.id: r for r in ppm.score_texts(docs, docs.doc_id % 5 == 0).collect()}
+    words_in_all = sum(frequency.values())
+    for n, words in enumerate(coded):
+        base = sum(np.log10((frequency[w] + 0.5) / (words_in_all + 0.5 * (len(frequency) + 1))) for w in words)
+        assert (rows[n].n_tokens, rows[n].n_known, rows[n].train_tokens) == (len(words), sum(w in frequency for w in words), words_in_all)
+        assert rows[n].base_score == pytest.approx(base)
+        assert rows[n].score == pytest.approx(sum(log_probability(*place) for place in places(words)))
+
+
 def test_context_model_predicts_held_out_text(spark):
     texts = [prose(60, i) for i in range(80)]
     texts += [texts[1][::-1], None, ""]
@@ -259,8 +300,9 @@ def test_chats_round_trip(spark):
         assert read[number] == [(r or "", t or "", t if r == "assistant" else "") for c, _, r, t in chats if c == number]
 
 
-def test_token_files_round_trip(spark, workdir):
-    content = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_token_files_round_trip(spark, workdir, name):
+    content = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
     texts = [*TEXTS, "It's <|endoftext|> a\u00a0b İ Σς"]
     bitplanes.write_token_ids(documents(spark, texts), workdir + "/ids", content, 2)
     start, tokenizer = 0, Tokenizer.from_str(content)
