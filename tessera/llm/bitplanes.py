@@ -32,7 +32,7 @@ CHUNK_IDS = 1 << 19
 PLANES = 4
 
 # Words whose ids a Python worker remembers, at most.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 800_000
 
 
 class WordEncoder:
@@ -45,30 +45,19 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.split = PreTokens(tokenizer_json)
         self.tokenizer = self.split.tokenizer
-        self.known, self.parts = Remembered(REMEMBERED_WORDS), Remembered(REMEMBERED_WORDS // 2)
+        self.parts = Remembered(REMEMBERED_WORDS // 2, self._part)
+        self.words = Remembered(REMEMBERED_WORDS, lambda word: self.parts.joined(self.split.split(word.decode())))
 
-    def _word(self, word: bytes) -> bytes:
-        parts = self.split.split(word.decode())
-        for part in parts:
-            if part not in self.parts:
-                ids = [part] if isinstance(part, int) else [token.id for token in self.tokenizer.model.tokenize(part)]
-                self.parts[part] = struct.pack(f"<{len(ids)}I", *ids)
-        return b"".join(map(self.parts.__getitem__, parts))
+    def _part(self, part: str | int) -> bytes:
+        ids = [part] if isinstance(part, int) else [token.id for token in self.tokenizer.model.tokenize(part)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
         if not self.split.wordwise:
             ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
             return np.array(ids, "<u4").tobytes()
-        found = []
-        for words in word_runs(text):
-            self.known.tidy()
-            self.parts.tidy()
-            for word in words:
-                if word not in self.known:
-                    self.known[word] = self._word(word)
-            found.append(b"".join(map(self.known.__getitem__, words)))
-        return b"".join(found)
+        return b"".join(map(self.words.joined, word_runs(text)))
 
 
 _encoders: dict[int, WordEncoder] = {}

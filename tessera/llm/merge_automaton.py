@@ -172,7 +172,8 @@ class Encoder:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.automaton = MergeAutomaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
         self.byte = {letter: b for b, letter in enumerate(byte_letters())}
-        self.known, self.parts = Remembered(REMEMBERED_WORDS), Remembered(REMEMBERED_WORDS // 2)
+        self.parts = Remembered(REMEMBERED_WORDS // 2, self._part)
+        self.words = Remembered(REMEMBERED_WORDS, lambda word: self.parts.joined(self.split.split(word.decode())))
 
     def _part(self, part: str | int) -> bytes:
         if isinstance(part, int):
@@ -180,24 +181,9 @@ class Encoder:
         ids = self.automaton.encode(part.encode() if part.isascii() else bytes(map(self.byte.__getitem__, part)))
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _word(self, word: bytes) -> bytes:
-        parts = self.split.split(word.decode())
-        for part in parts:
-            if part not in self.parts:
-                self.parts[part] = self._part(part)
-        return b"".join(map(self.parts.__getitem__, parts))
-
     def convert(self, text: bytes) -> bytes:
         """The token ids of a UTF-8 text as little-endian 32-bit integers."""
-        known, found = self.known, []
-        for words in word_runs(text):
-            known.tidy()
-            self.parts.tidy()
-            for word in words:
-                if word not in known:
-                    known[word] = self._word(word)
-            found.append(b"".join(map(known.__getitem__, words)))
-        return b"".join(found)
+        return b"".join(map(self.words.joined, word_runs(text)))
 
 
 class Decoder:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import regex
@@ -50,16 +50,22 @@ def word_runs(text: bytes) -> Iterator[list[bytes]]:
 
 
 class Remembered(dict):
-    """A dictionary that forgets the older half of its entries when it is full."""
+    """What ``make`` gives for each key, computed once.  When full, it forgets the older half."""
 
-    def __init__(self, most: int):
+    def __init__(self, most: int, make: Callable):
         super().__init__()
-        self.most = most
+        self.most, self.make = most, make
 
-    def tidy(self) -> None:
+    def __missing__(self, key):
+        value = self[key] = self.make(key)
+        return value
+
+    def joined(self, keys: list) -> bytes:
+        """The values of the keys, one after the other."""
         if len(self) > self.most:
             for key in list(islice(self, len(self) // 2)):
                 del self[key]
+        return b"".join(map(self.__getitem__, keys))
 
 
 class PreTokens:
@@ -79,6 +85,7 @@ class PreTokens:
         byte_level = [s.get("type") for s in steps[1:]] == ["ByteLevel"] and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"]
         # Whether plain words can be split here instead of by the library, which takes several times as long.
         self.quick = worded and byte_level and normal == ["NFC", "Replace", "Lowercase"]
+        self.quick &= not any(t["content"].isalpha() for t in settings["added_tokens"])
         self.pattern = regex.compile(WORD_PATTERN)
         self.letters = {b: letter for b, letter in enumerate(byte_letters())}
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
@@ -89,6 +96,8 @@ class PreTokens:
 
     def split(self, word: str) -> list[str | int]:
         """The pre-tokens of a text without white space; a special token is given as its id."""
+        if self.quick and word.isascii() and word.isalpha():
+            return [word.lower()]
         if self.cut and self.cut.search(word):
             return [part for text in self.cut.split(word) if text
                     for part in ([self.special[text]] if text in self.special else self._plain(text))]
