@@ -69,7 +69,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's text statistics and whether the quality rules keep it."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return quality_verdicts(docs, good_documents(spark, tables_dir)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio", "pair_ratio")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

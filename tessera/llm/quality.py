@@ -2,7 +2,9 @@
 
 The ratio compares two bags of hashed word n-grams: that of documents known to
 be good and that of the whole corpus.  A document whose n-grams are much rarer
-in good text than in the corpus scores below zero.
+in good text than in the corpus scores below zero.  Single words and pairs of
+neighbouring words have a ratio each, since words in senseless order are rare
+only as pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from tessera.llm.words import words
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-# Hashed n-gram counts are kept in this many buckets, whatever the corpus.
+# Hashed n-gram counts are kept in this many buckets for each n, whatever the corpus.
 BUCKETS = 1 << 16
 
 # Trusted documents that the target distribution is estimated from, at most.
@@ -26,8 +28,14 @@ TRUSTED_DOCUMENTS = 20_000
 # Repeated windows of a text that are looked up one by one; beyond, they are sorted.
 LOOKED_UP_WINDOWS = 100
 
-# Mean log-likelihood ratio per n-gram that a document needs.
+# Added to the counts of a word's and a pair's bucket.  Most pairs of a small corpus stand in one document only,
+# which says nothing about them, so they take more evidence.
+WORD_PRIOR = 1
+PAIR_PRIOR = 8
+
+# Mean log-likelihood ratio per word, and per pair of words, that a document needs.
 MIN_RATIO = -0.35
+MIN_PAIR_RATIO = -0.18
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -79,17 +87,14 @@ def _bucket(*tokens: Column) -> Column:
     return F.pmod(F.xxhash64(*tokens), F.lit(BUCKETS)).cast("int")
 
 
-def _ngrams(tokens: str, n: int) -> Column:
-    """Buckets of the word n-grams of an array column."""
-    if n == 1:
-        return F.transform(tokens, lambda w: _bucket(w))
-    count = F.greatest(F.size(tokens) - (n - 1), F.lit(0))
-    return F.transform(F.slice(tokens, 1, count), lambda w, i: _bucket(w, *(F.get(tokens, i + k) for k in range(1, n))))
+def _pairs(tokens: Column) -> Column:
+    """Buckets of the pairs of neighbours in an array of words."""
+    count = F.greatest(F.size(tokens) - 1, F.lit(0))
+    return F.transform(F.slice(tokens, 1, count), lambda w, i: _bucket(w, F.get(tokens, i + 1)))
 
 
-def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  ngram: int = 1) -> list[float]:
-    """Log of trusted over corpus probability for every bucket, smoothed.
+def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[list[float], list[float]]:
+    """Log of trusted over corpus probability for every bucket of words and of pairs, smoothed.
 
     The corpus side counts every document.  ``trusted`` holds ids of good
     documents; a repeatable choice of ``TRUSTED_DOCUMENTS`` of them is used.
@@ -98,41 +103,51 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     ids = ids.orderBy(F.xxhash64("_id"), "_id").limit(TRUSTED_DOCUMENTS)
     good = docs.join(F.broadcast(ids), docs[id_col] == F.col("_id"), "left_semi")
 
-    def counts(of: DataFrame) -> list[int]:
+    def counts(of: DataFrame) -> tuple[list[int], list[int]]:
         tokens = of.select(words(F.col(text_col)).alias("_words"))
-        grams = (tokens.select(F.explode("_words").alias("w")).select(_bucket(F.col("w")).alias("bucket")) if ngram == 1
-                 else tokens.select(F.explode(_ngrams("_words", ngram)).alias("bucket")))
-        found = [0] * BUCKETS
-        for bucket, n in grams.groupBy("bucket").count().collect():
+        # Each word comes with the one before it, so one pass counts both; the first word has none.
+        placed = tokens.select(F.posexplode("_words").alias("at", "word"), "_words").select(
+            F.explode(F.array(_bucket(F.col("word")),
+                              F.when(F.col("at") > 0, _bucket(F.get("_words", F.col("at") - 1), F.col("word")) + BUCKETS))).alias("bucket"))
+        found = [0] * (2 * BUCKETS)
+        for bucket, n in placed.where("bucket is not null").groupBy("bucket").count().collect():
             found[bucket] = n
-        return found
+        return found[:BUCKETS], found[BUCKETS:]
+
+    def ratios(target: list[int], corpus: list[int], prior: int) -> list[float]:
+        # Trusted count over the count expected from the corpus, each raised by the prior:
+        # buckets too rare to tell stay near zero, however small the corpus.
+        share = sum(target) / max(1, sum(corpus))
+        return [math.log((t + prior) / (c * share + prior)) for t, c in zip(target, corpus)]
 
-    target, corpus = counts(good), counts(docs)
-    # Trusted count over the count expected from the corpus, each raised by one:
-    # buckets too rare to tell stay near zero, however small the corpus.
-    share = sum(target) / max(1, sum(corpus))
-    return [math.log((t + 1) / (c * share + 1)) for t, c in zip(target, corpus)]
+    return tuple(map(ratios, counts(good), counts(docs), (WORD_PRIOR, PAIR_PRIOR)))
 
 
 def quality_verdicts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     ngram: int = 1, min_ratio: float = MIN_RATIO) -> DataFrame:
-    """``docs`` with text statistics, ``base_failed``, ``ratio`` and ``kept``.
+                     min_ratio: float = MIN_RATIO, min_pair_ratio: float = MIN_PAIR_RATIO) -> DataFrame:
+    """``docs`` with text statistics, ``base_failed``, ``ratio``, ``pair_ratio`` and ``kept``.
 
     ``base_failed``: fewer than ``MIN_WORDS`` words, or more than
     ``MAX_REPEATED_PERCENT`` percent of them in repeated three-word windows.
-    ``ratio``: mean log-likelihood ratio per n-gram; null without words.
-    ``kept``: not ``base_failed``, and ``ratio`` at least ``min_ratio``.
-    Without trusted documents every bucket is judged by the corpus alone.
+    ``ratio`` and ``pair_ratio``: mean log-likelihood ratio per word and per
+    pair of neighbouring words; null without any.  ``kept``: not
+    ``base_failed``, and both ratios high enough.  Without trusted documents
+    every bucket is judged by the corpus alone.  A column of ``docs`` with one
+    of these names is replaced.
     """
-    ratios = bucket_ratios(docs, trusted, id_col, text_col, ngram)
-    table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")  # folded to one constant
-    total = F.aggregate("_grams", F.lit(0.0), lambda acc, b: acc + F.get(table, b))
-    grams = docs.withColumn("_words", words(F.col(text_col))).withColumn("_grams", _ngrams("_words", ngram))
-    scored = _with_statistics(grams.withColumn("ratio", F.try_divide(total, F.size("_grams"))), text_col).drop("_words", "_grams")
+    def mean(ratios: list[float], grams: str) -> Column:
+        table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")  # folded to one constant
+        return F.try_divide(F.aggregate(grams, F.lit(0.0), lambda acc, b: acc + F.get(table, b)), F.size(grams))
+
+    word_ratios, pair_ratios = bucket_ratios(docs, trusted, id_col, text_col)
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(text_col).alias("_text"), words(F.col(text_col)).alias("_words"))
+    grams = rows.withColumns({"_grams": F.transform("_words", lambda w: _bucket(w)), "_pairs": _pairs(F.col("_words"))})
+    scored = _with_statistics(grams.withColumns({"ratio": mean(word_ratios, "_grams"), "pair_ratio": mean(pair_ratios, "_pairs")}), "_text")
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    judged = (scored.withColumn("base_failed", failed)
-              .withColumn("kept", ~F.col("base_failed") & (F.coalesce("ratio", F.lit(0.0)) >= min_ratio)))
+    good = (F.coalesce("ratio", F.lit(0.0)) >= min_ratio) & (F.coalesce("pair_ratio", F.lit(0.0)) >= min_pair_ratio)
+    judged = scored.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & good)
     # Behind explode, a filter on the verdict can't pull the statistics into one nested expression.
-    added = F.explode(F.array(F.struct(*[c for c in judged.columns if c not in docs.columns])))
-    return judged.select(*docs.columns, added.alias("_verdict")).select(*docs.columns, "_verdict.*")
+    names = [c for c in judged.columns if not c.startswith("_")]
+    added = judged.select("_row", F.explode(F.array(F.struct(*names))).alias("_verdict"))
+    return added.select(*[F.col("_row")[c].alias(c) for c in docs.columns if c not in names], "_verdict.*")

@@ -108,6 +108,18 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert {r.doc_id for r in kept} == set(range(60))
 
 
+def test_quality_drops_words_in_senseless_order(spark):
+    # Sentences that follow one another in a fixed order, and the same words sorted.
+    sentences = [prose(12, 800 + i) for i in range(40)]
+    good = [" ".join(random.Random(i).choices(sentences, k=20)) for i in range(80)]
+    sorted_ones = [" ".join(sorted(text.split())) for text in good[:20]]
+    docs = documents(spark, [*good, *sorted_ones]).selectExpr("*", "'x' as _words", "'y' as n_words", "'z' as kept_too")
+    verdicts = quality_verdicts(docs, spark.createDataFrame([(i,) for i in range(40)], "doc_id long")).collect()
+    failed = {r.doc_id for r in verdicts if not r.base_failed and not r.kept}
+    assert failed == {r.doc_id for r in verdicts if r.doc_id >= 80 and not r.base_failed} and failed
+    assert {(r._words, r.kept_too) for r in verdicts} == {("x", "z")} and min(r.n_words for r in verdicts) > 100
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, s, RNG.randint(1, 300)) for i, s in enumerate(RNG.choices(["a", "b", "c", None], [6, 2, 1, 1], k=900))]
     rows += [(900, "a", 0), (901, "a", None), (902, "d", 0)]

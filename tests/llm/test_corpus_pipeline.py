@@ -39,3 +39,14 @@ def test_mix_meets_targets_whatever_the_ids(spark, workdir):
     targets = source_targets(spark.createDataFrame([*size.items()], "source string, source_size long")).collect()
     assert all(abs(taken[r.source] - r.target) <= 60 for r in targets)
     assert {r.doc_id for r in mixed} == {None, *range(7)}
+
+
+def test_quality_stage_keeps_columns_named_like_its_own(spark, workdir):
+    good = [prose(120, 900 + i) for i in range(30)]
+    rows = [(i, t, "x", i, "kept") for i, t in enumerate([*good, None, "too short"])]
+    docs = spark.createDataFrame(rows, SCHEMA + ", row_id int, n_words string")
+    spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int").write.parquet(f"{workdir}/labels.parquet")
+    kept = corpus_pipeline.keep_good(spark, docs, workdir)
+    assert kept.columns == [*docs.columns, corpus_pipeline.ROW]
+    assert sorted(tuple(r)[:5] for r in kept.collect()) == rows[:30]
+    assert corpus_pipeline.drop_near_copies(spark, kept, workdir).count() == 30
