@@ -5,8 +5,8 @@ left so far and the folder of the other tables, and returns the documents that
 go on; the last one returns what the token files hold.
 
 Document ids may be null or repeated.  The first stage therefore numbers the
-rows in a column ``row_id``, and what it returns is stored, so that the later
-stages can tell rows apart.
+rows in a column ``tessera_row_id``, and what it returns is stored, so that the
+later stages can tell rows apart.  Input columns of this name are replaced.
 """
 
 from __future__ import annotations
@@ -24,33 +24,37 @@ from tessera.session import materialize
 from tessera.sources.tables import read_table
 
 
+ROW = "tessera_row_id"
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality rules keep, with a ``row_id``."""
-    return (quality_verdicts(docs, good_documents(spark, tables_dir)).where("kept")
-            .select(*docs.columns, F.monotonically_increasing_id().alias("row_id")))
+    """Documents that the quality rules keep, with a row number.  Input columns named like a verdict are kept."""
+    rows = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != ROW]).alias("whole_row"))
+    return (quality_verdicts(rows, good_documents(spark, tables_dir)).where("kept")
+            .select("whole_row.*", F.monotonically_increasing_id().alias(ROW)))
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a stored ``row_id``, made here if they have none."""
-    if "row_id" in docs.columns:
+    """``docs`` with a stored row number, made here if they have none."""
+    if ROW in docs.columns:
         return docs
-    return materialize(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered-documents")
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id, null last."""
     rows = numbered(docs)
-    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_id")
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)
     groups = simhash_groups(rows.select(place.alias("place"), "text"), "place")
-    others = groups.where("id <> component").select("id.row_id")
-    return rows.join(others, "row_id", "left_anti").select(*docs.columns)
+    others = groups.where("id <> component").select(f"id.{ROW}")
+    return rows.join(others, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
     rows = numbered(docs)
-    leaks = contaminated(rows, read_table(spark, tables_dir, "benchmark"), "row_id").select(F.col("id").alias("row_id")).distinct()
-    return rows.join(leaks, "row_id", "left_anti").select(*docs.columns)
+    leaks = contaminated(rows, read_table(spark, tables_dir, "benchmark"), ROW).select(F.col("id").alias(ROW)).distinct()
+    return rows.join(leaks, ROW, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
