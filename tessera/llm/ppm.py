@@ -32,8 +32,8 @@ from tessera.session import materialize
 ORDER = 5
 
 # Text per block, and text whose contexts are counted in one step, in bytes.
-BLOCK_BYTES = 8_000_000
-STEP_BYTES = 1_000_000
+BLOCK_BYTES = 12_000_000
+STEP_BYTES = 2_000_000
 
 # The shortest contexts have up to this many bytes with the one after them.  Their counts, at most one for each
 # run of bytes of this length, go to all tasks.
