@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from tessera.plans import jobs
 
 
@@ -12,7 +14,10 @@ def _plan(df) -> str:
 
 def test_each_message_is_parsed_once(spark, sf001):
     plan = _plan(jobs.valid_records(spark, sf001))
-    assert plan.count("from_json(") == 1
+    # Once for every message, and again only for those whose fields may hold a rewritten number.
+    assert plan.count("struct(_json, from_json(") == 1
+    assert len(re.findall(r"struct\(_json, CASE WHEN RLIKE\(concat_ws\(.{0,300}?\) THEN from_json\(", plan, re.DOTALL)) == 1
+    assert plan.count("from_json(") == 2
     assert plan.count("tryValidateUTF8String") == 1
 
 
