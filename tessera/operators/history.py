@@ -228,6 +228,14 @@ def _openings(compacted: DataFrame) -> DataFrame:
     return with_prev.where(~F.col("has_prev") | changed)
 
 
+def version_rows(records: DataFrame) -> DataFrame:
+    """``version_history`` with the opening record's ``record_id``, and whether it is the patient's first (``leads``)."""
+    opens = _openings(records)
+    with_next = next_values(opens, ["patient_id"], list(ORDER), ["ingest_ts"])
+    return with_next.select("patient_id", "favorite_color", F.col("ingest_ts").alias("valid_from"),
+                            F.col("next_ingest_ts").alias("valid_to"), "record_id", (~F.col("has_prev")).alias("leads"))
+
+
 def version_history(compacted: DataFrame) -> DataFrame:
     """Versions with half-open periods ``[valid_from, valid_to)``, one per colour change.
 
@@ -236,11 +244,7 @@ def version_history(compacted: DataFrame) -> DataFrame:
     the next version's ``valid_from``, null for the last.  Tied timestamps can
     give empty periods, which are kept.
     """
-    opens = _openings(compacted)
-    with_next = next_values(opens, ["patient_id"], list(ORDER), ["ingest_ts"])
-    return with_next.select("patient_id", "favorite_color",
-                            F.col("ingest_ts").alias("valid_from"),
-                            F.col("next_ingest_ts").alias("valid_to"))
+    return version_rows(compacted).select("patient_id", "favorite_color", "valid_from", "valid_to")
 
 
 def color_transition_counts(compacted: DataFrame) -> DataFrame:

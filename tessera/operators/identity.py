@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tessera.config import IDENTITY, TEST_ID_KEY
 from tessera.functions.ids import is_uuid_text, keyed_patient_id, random_patient_id
 from tessera.functions.times import utc_day
+from tessera.session import materialize
 
 KEY = list(IDENTITY)
 
@@ -39,6 +40,15 @@ def registry_ids(registry: DataFrame) -> DataFrame:
             .groupBy(*KEY).agg(F.min("patient_id").alias("patient_id")))
 
 
+def stored_ids(registry: DataFrame) -> DataFrame:
+    """``registry_ids``, stored first.
+
+    Spark splits the records of a person with very many of them only if no
+    aggregate stands between the join and the shuffle of the other side.
+    """
+    return materialize(registry_ids(registry), "registry-ids")
+
+
 def distinct_keys(records: DataFrame) -> DataFrame:
     """The distinct identities among records (never collected to the driver)."""
     return records.select(*KEY).distinct()
@@ -67,7 +77,7 @@ def match_identities(valid: DataFrame, registry: DataFrame) -> DataFrame:
     A left join against one row per registry key: no record is dropped or
     repeated.
     """
-    return (valid.join(registry_ids(registry), KEY, "left")
+    return (valid.join(stored_ids(registry), KEY, "left")
             .select("record_id", "ingest_ts", *KEY, "favorite_color", "patient_id"))
 
 
@@ -79,7 +89,7 @@ def new_patient_records(valid: DataFrame, registry: DataFrame) -> DataFrame:
 
 def known_patient_records(valid: DataFrame, registry: DataFrame) -> DataFrame:
     """Valid records of registered people, with only their ID and colour."""
-    return (valid.join(registry_ids(registry), KEY, "inner")
+    return (valid.join(stored_ids(registry), KEY, "inner")
             .select("record_id", "ingest_ts", "patient_id", "favorite_color"))
 
 
@@ -158,16 +168,14 @@ def accepted_imports(imports: DataFrame) -> DataFrame:
             .withColumn("patient_id", F.lower("patient_id")))
 
 
-def seed_registry(registry: DataFrame, imports: DataFrame) -> DataFrame:
-    """The registry after loading import rows; on a key conflict the stored row wins.
+def imported_identities(registry: DataFrame, imports: DataFrame) -> DataFrame:
+    """The registry rows that the import rows add; on a key conflict the stored row wins.
 
     A new identity takes the smallest of its accepted IDs.  An ID already held
     by another identity is still accepted.
     """
-    stored = registry.select(*KEY, "patient_id")
-    new = (accepted_imports(imports).join(stored.select(*KEY), KEY, "left_anti")
-           .groupBy(*KEY).agg(F.min("patient_id").alias("patient_id")))
-    return stored.unionByName(new)
+    return (accepted_imports(imports).groupBy(*KEY).agg(F.min("patient_id").alias("patient_id"))
+            .join(registry.select(*KEY), KEY, "left_anti"))
 
 
 def registry_import_conflicts(registry: DataFrame, imports: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from tessera.sources import stores as store_io
 from tessera.sources.stream import land_messages, publish_messages as encode_messages, read_file_stream
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming import aggregates
+from tessera.streaming.history_table import HistoryTable
 from tessera.streaming.ingest import FIRST_REPLAY, IngestJob
 from tessera.streaming.public_table import PublicTable
 
@@ -202,9 +203,7 @@ def seed_registry(spark, tables_dir):
     registry = _registry(spark, tables_dir)
     imports = _t(spark, tables_dir, "registry_imports")
     stores = store_io.Stores(fresh_dir(spark, "seed"))
-    merged = identity.seed_registry(registry, imports)
-    new = merged.join(registry.select("name", "dob"), ["name", "dob"], "left_anti")
-    stores.write_batch(new, "registry", store_io.SEED_BATCH)
+    stores.write_batch(identity.imported_identities(registry, imports), "registry", store_io.SEED_BATCH)
     identity.invalid_import_rows(imports).write.mode("overwrite").parquet(stores.path("registry_rejects"))
     stored_new = (spark.read.schema(store_io.REGISTRY_SCHEMA)
                   .parquet(stores.batch_path("registry", store_io.SEED_BATCH)))
@@ -539,19 +538,26 @@ def _topic_stream(spark, tables_dir, segments: int | None, work: str):
 def run_ingest_stream(spark, tables_dir, segments: int | None = None,
                       config: IngestConfig | None = None, fault=None,
                       work: str | None = None, topic: str | None = None,
-                      public_base: DataFrame | None = None) -> IngestJob:
+                      public_base: DataFrame | None = None,
+                      history_base: DataFrame | None = None,
+                      registry: DataFrame | None = None,
+                      stored_elsewhere: DataFrame | None = None) -> IngestJob:
     """Run the streaming ingest over the whole topic until it is consumed; return the job.
 
     ``topic`` names a folder of already landed segment files to stream, one
     per micro-batch.  Otherwise the table's own files are streamed; ``segments``
     copies a small table into that many files first, to see several batches.
     With ``public_base`` the job also keeps a stored public table that starts
-    as ``public_base``.
+    as ``public_base``, and with ``history_base`` a stored version history that
+    starts with those records.  ``registry`` replaces the stored registry, and
+    records ``stored_elsewhere`` aren't ingested again.
     """
     work = work or fresh_dir(spark, "ingest")
     config = config or IngestConfig(id_mode="keyed", id_key=TEST_ID_KEY)
     public = PublicTable(spark, f"{work}/public", f"{work}/public-private", public_base) if public_base is not None else None
-    job = IngestJob(spark, _registry(spark, tables_dir), store_io.Stores(f"{work}/stores"), config, fault, public)
+    versions = HistoryTable(spark, f"{work}/history", history_base) if history_base is not None else None
+    job = IngestJob(spark, registry if registry is not None else _registry(spark, tables_dir), store_io.Stores(f"{work}/stores"),
+                    config, fault, public, versions, stored_elsewhere)
     if topic:
         stream = read_file_stream(spark, topic, glob="*.parquet", max_files_per_trigger=1)
     else:
@@ -560,6 +566,8 @@ def run_ingest_stream(spark, tables_dir, segments: int | None = None,
     query.awaitTermination()
     if public:
         job.publish_public()
+    if versions:
+        job.publish_history()
     return job
 
 
@@ -607,6 +615,50 @@ def maintain_public_table(spark, tables_dir, segments: int | None = None):
     return run_ingest_stream(spark, tables_dir, segments, public_base=_t(spark, tables_dir, "public_records")).public_table.read()
 
 
+def maintain_version_history(spark, tables_dir, segments: int | None = None):
+    """Keep the stored version history current while the topic is ingested; return it after the last message."""
+    # In record order, so that a batch reads only the files that its record IDs and times can touch.
+    earlier = materialize(_public_log(spark, tables_dir).repartitionByRange("record_id"), "earlier-records")
+    return run_ingest_stream(spark, tables_dir, segments, history_base=earlier, stored_elsewhere=earlier).history_table.read()
+
+
+def take_over_stores(spark, tables_dir, segments: int | None = None):
+    """Take over an earlier job's stores: repair the registry, load the imports, ingest the topic; return the public table."""
+    return spark.read.parquet(f"{take_over(spark, tables_dir, fresh_dir(spark, 'taken-over'), segments)}/public_records")
+
+
+def take_over(spark, tables_dir, root: str, segments: int | None = None) -> str:
+    """Carry out ``take_over_stores`` and publish its tables together; return their folder.
+
+    ``patient_registry``, ``audit_history`` and ``public_records`` replace the
+    earlier ones.  ``quarantine`` and ``registry_rejects`` hold the messages
+    and import rows that were refused.  The recovered and imported identities
+    are stored before the first message is resolved.
+    """
+    imports = _t(spark, tables_dir, "registry_imports")
+    known = recover_registry(spark, tables_dir)
+    imported = materialize(identity.imported_identities(known, imports).withColumn("registered_ts", F.current_timestamp()), "imported-identities")
+    known = known.unionByName(imported)
+    earlier = materialize(_compacted(spark, tables_dir).repartitionByRange("record_id"), "earlier-records")
+    job = run_ingest_stream(spark, tables_dir, segments, registry=known, stored_elsewhere=earlier)
+
+    version = store_io.StoreVersion(spark, root)
+    minted = job.stores.read_committed(spark, "registry").select("name", "dob", "patient_id", F.current_timestamp().alias("registered_ts"))
+    version.write("patient_registry", known.unionByName(minted))
+    last = earlier.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    ingested = (job.stores.read_committed(spark, "audit").withColumn("batch_id", F.col("batch_id") + (last + 1))
+                .withColumn("committed_ts", F.current_timestamp()))
+    audit = version.write("audit_history", earlier.unionByName(ingested))
+    version.write("quarantine", job.quarantine())
+    version.write("registry_rejects", identity.invalid_import_rows(imports))
+    # A stored colour counts only for patients without records: its row has no time, so any record is later.
+    stored = _t(spark, tables_dir, "public_records").select("patient_id", "favorite_color")
+    version.write("public_records", history.rebuild_public(
+        audit.select("patient_id", "favorite_color", *history.ORDER).unionByName(stored, allowMissingColumns=True)))
+    version.publish()
+    return version.path
+
+
 def stream_public_latest(spark, tables_dir):
     """The public table kept by the stream: latest colour per patient."""
     return run_ingest_stream(spark, tables_dir).public()

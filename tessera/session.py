@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.sources.stores import remove
+
 # Settings the jobs are written for: UTC rendering, adaptive execution with
 # partition coalescing and skew-join splitting, and Arrow for pandas UDFs.
 RECOMMENDED_CONF = {
@@ -70,3 +74,15 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def stored_for_now(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for steps that run again and again: the stored rows are removed at the end of the block."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        remove(spark, path)

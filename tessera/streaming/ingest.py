@@ -45,7 +45,8 @@ from tessera.operators.identity import attach_ids, distinct_keys, mint_ids, regi
 from tessera.operators.records import _checked
 from tessera.operators.privacy import sample_json
 from tessera.session import materialize, shared_dir
-from tessera.sources.stores import METRICS_SCHEMA, PUBLIC_LOG_SCHEMA, REGISTRY_SCHEMA, SEED_BATCH, Stores, path_exists
+from tessera.sources.stores import METRICS_SCHEMA, PUBLIC_LOG_SCHEMA, REGISTRY_SCHEMA, SEED_BATCH, Stores, path_exists, remove
+from tessera.streaming.history_table import HistoryTable
 from tessera.streaming.public_table import PublicTable
 
 log = logging.getLogger(__name__)
@@ -78,12 +79,17 @@ class IngestJob:
         and before it with "opened" added, used to test recovery from failures.
     public_table: a stored public table to keep current.  It is merged every
         ``config.publish_every`` batches and by ``publish_public``.
+    history_table: a stored version history to keep current after every batch.
+    stored_elsewhere: records that an earlier job stored.  Messages with their
+        ``record_id`` are ignored.
     """
 
     def __init__(self, spark: SparkSession, registry: DataFrame, stores: Stores,
                  config: IngestConfig | None = None,
                  fault: Callable[[int, str], None] | None = None,
-                 public_table: PublicTable | None = None) -> None:
+                 public_table: PublicTable | None = None,
+                 history_table: HistoryTable | None = None,
+                 stored_elsewhere: DataFrame | None = None) -> None:
         shared_dir(spark)
         self.spark = spark
         self.registry = registry.select(*KEY, "patient_id")
@@ -91,6 +97,8 @@ class IngestJob:
         self.config = config or IngestConfig()
         self.fault = fault
         self.public_table = public_table
+        self.history_table = history_table
+        self.stored_elsewhere = stored_elsewhere
 
     # --- Registry ------------------------------------------------------------------------
 
@@ -130,7 +138,10 @@ class IngestJob:
         else:
             new_count = (self.spark.read.schema(REGISTRY_SCHEMA)
                          .parquet(self.stores.batch_path("registry", batch_id)).count())
-        return attach_ids(valid, self.registry_view(keys)), new_count
+        # Stored, so that it is worked out once and the join can split a person with very many records.
+        self.stores.write_batch(self.registry_view(keys), "identities", batch_id)
+        ids = self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.stores.batch_path("identities", batch_id))
+        return attach_ids(valid, ids), new_count
 
     def _after(self, batch_id: int, step: str) -> None:
         if self.fault is not None:
@@ -163,6 +174,7 @@ class IngestJob:
             steps[step] = int((time.monotonic() - started) * 1000)
 
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+        resolved_here = False
         try:
             valid = checked.where(F.col("reject_reason").isNull()).select(
                 "record_id", "ingest_ts", *KEY, "favorite_color")
@@ -175,6 +187,7 @@ class IngestJob:
                 self.stores.record_attempt(self.spark, batch_id, attempt, {"registry": f"failed: {type(exc).__name__}"})
                 raise
             mark("registry")
+            resolved_here = True
             stored_audit, stored_rejects = Observation(), Observation()
             outputs = {
                 "audit": resolved.select(*AUDIT_COLUMNS).observe(stored_audit, F.count(F.lit(1)).alias("rows")),
@@ -213,6 +226,8 @@ class IngestJob:
                 self.stores.consolidate(self.spark, "registry", batch_id)
             if self.public_table and (replayed or batch_id % self.config.publish_every == self.config.publish_every - 1):
                 self.publish_public()
+            if self.history_table:
+                self.publish_history()
             if self.config.log_samples and outcomes.get("public") == "ok":
                 public_rows = self.spark.read.schema(PUBLIC_LOG_SCHEMA).parquet(
                     self.stores.batch_path("public", batch_id))
@@ -224,6 +239,8 @@ class IngestJob:
             return metrics
         finally:
             checked.unpersist()
+            if resolved_here:
+                remove(self.spark, self.stores.batch_path("identities", batch_id))
 
     def _fan_out(self, outputs: dict[str, DataFrame], batch_id: int) -> dict[str, str]:
         """Write sinks in parallel driver threads, each with its own error handling."""
@@ -244,17 +261,29 @@ class IngestJob:
             return dict(zip(outputs, pool.map(write, list(outputs))))
 
     def publish_public(self) -> None:
-        """Merge every batch that the stored public table lacks.
+        """Merge every batch that the stored public table lacks."""
+        _, new, version = self._unmerged(self.public_table.version())
+        if new:
+            # The audit store has every committed batch, also while the public log lacks some.
+            self.public_table.merge(self.stores.read_batches(self.spark, "audit", new), version)
+
+    def publish_history(self) -> None:
+        """Bring every batch that the stored version history lacks into it."""
+        merged, new, version = self._unmerged(self.history_table.version())
+        if new:
+            self.history_table.merge(self.stores.read_batches(self.spark, "audit", new),
+                                     self.stores.read_batches(self.spark, "audit", merged), version)
+
+    def _unmerged(self, version: int) -> tuple[list[int], list[int], int]:
+        """Committed batches that a table's ``version`` holds, those it lacks, and the version that holds all.
 
-        Its versions count the stream's batches and, below them, the replays.
+        Versions count the stream's batches and, below them, the replays.
         """
-        streamed, replays = divmod(self.public_table.version(), REPLAYS)
+        streamed, replays = divmod(version, REPLAYS)
         batches = [b for b in self.stores.stored_batches(self.spark, "metrics") if b != SEED_BATCH]
         new = [b for b in batches if streamed <= b < FIRST_REPLAY or b >= FIRST_REPLAY + replays]
-        if new:
-            version = (max((b for b in batches if b < FIRST_REPLAY), default=-1) + 1) * REPLAYS + sum(b >= FIRST_REPLAY for b in batches)
-            # The audit store has every committed batch, also while the public log lacks some.
-            self.public_table.merge(self.stores.read_batches(self.spark, "audit", new), version)
+        newest = (max((b for b in batches if b < FIRST_REPLAY), default=-1) + 1) * REPLAYS + sum(b >= FIRST_REPLAY for b in batches)
+        return [b for b in batches if b not in new], new, newest
 
     def redeliver(self) -> int:
         """Write what tolerated sinks missed; return the number of batches delivered.
@@ -295,7 +324,19 @@ class IngestJob:
         """Process a bounded set of messages as one batch (backfill)."""
         started = time.monotonic()
         input_rows = messages.count()
-        return self.store_batch(self.check(messages.dropDuplicates(["record_id"])), input_rows, batch_id, started)
+        return self.store_batch(self.check(self._unstored(messages.dropDuplicates(["record_id"]))), input_rows, batch_id, started)
+
+    def _unstored(self, messages: DataFrame) -> DataFrame:
+        """Messages that no earlier job stored.
+
+        Record IDs grow with the topic, so the range of the messages' IDs keeps
+        nearly all earlier files from being read.
+        """
+        if self.stored_elsewhere is None:
+            return messages
+        low, high = messages.agg(F.min("record_id"), F.max("record_id")).first()
+        stored = self.stored_elsewhere.select("record_id").where(F.col("record_id").between(low, high))
+        return messages.join(stored, "record_id", "left_anti").select(*messages.columns)
 
     def _foreach_batch(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
@@ -303,7 +344,7 @@ class IngestJob:
         try:
             input_rows = batch.where(~F.col("_first")).count()
             firsts = batch.where(F.col("_first")).drop("_first")
-            self.store_batch(self.check(firsts), input_rows, batch_id, started)
+            self.store_batch(self.check(self._unstored(firsts)), input_rows, batch_id, started)
         finally:
             batch.unpersist()
 

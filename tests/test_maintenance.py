@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -18,6 +19,7 @@ from tessera.operators.identity import lost_identities
 from tessera.plans import jobs
 from tessera.sources.stores import latest_version, list_subdirs
 from tessera.streaming.ingest import IngestJob
+from tessera.streaming.history_table import HistoryTable
 from tessera.streaming.public_table import PublicTable
 
 from . import intake_reference as ref
@@ -247,3 +249,96 @@ def test_failed_attempts_stay_on_record(spark, data_root, workdir):
     assert found[1, "registry"] == "failed: OSError" and (1, "audit") not in found
     assert found[2, "quarantine"] == "failed: OSError" and found[2, "audit"] == "ok"
     assert {v for (attempt, _), v in found.items() if attempt == 3} == {"ok"}
+
+
+def versions_by_hand(records):
+    """Version rows of (patient, (time, record), colour) records, by walking through each patient's records."""
+    held = defaultdict(list)
+    for pid, order, color in sorted(records, key=lambda r: r[1]):
+        if not held[pid] or held[pid][-1][0] != color:
+            held[pid].append((color, order[0]))
+    return [(pid, color, start, later[1] if later else None)
+            for pid, rows in held.items() for (color, start), later in zip(rows, [*rows[1:], None])]
+
+
+HISTORY = ["patient_id", "favorite_color", "valid_from", "valid_to"]
+
+
+def test_history_equals_a_rebuild_after_every_step(spark, workdir):
+    draw = random.Random(4)
+    records = [(draw.choice(["p", "p", "q", "r", None]), (dt.datetime(2024, 3, 4, 0, 0, draw.randrange(30)), i), draw.choice(["Red", "Blue", None]))
+               for i in range(120)]
+    draw.shuffle(records)
+
+    def frame(rows):
+        return spark.createDataFrame([(pid, *order, color) for pid, order, color in rows],
+                                     "patient_id string, ingest_ts timestamp, record_id long, favorite_color string")
+
+    seen = records[:20]
+    for step, at in enumerate([20, 21, 25, 60, 61, 90], start=1):
+        # A new object for each step stands for a restart.
+        table = HistoryTable(spark, workdir, frame(records[:20]), full_every=3)
+        new = records[at:at + (1, 4, 35, 1, 29, 30)[step - 1]]
+        table.merge(frame(new), frame(seen[20:]), step)
+        table.merge(frame(records), frame([]), step)
+        seen = seen + new
+        assert_same_rows(spark_rows(table.read(), HISTORY), versions_by_hand(seen), f"step {step}")
+    assert len(seen) == len(records) and table.version() == 6
+
+
+def test_a_step_leaves_other_patients_and_older_versions_alone(spark, workdir):
+    def frame(*rows):
+        return spark.createDataFrame([(p, dt.datetime(2024, 3, 4, 0, 0, s), s, c) for p, s, c in rows],
+                                     "patient_id string, ingest_ts timestamp, record_id long, favorite_color string")
+
+    base = frame(("p", 1, "Red"), ("p", 5, "Blue"), ("p", 9, "Green"), ("q", 1, "Red"))
+    table = HistoryTable(spark, workdir, base)
+    table.merge(frame(("p", 7, "Black")), frame(), 1)
+    written = spark.read.parquet(f"{workdir}/change=1")
+    assert sorted(spark_rows(written, ["patient_id", "favorite_color"])) == [("p", "Black"), ("p", "Blue"), ("p", "Green")]
+
+
+def compacted_rows(tables_dir):
+    return [(pid, (ts, rid), color) for pid, ts, rid, color in duck(tables_dir, f"SELECT patient_id, ingest_ts, record_id, favorite_color FROM ({COMPACT})")[1]]
+
+
+def test_history_kept_by_the_stream(spark, topic):
+    tables_dir, checked, registry = topic
+    earlier = compacted_rows(tables_dir)
+    known = {order[1] for _, order, _ in earlier}
+    new = [r for r in stored_rows(tables_dir, checked, registry) if r[1][1] not in known]
+    expected = versions_by_hand(earlier + new)
+    assert_same_rows(spark_rows(jobs.maintain_version_history(spark, tables_dir, 3), HISTORY), expected)
+
+
+def test_taking_over_stores(spark, topic, workdir):
+    tables_dir, checked, _ = topic
+    registry = {(r.name, r.dob): r.patient_id for r in jobs.recover_registry(spark, tables_dir).collect()}
+    added = {}
+    for name, dob, pid in duck(tables_dir, "SELECT name, dob, lower(patient_id) FROM registry_imports WHERE name IS NOT NULL AND dob IS NOT NULL "
+                               "AND regexp_full_match(lower(patient_id), '[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}')")[1]:
+        if (name, dob) not in registry:
+            added[name, dob] = min(pid, added.get((name, dob), pid))
+    registry |= added
+    earlier = compacted_rows(tables_dir)
+    known = {order[1] for _, order, _ in earlier}
+    new = [r for r in stored_rows(tables_dir, checked, registry) if r[1][1] not in known]
+    stored = duck(tables_dir, "SELECT patient_id, favorite_color FROM public_records")[1]
+    expected = latest_colors(earlier + new, stored)
+
+    taken = jobs.take_over(spark, tables_dir, f"{workdir}/first", 3)
+    public = spark_rows(spark.read.parquet(f"{taken}/public_records"))
+    assert_same_rows(public, expected)
+    audit = spark.read.parquet(f"{taken}/audit_history")
+    assert audit.count() == audit.select("record_id").distinct().count() == len(earlier) + len(new)
+
+    # The published tables serve as the input of a second run, which adds nothing.
+    again = f"{workdir}/again"
+    for name in ("patient_registry", "audit_history", "public_records"):
+        spark.read.parquet(f"{taken}/{name}").write.parquet(f"{again}/{name}.parquet")
+    for name in ("registry_imports", "intake_messages"):
+        spark.read.parquet(f"{tables_dir}/{name}.parquet").write.parquet(f"{again}/{name}.parquet")
+    second = jobs.take_over(spark, again, f"{workdir}/second")
+    assert_same_rows(spark_rows(spark.read.parquet(f"{second}/public_records")), public)
+    for name in ("patient_registry", "audit_history"):
+        assert spark.read.parquet(f"{second}/{name}").count() == spark.read.parquet(f"{taken}/{name}").count()
