@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from tessera.operators import identity
 from tessera.plans import jobs
 
 
@@ -40,3 +44,25 @@ def test_patient_lookup_filters_reach_the_scan(spark, sf001):
 def test_record_ids_are_not_shuffled_twice(spark, sf001):
     plan = _plan(jobs.valid_records(spark, sf001))
     assert plan.count("Exchange hashpartitioning(record_id") <= 1
+
+
+@pytest.mark.parametrize("join", [identity.match_identities, identity.known_patient_records])
+def test_records_of_a_frequent_sender_are_split(spark, join):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    name = F.when(F.col("id") % 2 == 0, "Frequent Sender").otherwise(F.concat(F.lit("Sender "), "id"))
+    valid = spark.range(0, 60_000, 1, 8).select(
+        F.col("id").alias("record_id"), F.timestamp_seconds("id").alias("ingest_ts"), name.alias("name"),
+        F.date_from_unix_date(F.lit(0)).alias("dob"), F.sha2(F.col("id").cast("string"), 256).alias("favorite_color"))
+    registry = valid.select("name", "dob").distinct().withColumn("patient_id", F.sha2("name", 256))
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = join(valid, registry)
+        joined.collect()  # adaptive execution shows its final plan on the frame that ran
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
