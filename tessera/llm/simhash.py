@@ -150,7 +150,8 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     segments = _segments(bits, max_bits)
     keyed = _keyed(prints.select(F.lit(0).cast("long").alias("key"), "fingerprint"), segments)
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = materialize(keyed.join(shared, "key"), "simhash-keys")
+    # Spark's estimate doesn't know that each fingerprint has 64 keys, so it would send millions of keys through the driver.
+    met = materialize(keyed.join(shared.hint("merge"), "key"), "simhash-keys")
     groups = met.where(F.col("n") <= DIRECT_GROUP).select("key", "fingerprint")
     for segment in segments:
         rest = [bit for bit in bits if bit not in segment]

@@ -74,6 +74,19 @@ def test_large_key_groups_lose_no_link(spark, monkeypatch):
     assert links == {frozenset((a, b)) for a in prints for b in prints if a != b and (a ^ b).bit_count() <= 3}
 
 
+def test_keys_of_fingerprints_stay_off_the_driver(spark, monkeypatch):
+    plans = {}
+
+    def stored(df, purpose):
+        df.collect()  # adaptive execution shows its final plan on the frame that ran
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return df
+
+    monkeypatch.setattr(simhash, "materialize", stored)
+    simhash.near_links(spark.range(1000).select(F.xxhash64("id").alias("fingerprint")))
+    assert "SortMergeJoin" in plans["simhash-keys"] and "Broadcast" not in plans["simhash-keys"]
+
+
 def test_byte_shards(spark):
     rows = [(i, RNG.randint(0, 50)) for i in range(500)] + [(500, None), (None, 3)]
     found = shard_by_bytes(spark.createDataFrame(rows, "doc_id long, size long"), 7, ["doc_id"]).collect()
