@@ -46,6 +46,10 @@ def test_record_ids_are_not_shuffled_twice(spark, sf001):
     assert plan.count("Exchange hashpartitioning(record_id") <= 1
 
 
+def test_name_variants_stay_off_the_driver(spark, sf001):
+    assert "Broadcast" not in _plan(jobs.near_duplicate_names(spark, sf001))
+
+
 @pytest.mark.parametrize("join", [identity.match_identities, identity.known_patient_records])
 def test_records_of_a_frequent_sender_are_split(spark, join):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
