@@ -110,13 +110,14 @@ class IngestJob:
             rows = rows.join(keys, KEY, "left_semi")
         return rows
 
-    def registry_view(self, keys: DataFrame | None = None) -> DataFrame:
+    def registry_view(self, keys: DataFrame | None = None, without: int | None = None) -> DataFrame:
         """One ID per identity: that of the starting registry, else the minted one.
 
         With ``keys`` the registry is first cut to those identities by a
         semi-join, so only the batch's rows reach the de-duplicating aggregate.
+        IDs minted in the batch ``without`` are left out.
         """
-        return (self._registry_rows(keys)
+        return (self._registry_rows(keys, without)
                 .groupBy(*KEY).agg(F.min(F.struct("minted", "patient_id")).alias("held"))
                 .select(*KEY, "held.patient_id"))
 
@@ -127,21 +128,22 @@ class IngestJob:
         records, so a replay of the batch reuses the IDs it already stored.
         """
         keys = distinct_keys(valid)
-        if not self.stores.has_batch(self.spark, "registry", batch_id):
-            earlier = self._registry_rows(keys, without=batch_id)
-            missing = keys.join(earlier.select(*KEY), KEY, "left_anti")
-            minted = Observation()
-            rows = mint_ids(missing, self.config.id_mode, self.config.id_key)
-            self.stores.write_batch(rows.observe(minted, F.count(F.lit(1)).alias("rows")), "registry", batch_id)
-            new_count = minted.get["rows"]
-            self._after(batch_id, "registry")
-        else:
-            new_count = (self.spark.read.schema(REGISTRY_SCHEMA)
-                         .parquet(self.stores.batch_path("registry", batch_id)).count())
-        # Stored, so that it is worked out once and the join can split a person with very many records.
-        self.stores.write_batch(self.registry_view(keys), "identities", batch_id)
-        ids = self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.stores.batch_path("identities", batch_id))
-        return attach_ids(valid, ids), new_count
+        minted_before = self.stores.has_batch(self.spark, "registry", batch_id)
+        # Stored, so that the registry is searched once and the join can split a person with very many records.
+        self.stores.write_batch(self.registry_view(keys, None if minted_before else batch_id), "identities", batch_id)
+        ids = self._stored_ids("identities", batch_id)
+        if minted_before:
+            return attach_ids(valid, ids), self._stored_ids("registry", batch_id).count()
+        missing = keys.join(ids.select(*KEY), KEY, "left_anti")
+        minted = Observation()
+        rows = mint_ids(missing, self.config.id_mode, self.config.id_key)
+        self.stores.write_batch(rows.observe(minted, F.count(F.lit(1)).alias("rows")), "registry", batch_id)
+        new_count = minted.get["rows"]
+        self._after(batch_id, "registry")
+        return attach_ids(valid, ids.unionByName(self._stored_ids("registry", batch_id))), new_count
+
+    def _stored_ids(self, store: str, batch_id: int) -> DataFrame:
+        return self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.stores.batch_path(store, batch_id))
 
     def _after(self, batch_id: int, step: str) -> None:
         if self.fault is not None:

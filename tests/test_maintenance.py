@@ -14,7 +14,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tessera.config import IngestConfig
-from tessera.operators import merging
+from tessera.operators import history, merging
 from tessera.operators.identity import lost_identities
 from tessera.plans import jobs
 from tessera.sources.stores import latest_version, list_subdirs
@@ -342,3 +342,21 @@ def test_taking_over_stores(spark, topic, workdir):
     assert_same_rows(spark_rows(spark.read.parquet(f"{second}/public_records")), public)
     for name in ("patient_registry", "audit_history"):
         assert spark.read.parquet(f"{second}/{name}").count() == spark.read.parquet(f"{taken}/{name}").count()
+
+
+def test_taking_over_reads_each_large_store_once(spark, sf0001, workdir, monkeypatch):
+    calls = Counter()
+
+    def counted(owner, name):
+        original = getattr(owner, name)
+
+        def call(*args, **kwargs):
+            calls[name] += 1
+            return original(*args, **kwargs)
+
+        monkeypatch.setattr(owner, name, call)
+
+    counted(history, "compact_audit_history")
+    counted(IngestJob, "_registry_rows")
+    jobs.take_over(spark, sf0001, f"{workdir}/taken", 2)
+    assert calls == {"compact_audit_history": 1, "_registry_rows": 2}  # the registry once for each of two batches
