@@ -258,7 +258,8 @@ def _links_in_large_groups(members: DataFrame) -> DataFrame:
              .mapInArrow(shorten, "key long, content long"))
     smallest = materialize(keyed.groupBy("key").agg(F.min("content").alias("a"), F.max("content").alias("last"))
                            .where("a < last").select("key", "a"), "passage-shortened")
-    links = keyed.join(smallest, "key").where("a < content").select("a", F.col("content").alias("b")).distinct()
+    # Spark's estimate doesn't know that each set has 325 keys, so it would send them all through the driver.
+    links = keyed.hint("merge").join(smallest, "key").where("a < content").select("a", F.col("content").alias("b")).distinct()
 
     return links.unionByName(compare_groups(_blocks(members, repetitive)))
 

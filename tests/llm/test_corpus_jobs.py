@@ -236,7 +236,10 @@ def test_groups_of_passages_lose_no_link(spark, monkeypatch):
     sets = {content: set(np.frombuffer(held, np.uint32).tolist()) for _, _, content, held in rows}
     alike = [(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     members = spark.createDataFrame(rows, "band long, n long, content long, shingles binary")
-    split = [(r.a, r.b) for r in passages._links_in_large_groups(members).collect()]
+    links = passages._links_in_large_groups(members)
+    split = [(r.a, r.b) for r in links.collect()]
+    # The shortened sets meet in a sort-merge join: there are too many for a broadcast.
+    assert "SortMergeJoin [key" in links._jdf.queryExecution().executedPlan().toString()
     whole = members.groupBy("band").agg(F.collect_list(F.struct("content", "shingles")).alias("members"))
     direct = [(r.a, r.b) for r in passages.compare_groups(whole).collect()]
     assert len(alike) > 100
