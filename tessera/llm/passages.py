@@ -27,7 +27,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import utf8
@@ -443,12 +443,14 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             rows = np.repeat(np.arange(batch.num_rows), BANDS)
             yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(0).take(pa.array(rows))], ["band", "content"])
 
-    # Most paragraphs are alone in their bands; only the others take their shingles along.
-    banded = materialize(contents.mapInArrow(bands, "band long, content long"), "passage-bands")
+    # Most paragraphs are alone in their bands; only the others are stored and take their shingles along.
+    company_size = F.count(F.lit(1)).over(Window.partitionBy("band"))
+    banded = materialize(contents.mapInArrow(bands, "band long, content long").withColumn("n", company_size)
+                         .where("n > 1").drop("n"), "passage-bands")
     # Paragraphs that meet in several bands with the same company are compared once.
     company = [F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"),
                F.bit_xor("content").alias("mixed")]
-    shared = (banded.groupBy("band").agg(*company).where("n > 1")
+    shared = (banded.groupBy("band").agg(*company)
               .groupBy("n", "low", "high", "mixed").agg(F.min("band").alias("band")).select("band", "n"))
     met = materialize(banded.join(shared, "band").join(contents, "content"), "passage-met")
     links = []
