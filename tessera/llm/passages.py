@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.words import utf8
 from tessera.operators.components import connected_components
-from tessera.session import materialize
+from tessera.session import materialize, shuffle_files_removed, stored_for_now
 
 PARAGRAPH = 30
 NEARBY = 21
@@ -55,9 +55,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 SALTS = np.random.default_rng(5).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
 
-def shingle_hashes(text: bytes) -> np.ndarray:
-    """A hash for every run of ``SHINGLE`` words, A-Z in lower case."""
-    words = text.lower().split()
+def shingle_hashes(words: list[bytes]) -> np.ndarray:
+    """A hash for every run of ``SHINGLE`` words."""
     count = len(words) - SHINGLE + 1
     if count < 1:
         return np.zeros(0, np.uint64)
@@ -69,22 +68,24 @@ def shingle_hashes(text: bytes) -> np.ndarray:
     return total
 
 
-def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
-    """Word positions at which the paragraphs of a text begin."""
-    count = len(shingles) + SHINGLE - PARAGRAPH
-    if count < 1:
-        return np.zeros(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(shingles[:count], min(NEARBY, count))
+def smallest_nearby(shingles: np.ndarray, nearby: int) -> np.ndarray:
+    """Positions of the smallest shingle among any ``nearby`` neighbours, the first one if it repeats."""
+    lowest = over_runs(shingles, nearby, np.minimum)
+    edge = np.zeros(nearby - 1, np.uint64)
+    found = np.flatnonzero(over_runs(np.concatenate([edge, lowest, edge]), nearby, np.maximum) == shingles)
+    if len(np.unique(shingles[found])) == len(found):
+        return found
+    windows = np.lib.stride_tricks.sliding_window_view(shingles, nearby)
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
 def anchors(shingles: np.ndarray) -> np.ndarray:
-    """Positions of the paragraph starts and of the smallest shingle among any ``NEARBY`` neighbours."""
-    starts = paragraph_starts(shingles)
-    if len(shingles) < FULL:
-        return starts
-    windows = np.lib.stride_tricks.sliding_window_view(shingles, NEARBY)
-    return np.union1d(starts, windows.argmin(axis=1) + np.arange(len(windows)))
+    """Positions of the smallest shingle among any ``NEARBY`` neighbours, and among all places where a short text has paragraphs."""
+    count = len(shingles) + SHINGLE - PARAGRAPH
+    if count < 1:
+        return np.zeros(0, np.int64)
+    found = smallest_nearby(shingles, NEARBY)
+    return found if count >= NEARBY else np.union1d(found, shingles[:count].argmin())
 
 
 def over_runs(values: np.ndarray, length: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -111,16 +112,19 @@ def shared_everywhere(shingles: np.ndarray, repeated: np.ndarray) -> np.ndarray:
     return np.flatnonzero(over_runs(np.isin(smallest, repeated), FULL - NEARBY + 1, np.logical_and))
 
 
-def line_sets(text: bytes, shingles: np.ndarray) -> list[tuple[int, int, int, bytes | None]]:
-    """Start, end, content and distinct shingles of each line with words; lines too short for a shingle have none."""
+def line_content(words: list[bytes]) -> int:
+    """A hash of a line's words; it differs from that of a passage of the same words."""
+    return xxhash.xxh3_64_intdigest(b" ".join(words), 1) - (1 << 63)
+
+
+def lines(text: bytes) -> list[tuple[int, int, int]]:
+    """Start, end and content of each line with words."""
     found, start = [], 0
-    for line in text.lower().split(b"\n"):
+    for line in text.split(b"\n"):
         words = line.split()
         if words:
-            end = start + len(words)
-            held = np.unique((shingles[start:end - SHINGLE + 1] >> np.uint64(32)).astype(np.uint32)).tobytes() if len(words) >= SHINGLE else None
-            found.append((start, end, xxhash.xxh3_64_intdigest(b" ".join(words), 1) - (1 << 63), held))
-            start = end
+            found.append((start, start + len(words), line_content(words)))
+            start += len(words)
     return found
 
 
@@ -320,7 +324,7 @@ def _repeated_starts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             keys, ids, starts = [np.zeros(0, np.uint64)], [], []
             for number, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
-                shingles = shingle_hashes(text)
+                shingles = shingle_hashes(text.lower().split())
                 found = anchors(shingles)
                 keys.append(shingles[found])
                 ids.append(np.full(len(found), number))
@@ -369,15 +373,13 @@ def _passage_ends(packed: DataFrame) -> DataFrame:
 
 
 def _paragraphs(source: DataFrame) -> DataFrame:
-    """``id``, ``start``, ``end``, ``content``, ``shingles`` and ``line`` of all paragraphs.
+    """``id``, ``start``, ``end``, ``content``, ``line`` and ``compared`` of all paragraphs.
 
-    Paragraphs of equal content are copies.  Those without ``shingles`` are not
-    compared any further.
+    Paragraphs of equal content are copies.  Those that aren't ``compared`` are
+    not searched for similar ones.
     """
     buckets = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    starts = materialize(_repeated_starts(source), "passage-starts")
-    rows_schema = pa.schema([("id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("content", pa.int64()),
-                             ("shingles", pa.binary()), ("line", pa.bool_())])
+    rows_schema = pa.schema([("id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("content", pa.int64()), ("line", pa.bool_())])
     runs_schema = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in ("keys", "ids", "starts", "before", "after"))])
 
     def both(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -390,16 +392,19 @@ def _paragraphs(source: DataFrame) -> DataFrame:
         for batch in batches:
             rows, runs = [], []
             for number, text, found in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist()):
-                shingles = shingle_hashes(text)
-                rows += [(number, *line, True) for line in line_sets(text, shingles)]
-                found = np.sort(np.array(found or [], np.int64))
+                text = text.lower()
+                rows += [(number, *line, True) for line in lines(text)]
+                if not found:
+                    continue
+                shingles = shingle_hashes(text.split())
+                found = np.sort(np.array(found, np.int64))
                 found = found[found < len(shingles)]  # rows that share an id share their starts
                 if not len(found) or len(shingles) < FULL:
                     continue
                 keys, repeated = passage_keys(shingles), shingles[found]
                 found = found[found < len(keys)]
-                rows += [(number, start, start + PARAGRAPH, content, held, False) for start, content, held in
-                         zip(found.tolist(), keys[found].view(np.int64).tolist(), paragraph_shingles(shingles, found))]
+                rows += [(number, start, start + PARAGRAPH, content, False)
+                         for start, content in zip(found.tolist(), keys[found].view(np.int64).tolist())]
                 at = shared_everywhere(shingles, repeated)
                 around = np.concatenate([[0], (shingles >> np.uint64(32)).astype(np.uint32) | np.uint32(1), [0]]).astype(np.uint32)
                 # Paragraphs listed above are marked by a negative start.
@@ -411,13 +416,51 @@ def _paragraphs(source: DataFrame) -> DataFrame:
                 keys, ids, places, before, after = map(np.concatenate, zip(*runs))
                 yield both(deal_out(buckets, keys, ids=ids, starts=places, before=before, after=after))
 
-    described = materialize(source.join(starts, "id", "left").mapInArrow(
-        describe, "id long, start int, end int, content long, shingles binary, line boolean, "
-                  "bucket int, keys binary, ids binary, starts binary, before binary, after binary"), "passage-paragraphs")
-    ends = materialize(_passage_ends(described.where("bucket is not null").select(*runs_schema.names)), "passage-ends")
-    return described.where("bucket is null").select(*rows_schema.names).unionByName(
-        ends.select("id", "start", (F.col("start") + PARAGRAPH).alias("end"), "content",
-                    F.lit(None).cast("binary").alias("shingles"), F.lit(False).alias("line")))
+    starts = materialize(_repeated_starts(source), "passage-starts")
+    described = source.join(starts, "id", "left").mapInArrow(
+        describe, "id long, start int, end int, content long, line boolean, "
+                  "bucket int, keys binary, ids binary, starts binary, before binary, after binary")
+    # The runs of words take most of the room and are only needed here.
+    with stored_for_now(described, "passage-runs") as stored:
+        ends = _passage_ends(stored.where("bucket is not null").select(*runs_schema.names))
+        long_enough = ~F.col("line") | (F.col("end") - F.col("start") >= SHINGLE)
+        return materialize(stored.where("bucket is null").select(*rows_schema.names, long_enough.alias("compared")).unionByName(
+            ends.select("id", "start", (F.col("start") + PARAGRAPH).alias("end"), "content",
+                        F.lit(False).alias("line"), F.lit(False).alias("compared"))), "passage-paragraphs")
+
+
+def _shingles(source: DataFrame, contents: DataFrame) -> DataFrame:
+    """``content``, ``shingles`` and ``line`` of some contents, read from the text in which each one is ``first``.
+
+    Shingles take more room than the texts, so they are not stored for all paragraphs.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch.column(1)
+            lengths = places.value_lengths().to_numpy(zero_copy_only=False)
+            start, end, content, line = (places.flatten().field(name).to_numpy(zero_copy_only=False) for name in ("start", "end", "content", "line"))
+            found, sets = [np.zeros(0, np.int64)], []
+            for text, last, length in zip(utf8(batch.column(0)), np.cumsum(lengths), lengths):
+                words = text.lower().split()
+                shingles, own = shingle_hashes(words), np.arange(last - length, last)
+                own = own[end[own] <= len(words)]  # another text may share the id
+                passages = own[~line[own]]
+                if len(passages):
+                    passages = passages[passage_keys(shingles)[start[passages]].view(np.int64) == content[passages]]
+                    found.append(passages)
+                    sets += paragraph_shingles(shingles, start[passages])
+                short = (shingles >> np.uint64(32)).astype(np.uint32)
+                whole = [at for at in own[line[own]].tolist() if line_content(words[start[at]:end[at]]) == content[at]]
+                found.append(np.array(whole, np.int64))
+                sets += [np.unique(short[start[at]:end[at] - SHINGLE + 1]).tobytes() for at in whole]
+            found = np.concatenate(found)
+            yield pa.RecordBatch.from_arrays([pa.array(content[found]), pa.array(sets, pa.binary()), pa.array(line[found].astype(bool))],
+                                             ["content", "shingles", "line"])
+
+    places = contents.groupBy(F.col("first.id").alias("id")).agg(
+        F.collect_list(F.struct("first.start", "first.end", "content", "line")).alias("places"))
+    return source.join(places, "id").select("text", "places").mapInArrow(read, "content long, shingles binary, line boolean")
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -432,9 +475,20 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     or text have no paragraphs.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    paragraphs = _paragraphs(source)
-    contents = (paragraphs.where("shingles is not null").groupBy("content")
-                .agg(F.first("shingles").alias("shingles"), F.first("line").alias("line")))
+    with shuffle_files_removed(docs.sparkSession):
+        paragraphs = _paragraphs(source)
+        contents = materialize(paragraphs.groupBy("content").agg(
+            F.min(F.struct("id", "start", "end")).alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("copies"),
+            F.bool_or("line").alias("line"), F.bool_or("compared").alias("compared")), "passage-contents")
+        labelled = _labelled(contents, connected_components(_similar_contents(source, contents.where("compared"))))
+    return (paragraphs.select("id", "start", "end", "content", "line").join(labelled, "content")
+            .select("id", "start", "end",
+                    F.concat_ws(":", "first.id", "first.start", F.when(F.col("line"), "line")).alias("class_id"), "copies",
+                    (F.struct("id", "start") == F.col("first")).alias("kept")))
+
+
+def _similar_contents(source: DataFrame, contents: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar contents."""
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -443,31 +497,32 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             rows = np.repeat(np.arange(batch.num_rows), BANDS)
             yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(0).take(pa.array(rows))], ["band", "content"])
 
-    # Most paragraphs are alone in their bands; only the others are stored and take their shingles along.
+    # Most paragraphs are alone in their bands; only the others are stored, and read again for their shingles.
     company_size = F.count(F.lit(1)).over(Window.partitionBy("band"))
-    banded = materialize(contents.mapInArrow(bands, "band long, content long").withColumn("n", company_size)
+    banded = materialize(_shingles(source, contents).mapInArrow(bands, "band long, content long").withColumn("n", company_size)
                          .where("n > 1").drop("n"), "passage-bands")
     # Paragraphs that meet in several bands with the same company are compared once.
     company = [F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"),
                F.bit_xor("content").alias("mixed")]
     shared = (banded.groupBy("band").agg(*company)
               .groupBy("n", "low", "high", "mixed").agg(F.min("band").alias("band")).select("band", "n"))
-    met = materialize(banded.join(shared, "band").join(contents, "content"), "passage-met")
+    accompanied = contents.join(banded.select("content").distinct(), "content", "left_semi")
+    with stored_for_now(_shingles(source, accompanied), "passage-shingles") as shingles:
+        met = materialize(banded.join(shared, "band").join(shingles, "content"), "passage-met")
     links = []
     for kind, compare, in_large_groups in ((~F.col("line"), group_links, _links_in_large_groups),
                                            (F.col("line"), line_group_links, _links_in_large_line_groups)):
         groups = (met.where(kind & (F.col("n") <= DIRECT_GROUP))
                   .groupBy("band").agg(F.collect_list(F.struct("content", "shingles")).alias("members")))
         links += [compare_groups(groups, compare), in_large_groups(met.where(kind & (F.col("n") > DIRECT_GROUP)))]
-    roots = connected_components(reduce(DataFrame.unionByName, links))
-    first = F.min(F.struct("id", "start"))
-    known = paragraphs.groupBy("content").agg(first.alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("copies"))
-    rooted = known.join(roots, F.col("content") == F.col("node"), "left").withColumn("root", F.coalesce("root", "content"))
+    return reduce(DataFrame.unionByName, links)
+
+
+def _labelled(contents: DataFrame, roots: DataFrame) -> DataFrame:
+    """``content``, with ``first`` and ``copies`` of its class, where several documents hold the class."""
+    rooted = (contents.select("content", F.struct("first.id", "first.start").alias("first"), "last", "copies")
+              .join(roots, F.col("content") == F.col("node"), "left").withColumn("root", F.coalesce("root", "content")))
     classes = materialize(rooted.groupBy("root").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("copies").alias("copies")), "passage-classes")
-    labelled = materialize(rooted.select("content", "root").join(classes.where("first.id < last"), "root")
-                           .select("content", "first", "copies"), "passage-labels")
-    return (paragraphs.select("id", "start", "end", "content", "line").join(labelled, "content")
-            .select("id", "start", "end",
-                    F.concat_ws(":", "first.id", "first.start", F.when(F.col("line"), "line")).alias("class_id"), "copies",
-                    (F.struct("id", "start") == F.col("first")).alias("kept")))
+    return materialize(rooted.select("content", "root").join(classes.where("first.id < last"), "root")
+                       .select("content", "first", "copies"), "passage-labels")

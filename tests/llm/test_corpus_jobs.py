@@ -22,6 +22,7 @@ from tessera.llm.contamination import contaminated
 from tessera.llm.mixing import mix_sources
 from tessera.llm.quality import quality_verdicts, text_statistics
 from tessera.llm.sharding import shard_by_bytes
+from tessera.session import shared_dir
 
 RNG = random.Random(11)
 SYLLABLES = "ba ke li mo nu sa te vi ro za".split()
@@ -200,6 +201,21 @@ def test_shared_lines_and_short_passages(spark):
             assert covered >= set(range(25, 25 + len(run.split())))
 
 
+def test_shared_passages_store_less_than_their_shingles(spark):
+    shared, words = prose(60, 500), 1500
+    texts = [prose(words, 501 + i) + " " + shared for i in range(200)]
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup)
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    earlier = set(folder.iterdir())
+    found = passages.shared_passages(documents(spark, texts))
+    stored = sum(f.stat().st_size for d in set(folder.iterdir()) - earlier for f in d.rglob("*.parquet"))
+    assert stored < 4 * words * len(texts)  # four bytes for the shingle at each word
+    assert spark.conf.get(cleanup) == before
+    covered = {(r.id, at) for r in found.collect() for at in range(r.start, r.end)}
+    assert covered >= {(i, at) for i in range(len(texts)) for at in range(words, words + 60)}
+
+
 def test_large_groups_of_lines_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(passages, "DIRECT_GROUP", 8)
     rows = passage_groups(random.Random(7), 4)
