@@ -22,10 +22,11 @@ see :func:`_links_in_large_groups` and :func:`_links_in_large_line_groups`.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,8 +49,11 @@ FULL = PARAGRAPH - SHINGLE + 1
 # Paragraphs under one band key that are compared in one step; larger groups are split.
 DIRECT_GROUP = 1024
 
-# Groups compared in one vectorised step.
-STEP_GROUPS = 500
+# Bytes of shingles in groups that are compared in one vectorised step.
+STEP_BYTES = 1 << 20
+
+# Mixed shingles computed in one vectorised step; so many fit a processor's cache.
+STEP_SHINGLES = 1 << 15
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SALTS = np.random.default_rng(5).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
@@ -60,10 +64,11 @@ def shingle_hashes(words: list[bytes]) -> np.ndarray:
     count = len(words) - SHINGLE + 1
     if count < 1:
         return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64)
     total = np.zeros(count, np.uint64)
     for i in range(SHINGLE):
-        total = (total ^ hashes[i:i + count]) * MIX
+        total ^= hashes[i:i + count]
+        total *= MIX
         total ^= total >> np.uint64(29)
     return total
 
@@ -73,7 +78,8 @@ def smallest_nearby(shingles: np.ndarray, nearby: int) -> np.ndarray:
     lowest = over_runs(shingles, nearby, np.minimum)
     edge = np.zeros(nearby - 1, np.uint64)
     found = np.flatnonzero(over_runs(np.concatenate([edge, lowest, edge]), nearby, np.maximum) == shingles)
-    if len(np.unique(shingles[found])) == len(found):
+    ordered = np.sort(shingles[found])
+    if not (ordered[1:] == ordered[:-1]).any():
         return found
     windows = np.lib.stride_tricks.sliding_window_view(shingles, nearby)
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
@@ -89,11 +95,11 @@ def anchors(shingles: np.ndarray) -> np.ndarray:
 
 
 def over_runs(values: np.ndarray, length: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """``combine`` over every run of ``length`` values, in steps that double the run; runs may overlap in the last one."""
+    """``combine`` over every run of ``length`` values in a row, in steps that double the run; runs may overlap in the last one."""
     width = 1
     while width < length:
         step = min(width, length - width)
-        values, width = combine(values[:-step], values[step:]), width + step
+        values, width = combine(values[..., :-step], values[..., step:]), width + step
     return values
 
 
@@ -109,7 +115,12 @@ def shared_everywhere(shingles: np.ndarray, repeated: np.ndarray) -> np.ndarray:
     the words around it, so no run that occurs elsewhere too is left out.
     """
     smallest = over_runs(shingles, NEARBY, np.minimum)
-    return np.flatnonzero(over_runs(np.isin(smallest, repeated), FULL - NEARBY + 1, np.logical_and))
+    return np.flatnonzero(over_runs(among(smallest, np.sort(repeated)), FULL - NEARBY + 1, np.logical_and))
+
+
+def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the ``ordered`` ones, of which there is at least one."""
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
 def line_content(words: list[bytes]) -> int:
@@ -117,32 +128,52 @@ def line_content(words: list[bytes]) -> int:
     return xxhash.xxh3_64_intdigest(b" ".join(words), 1) - (1 << 63)
 
 
-def lines(text: bytes) -> list[tuple[int, int, int]]:
-    """Start, end and content of each line with words."""
-    found, start = [], 0
+def words_and_lines(text: bytes) -> tuple[list[bytes], list[tuple[int, int, int]]]:
+    """The words of a text, and start, end and content of each line with words."""
+    words, found = [], []
     for line in text.split(b"\n"):
-        words = line.split()
-        if words:
-            found.append((start, start + len(words), line_content(words)))
-            start += len(words)
-    return found
+        held = line.split()
+        if held:
+            found.append((len(words), len(words) + len(held), line_content(held)))
+            words += held
+    return words, found
 
 
 def paragraph_shingles(shingles: np.ndarray, starts: np.ndarray) -> list[bytes]:
     """The distinct shingles of each paragraph, in order; 32 bits of a hash tell these few apart."""
     sets = np.sort((shingles[starts[:, None] + np.arange(FULL)] >> np.uint64(32)).astype(np.uint32), axis=1)
     repeats = (sets[:, 1:] == sets[:, :-1]).any(axis=1)
-    return [(np.unique(held) if repeated else held).tobytes() for held, repeated in zip(sets, repeats)]
+    return [(distinct(held) if repeated else held).tobytes() for held, repeated in zip(sets, repeats)]
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order; on short arrays several times faster than ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
 
-def band_keys(held: list[bytes]) -> np.ndarray:
-    """A row of keys per set of shingles: one for each band of its MinHash signature."""
-    shingles, starts = flat_sets(held)
-    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(held), 1))
-    for number, salt in enumerate(SALTS if len(held) else []):
-        mixed = shingles * salt
+def smallest_mixed(shingles: np.ndarray, passages: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A row for each value of a MinHash signature, with a column for each passage and then for each line of a text.
+
+    Passages are given by their starts, lines by the starts and ends of their shingles.
+    """
+    short = np.append(shingles >> np.uint64(32), np.uint64(0))  # a line may end where the shingles do
+    borders, rows = np.stack([starts, ends], axis=1).reshape(-1), []
+    step = max(1, STEP_SHINGLES // len(short))
+    for at in range(0, len(SALTS), step):
+        mixed = short * SALTS[at:at + step, None]
         mixed ^= mixed >> np.uint64(32)
-        keys[:, number // ROWS] = (keys[:, number // ROWS] ^ np.minimum.reduceat(mixed, starts)) * MIX
+        found = [over_runs(mixed, FULL, np.minimum)[:, passages]] if len(passages) else []
+        found += [np.minimum.reduceat(mixed, borders, axis=1)[:, ::2]] if len(borders) else []
+        rows.append(np.concatenate(found, axis=1))
+    return np.concatenate(rows)
+
+
+def band_keys(signatures: np.ndarray) -> np.ndarray:
+    """A row of keys per band, for signatures that are columns."""
+    keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], signatures.shape[1], axis=1)
+    for number, values in enumerate(signatures):
+        keys[number // ROWS] = (keys[number // ROWS] ^ values) * MIX
     return keys.view(np.int64)
 
 
@@ -160,73 +191,65 @@ def shingle_table(held: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return table, sizes
 
 
-def similar(table: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether the Jaccard similarity of rows ``a`` and ``b`` is at least ``SIMILAR``."""
-    both = np.sort(np.concatenate([table[a], table[b]], axis=1), axis=1)
-    unused = FULL - np.maximum(sizes[a], sizes[b])
-    shared = (both[:, 1:] == both[:, :-1]).sum(axis=1) - unused
-    return shared >= SIMILAR * (sizes[a] + sizes[b] - shared)
-
+def similar(shingles: np.ndarray, places: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the Jaccard similarity of sets ``a`` and ``b`` is at least ``SIMILAR``; equal entries of ``a`` follow each other.
 
-def similar_links(rows: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect all rows within reach of each other, as few as a spanning tree needs.
-
-    ``near`` tells which of some rows are similar to a given one.
+    ``shingles`` holds all sets in one row, each in order, and ``places`` where they begin and the last one ends.
     """
-    links = []
-    while len(rows) > 1:
-        queue, rows = [rows[0]], rows[1:]
-        while queue and len(rows):
-            at = queue.pop()
-            found = near(at, rows)
-            links += [(at, row) for row in rows[found]]
-            queue += list(rows[found])
-            rows = rows[~found]
-    return links
+    sizes = np.diff(places)
+    new = np.append(True, a[1:] != a[:-1])
+
+    def numbered(sets: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles of some sets, each with a number before it, and where the sets begin."""
+        starts = np.cumsum(sizes[sets]) - sizes[sets]
+        at = np.arange(sizes[sets].sum()) + np.repeat(places[sets] - starts, sizes[sets])
+        return shingles[at] | np.repeat(numbers.astype(np.uint64) << np.uint64(32), sizes[sets]), starts
+
+    # With these numbers, a shingle of ``b`` is only found in its own ``a``.
+    ordered, _ = numbered(a[new], np.arange(new.sum()))
+    searched, starts = numbered(b, np.cumsum(new) - 1)
+    shared = np.add.reduceat(among(searched, ordered), starts, dtype=np.int64)
+    return shared >= SIMILAR * (sizes[a] + sizes[b] - shared)
 
 
 def group_links(groups: pa.ListArray) -> np.ndarray:
-    """Pairs of ``content`` that connect the similar members of each group."""
+    """Pairs of ``content`` that connect the similar members of each group, as few as spanning trees need.
+
+    In each round one member of every group is compared with those not yet
+    reached: a reached one if there is any, else the first.
+    """
     members, lengths = groups.flatten(), groups.value_lengths().to_numpy(zero_copy_only=False)
-    table, sizes = shingle_table(members.field("shingles").to_pylist())
-    starts = np.cumsum(lengths) - lengths
-    first, own = np.repeat(starts, lengths), np.arange(len(table))
-    near = similar(table, sizes, first, own)
-    # In most groups all members are like the first one, which connects them; the others are searched.
-    whole = np.logical_and.reduceat(near, starts)
-    star = np.repeat(whole, lengths) & (first != own)
-    links = [np.stack([first[star], own[star]], axis=1)]
-    for start, length in zip(starts[~whole & (lengths > 2)], lengths[~whole & (lengths > 2)]):
-        found = similar_links(own[start:start + length], lambda at, rows: similar(table, sizes, np.full(len(rows), at), rows))
-        links.append(np.array(found, np.int64).reshape(-1, 2))
+    shingles, places = flat_sets(members.field("shingles").to_pylist())
+    places = np.append(places, len(shingles))
+    group, rows = np.repeat(np.arange(len(lengths)), lengths), np.arange(len(members))
+    reached, links = np.zeros(len(rows), bool), [np.zeros((0, 2), np.int64)]
+    while len(rows):
+        starts = np.flatnonzero(np.append(True, group[rows[1:]] != group[rows[:-1]]))
+        sizes = np.diff(np.append(starts, len(rows)))
+        chosen = np.repeat(np.minimum.reduceat(np.where(reached[rows], rows, rows + len(members)), starts) % len(members), sizes)
+        reached[chosen] = True
+        a, b = chosen[~reached[rows]], rows[~reached[rows]]
+        if not len(b):
+            break
+        found = similar(shingles, places, a, b)
+        links.append(np.stack([a[found], b[found]], axis=1))
+        reached[b[found]] = True
+        unfinished = np.repeat(np.logical_or.reduceat(~reached[rows], starts), sizes)
+        rows = rows[unfinished & (rows != chosen)]
     return members.field("content").to_numpy()[np.concatenate(links)]
 
 
-def similar_sets(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-    """Whether the Jaccard similarity of a set and each of the others, of any size, is at least ``SIMILAR``."""
-    sizes = np.fromiter(map(len, others), np.int64, len(others))
-    shared = np.add.reduceat(np.isin(np.concatenate(others), one), np.cumsum(sizes) - sizes, dtype=np.int64)
-    return shared >= SIMILAR * (sizes + len(one) - shared)
-
-
-def line_group_links(groups: pa.ListArray) -> np.ndarray:
-    """Pairs of ``content`` that connect the similar lines of each group."""
-    links = [np.zeros((0, 2), np.int64)]
-    for members in groups:
-        contents = members.values.field("content").to_numpy()
-        sets = [np.frombuffer(held, np.uint32) for held in members.values.field("shingles").to_pylist()]
-        found = similar_links(np.arange(len(sets)), lambda at, rows: similar_sets(sets[at], [sets[row] for row in rows]))
-        links.append(contents[np.array(found, np.int64).reshape(-1, 2)])
-    return np.concatenate(links)
-
-
-def compare_groups(groups: DataFrame, links: Callable[[pa.ListArray], np.ndarray] = group_links) -> DataFrame:
+def compare_groups(groups: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between similar paragraphs of each row's ``members``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, STEP_GROUPS):
-                pairs = links(batch.column(0).slice(at, STEP_GROUPS))
+            held = batch.column(0)
+            sizes = pc.binary_length(held.flatten().field("shingles")).to_numpy(zero_copy_only=False).astype(np.int64)
+            step = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(held.value_lengths()))[:-1]] // STEP_BYTES
+            borders = [0, *np.flatnonzero(np.diff(step)) + 1, len(held)]
+            for start, end in pairwise(borders):
+                pairs = group_links(held.slice(start, end - start))
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return groups.select("members").mapInArrow(compare, "a long, b long")
@@ -294,15 +317,16 @@ def _links_in_large_line_groups(members: DataFrame) -> DataFrame:
 
     def liken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [bool(similar_sets(np.frombuffer(one, np.uint32), [np.frombuffer(other, np.uint32)])[0])
-                    for one, other in zip(batch.column(3).to_pylist(), batch.column(5).to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(near, pa.bool_())],
+            shingles, places = flat_sets(batch.column(3).to_pylist() + batch.column(5).to_pylist())
+            own = np.arange(batch.num_rows)
+            near = similar(shingles, np.append(places, len(shingles)), own, own + len(own)) if len(own) else own.astype(bool)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(near)],
                                              ["band", "n", "content", "shingles", "a", "near"])
 
     likened = materialize(paired.mapInArrow(liken, "band long, n long, content long, shingles binary, a long, near boolean"),
                           "passage-lines")
     return (likened.where("near").select("a", F.col("content").alias("b"))
-            .unionByName(compare_groups(_blocks(likened, ~F.col("near")), line_group_links)))
+            .unionByName(compare_groups(_blocks(likened, ~F.col("near")))))
 
 
 def deal_out(buckets: int, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
@@ -390,29 +414,34 @@ def _paragraphs(source: DataFrame) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, runs = [], []
+            whole, passages, runs = [], [], []
             for number, text, found in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist()):
-                text = text.lower()
-                rows += [(number, *line, True) for line in lines(text)]
+                words, lines = words_and_lines(text.lower())
+                whole += [(number, *line, True) for line in lines]
                 if not found:
                     continue
-                shingles = shingle_hashes(text.split())
+                shingles = shingle_hashes(words)
                 found = np.sort(np.array(found, np.int64))
                 found = found[found < len(shingles)]  # rows that share an id share their starts
                 if not len(found) or len(shingles) < FULL:
                     continue
                 keys, repeated = passage_keys(shingles), shingles[found]
                 found = found[found < len(keys)]
-                rows += [(number, start, start + PARAGRAPH, content, False)
-                         for start, content in zip(found.tolist(), keys[found].view(np.int64).tolist())]
+                passages.append((np.full(len(found), number), found, keys[found]))
                 at = shared_everywhere(shingles, repeated)
                 around = np.concatenate([[0], (shingles >> np.uint64(32)).astype(np.uint32) | np.uint32(1), [0]]).astype(np.uint32)
                 # Paragraphs listed above are marked by a negative start.
-                runs.append((keys[at], np.full(len(at), number), np.where(np.isin(at, found), ~at, at).astype(np.int32),
+                listed = np.zeros(len(keys), bool)
+                listed[found] = True
+                runs.append((keys[at], np.full(len(at), number), np.where(listed[at], ~at, at).astype(np.int32),
                              around[at], around[at + FULL + 1]))
-            columns = list(zip(*rows)) or [()] * len(rows_schema)
+            columns = list(zip(*whole)) or [()] * len(rows_schema)
             yield both(pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, rows_schema)], schema=rows_schema))
             if runs:
+                ids, starts, contents = map(np.concatenate, zip(*passages))
+                columns = ids, starts, starts + PARAGRAPH, contents.view(np.int64), np.zeros(len(ids), bool)
+                yield both(pa.RecordBatch.from_arrays([pa.array(c.astype(f.type.to_pandas_dtype())) for c, f in zip(columns, rows_schema)],
+                                                      schema=rows_schema))
                 keys, ids, places, before, after = map(np.concatenate, zip(*runs))
                 yield both(deal_out(buckets, keys, ids=ids, starts=places, before=before, after=after))
 
@@ -429,38 +458,68 @@ def _paragraphs(source: DataFrame) -> DataFrame:
                         F.lit(False).alias("line"), F.lit(False).alias("compared"))), "passage-paragraphs")
 
 
+def _texts_with(source: DataFrame, contents: DataFrame) -> DataFrame:
+    """``text``, and the ``places`` of those contents of which it is the ``first`` text."""
+    places = contents.groupBy(F.col("first.id").alias("id")).agg(
+        F.collect_list(F.struct("first.start", "first.end", "content", "line")).alias("places"))
+    return source.join(places, "id").select("text", "places")
+
+
+def read_places(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text its shingles, the starts of its passages, the starts and ends of the shingles of its lines, and all their contents."""
+    places = batch.column(1)
+    lengths = places.value_lengths().to_numpy(zero_copy_only=False)
+    start, end, content, line = (places.flatten().field(name).to_numpy(zero_copy_only=False) for name in ("start", "end", "content", "line"))
+    for text, last, length in zip(utf8(batch.column(0)), np.cumsum(lengths), lengths):
+        words = text.lower().split()
+        shingles, own = shingle_hashes(words), np.arange(last - length, last)
+        own = own[end[own] <= len(words)]  # another text may share the id
+        passages = own[~line[own]]
+        if len(passages):
+            passages = passages[passage_keys(shingles)[start[passages]].view(np.int64) == content[passages]]
+        whole = np.array([at for at in own[line[own]].tolist() if line_content(words[start[at]:end[at]]) == content[at]], np.int64)
+        if len(passages) or len(whole):
+            yield shingles, start[passages], start[whole], end[whole] - SHINGLE + 1, content[np.concatenate([passages, whole])]
+
+
 def _shingles(source: DataFrame, contents: DataFrame) -> DataFrame:
-    """``content``, ``shingles`` and ``line`` of some contents, read from the text in which each one is ``first``.
+    """``content``, ``shingles`` and ``line`` of some contents, read from the texts.
 
     Shingles take more room than the texts, so they are not stored for all paragraphs.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = batch.column(1)
-            lengths = places.value_lengths().to_numpy(zero_copy_only=False)
-            start, end, content, line = (places.flatten().field(name).to_numpy(zero_copy_only=False) for name in ("start", "end", "content", "line"))
-            found, sets = [np.zeros(0, np.int64)], []
-            for text, last, length in zip(utf8(batch.column(0)), np.cumsum(lengths), lengths):
-                words = text.lower().split()
-                shingles, own = shingle_hashes(words), np.arange(last - length, last)
-                own = own[end[own] <= len(words)]  # another text may share the id
-                passages = own[~line[own]]
-                if len(passages):
-                    passages = passages[passage_keys(shingles)[start[passages]].view(np.int64) == content[passages]]
-                    found.append(passages)
-                    sets += paragraph_shingles(shingles, start[passages])
+            found, for_lines, sets = [], [], []
+            for shingles, passages, starts, ends, content in read_places(batch):
+                found.append(content)
+                for_lines.append(np.arange(len(content)) >= len(passages))
+                sets += paragraph_shingles(shingles, passages) if len(passages) else []
                 short = (shingles >> np.uint64(32)).astype(np.uint32)
-                whole = [at for at in own[line[own]].tolist() if line_content(words[start[at]:end[at]]) == content[at]]
-                found.append(np.array(whole, np.int64))
-                sets += [np.unique(short[start[at]:end[at] - SHINGLE + 1]).tobytes() for at in whole]
-            found = np.concatenate(found)
-            yield pa.RecordBatch.from_arrays([pa.array(content[found]), pa.array(sets, pa.binary()), pa.array(line[found].astype(bool))],
-                                             ["content", "shingles", "line"])
+                sets += [distinct(short[start:end]).tobytes() for start, end in zip(starts, ends)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(sets, pa.binary()), pa.array(np.concatenate(for_lines))],
+                                                 ["content", "shingles", "line"])
+
+    return _texts_with(source, contents).mapInArrow(read, "content long, shingles binary, line boolean")
 
-    places = contents.groupBy(F.col("first.id").alias("id")).agg(
-        F.collect_list(F.struct("first.start", "first.end", "content", "line")).alias("places"))
-    return source.join(places, "id").select("text", "places").mapInArrow(read, "content long, shingles binary, line boolean")
+
+def _bands(source: DataFrame, contents: DataFrame) -> DataFrame:
+    """``band`` and ``content``: the keys under which similar contents meet, read from the texts."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, for_lines, signatures = [], [], []
+            for shingles, passages, starts, ends, content in read_places(batch):
+                found.append(content)
+                for_lines.append(np.arange(len(content)) >= len(passages))
+                signatures.append(smallest_mixed(shingles, passages, starts, ends))
+            if found:
+                # Lines have band keys of their own.
+                keys = band_keys(np.concatenate(signatures, axis=1)) ^ np.concatenate(for_lines)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1)), pa.array(np.tile(np.concatenate(found), BANDS))], ["band", "content"])
+
+    return _texts_with(source, contents).mapInArrow(read, "band long, content long")
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -489,18 +548,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _similar_contents(source: DataFrame, contents: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar contents."""
-
-    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Lines have band keys of their own.
-            keys = (band_keys(batch.column(1).to_pylist()) ^ np.asarray(batch.column(2).to_pylist(), np.int64)[:, None]).reshape(-1)
-            rows = np.repeat(np.arange(batch.num_rows), BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(0).take(pa.array(rows))], ["band", "content"])
-
     # Most paragraphs are alone in their bands; only the others are stored, and read again for their shingles.
     company_size = F.count(F.lit(1)).over(Window.partitionBy("band"))
-    banded = materialize(_shingles(source, contents).mapInArrow(bands, "band long, content long").withColumn("n", company_size)
-                         .where("n > 1").drop("n"), "passage-bands")
+    banded = materialize(_bands(source, contents).withColumn("n", company_size).where("n > 1").drop("n"), "passage-bands")
     # Paragraphs that meet in several bands with the same company are compared once.
     company = [F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"),
                F.bit_xor("content").alias("mixed")]
@@ -509,20 +559,19 @@ def _similar_contents(source: DataFrame, contents: DataFrame) -> DataFrame:
     accompanied = contents.join(banded.select("content").distinct(), "content", "left_semi")
     with stored_for_now(_shingles(source, accompanied), "passage-shingles") as shingles:
         met = materialize(banded.join(shared, "band").join(shingles, "content"), "passage-met")
-    links = []
-    for kind, compare, in_large_groups in ((~F.col("line"), group_links, _links_in_large_groups),
-                                           (F.col("line"), line_group_links, _links_in_large_line_groups)):
-        groups = (met.where(kind & (F.col("n") <= DIRECT_GROUP))
-                  .groupBy("band").agg(F.collect_list(F.struct("content", "shingles")).alias("members")))
-        links += [compare_groups(groups, compare), in_large_groups(met.where(kind & (F.col("n") > DIRECT_GROUP)))]
-    return reduce(DataFrame.unionByName, links)
+    groups = met.where(F.col("n") <= DIRECT_GROUP).groupBy("band", "line").agg(F.collect_list(F.struct("content", "shingles")).alias("members"))
+    large = met.where(F.col("n") > DIRECT_GROUP)
+    return (compare_groups(groups).unionByName(_links_in_large_groups(large.where(~F.col("line"))))
+            .unionByName(_links_in_large_line_groups(large.where("line"))))
 
 
 def _labelled(contents: DataFrame, roots: DataFrame) -> DataFrame:
     """``content``, with ``first`` and ``copies`` of its class, where several documents hold the class."""
-    rooted = (contents.select("content", F.struct("first.id", "first.start").alias("first"), "last", "copies")
-              .join(roots, F.col("content") == F.col("node"), "left").withColumn("root", F.coalesce("root", "content")))
-    classes = materialize(rooted.groupBy("root").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("copies").alias("copies")), "passage-classes")
-    return materialize(rooted.select("content", "root").join(classes.where("first.id < last"), "root")
-                       .select("content", "first", "copies"), "passage-labels")
+    contents = contents.select("content", F.struct("first.id", "first.start").alias("first"), "last", "copies")
+    roots = materialize(roots, "passage-roots")
+    linked = materialize(contents.join(roots, F.col("content") == F.col("node")).drop("node"), "passage-linked")
+    classes = linked.groupBy("root").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("copies").alias("copies"))
+    # Most contents are linked to no other and stand in one document, so they need no grouping.
+    alone = contents.where("first.id < last").join(roots, F.col("content") == F.col("node"), "left_anti")
+    return materialize(linked.select("content", "root").join(classes.where("first.id < last"), "root").select("content", "first", "copies")
+                       .unionByName(alone.select("content", "first", "copies")), "passage-labels")

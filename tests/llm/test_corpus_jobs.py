@@ -11,6 +11,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -263,6 +264,28 @@ def test_groups_of_passages_lose_no_link(spark, monkeypatch):
     assert {tuple(sorted(link)) for link in split + direct} <= set(alike)
 
 
+def test_many_groups_are_compared_in_few_steps(monkeypatch):
+    steps, compare = [], passages.similar
+    monkeypatch.setattr(passages, "similar", lambda *given: steps.append(1) or compare(*given))
+    # Each group holds two pairs of near copies.
+    held = [np.arange(at, at + 26, dtype=np.uint32).tobytes() for group in range(300) for at in (0, 1, 900 + group, 901 + group)]
+    members = pa.StructArray.from_arrays([pa.array(range(len(held))), pa.array(held)], ["content", "shingles"])
+    links = passages.group_links(pa.ListArray.from_arrays(pa.array(range(0, len(held) + 1, 4), pa.int32()), members))
+    assert sorted(map(tuple, links.tolist())) == [(at, at + 1) for at in range(0, len(held), 2)]
+    assert len(steps) < 10
+
+
+def test_signatures_hold_the_smallest_shingle_of_each_paragraph(monkeypatch):
+    shingles = np.random.default_rng(3).integers(0, 1 << 63, 90, dtype=np.uint64)
+    passage_starts, starts, ends = np.array([64, 3]), np.array([0, 70, 12]), np.array([12, 90, 13])
+    mixed = (shingles >> np.uint64(32))[:, None] * passages.SALTS
+    mixed ^= mixed >> np.uint64(32)
+    expected = [mixed[a:b].min(axis=0) for a, b in [(64, 90), (3, 29), *zip(starts, ends)]]
+    for room in (1, 1 << 15):
+        monkeypatch.setattr(passages, "STEP_SHINGLES", room)
+        assert np.array_equal(passages.smallest_mixed(shingles, passage_starts, starts, ends), np.transpose(expected))
+
+
 def test_context_model_probabilities_add_up():
     texts = [ppm.tokens(prose(40, i).encode()) for i in range(5)]
     grams, _ = ppm.contexts(texts)
