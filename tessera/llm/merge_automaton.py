@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,9 +39,14 @@ END = 256
 
 START = -1
 
-# Transitions and words that a Python worker remembers, at most: some 200 MB.
+# A token and a node of the letter tree share an integer: the node has the lower bits.
+NODE_BITS = 32
+NODE = (1 << NODE_BITS) - 1
+
+# Transitions, words and parts of words that a Python worker remembers, at most: some 100 MB.
+# Any worker may come to hold an encoder, and an executor has two for each core.
 REMEMBERED_STEPS = 300_000
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 # Rows that go through Python at a time.
 ROWS = 500
@@ -50,15 +56,16 @@ class Reading(dict):
     """A state of the automaton over letters: its row of the transition table, filled on demand.
 
     ``possible`` holds the tokens that the next letters may belong to: the
-    token before each, and how far it has been read.
+    token before each, and how far it has been read.  There are many readings,
+    so these pairs are packed into bytes, eight for each.
     """
 
     __slots__ = ("automaton", "id", "length", "possible")
 
-    def __init__(self, automaton: MergeAutomaton, last: int, possible: tuple[tuple[int, int], ...]):
+    def __init__(self, automaton: MergeAutomaton, last: int, possible: bytes):
         super().__init__()
         self.automaton, self.possible = automaton, possible
-        self.id, self.length = (START, 0) if last == START else (automaton.ids[last], len(automaton.spelled[last]))
+        self.id, self.length = (START, 0) if last == START else (automaton.ids[last], automaton.lengths[last])
 
     def __missing__(self, letter: int) -> Reading:
         self[letter] = self.automaton.step(self.possible, letter)
@@ -77,7 +84,7 @@ class MergeAutomaton:
         self.end = END if suffix else 0
         texts = letters + [letter + suffix for letter in letters] if suffix else letters + [""] * END
         self.ids = [vocabulary.get(text, -1) for text in texts]
-        self.spelled = [(n,) for n in range(LETTERS)]
+        spelled = [(n,) for n in range(LETTERS)]
         self.first, self.second = list(range(LETTERS)), list(range(LETTERS))
         state: dict[str, int | None] = {text: n for n, text in enumerate(texts) if text}
         self.merged: dict[tuple[int, int], int] = {}
@@ -91,25 +98,32 @@ class MergeAutomaton:
                 continue
             state[text] = self.merged[u, v] = len(self.ids)
             self.ids.append(vocabulary[text])
-            self.spelled.append(self.spelled[u] + self.spelled[v])
+            spelled.append(spelled[u] + spelled[v])
             self.first.append(u)
             self.second.append(v)
+        self.lengths = array("i", map(len, spelled))
         self.child: dict[int, int] = {}
-        self.token, self.inner = [START], {0}
-        for n, spelling in enumerate(self.spelled):
+        self.token, self.inner = array("i", [START]), bytearray(1)
+        for n, spelling in enumerate(spelled):
             node = 0
             for letter in spelling:
                 key = node * LETTERS + letter
                 if key not in self.child:
                     self.child[key] = len(self.token)
-                    self.inner.add(node)
+                    self.inner[node] = True
+                    self.inner.append(False)
                     self.token.append(START)
                 node = self.child[key]
             self.token[node] = n
-        self._forget()
-
-    def _forget(self) -> None:
-        self.begin = Reading(self, START, ((START, 0),))
+        self.readings: dict[bytes | int, Reading] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the transition table, which is filled again as words need it."""
+        # Readings lead to each other in circles, which would keep them in memory for long.
+        for reading in self.readings.values():
+            reading.clear()
+        self.begin = Reading(self, START, array("q", [START << NODE_BITS]).tobytes())
         self.readings, self.steps = {}, 0
 
     def follows(self, a: int, b: int) -> bool:
@@ -125,29 +139,32 @@ class MergeAutomaton:
             else:
                 b, merges = self.first[b], b + 1
 
-    def step(self, possible: tuple[tuple[int, int], ...], letter: int) -> Reading:
+    def step(self, possible: bytes, letter: int) -> Reading:
         """Where reading stands after one more letter."""
-        going, last = [], START
-        for before, node in possible:
-            node = self.child.get(node * LETTERS + letter)
+        going, last = array("q"), START
+        child, inner, tokens = self.child.get, self.inner, self.token
+        for pair in memoryview(possible).cast("q"):
+            node = child((pair & NODE) * LETTERS + letter)
             if node is not None:
-                if node in self.inner:
-                    going.append((before, node))
+                before = pair >> NODE_BITS
+                if inner[node]:
+                    going.append(before << NODE_BITS | node)
                 # Only one token can be the last one.
-                token = self.token[node]
-                if last == START and token != START and (before == START or self.follows(before, token)):
+                if last == START and (token := tokens[node]) != START and (before == START or self.follows(before, token)):
                     last = token
+        going.append(last << NODE_BITS)
         # No token goes on after the last letter of a word.
-        going = () if letter >= END else (*going, (last, 0))
+        packed = b"" if letter >= END else going.tobytes()
         self.steps += 1
-        if (last, going) not in self.readings:
-            self.readings[last, going] = Reading(self, last, going)
-        return self.readings[last, going]
+        key = packed or last
+        if key not in self.readings:
+            self.readings[key] = Reading(self, last, packed)
+        return self.readings[key]
 
     def encode(self, word: bytes) -> list[int]:
         """The token ids of one pre-token."""
         if self.steps > REMEMBERED_STEPS:
-            self._forget()
+            self.forget()
         state, seen = self.begin, []
         for letter in word[:-1]:
             state = state[letter]
@@ -165,14 +182,17 @@ class Encoder:
     """Encodes texts under a tokenizer file with byte-level merges."""
 
     def __init__(self, tokenizer_json: str):
-        model = json.loads(tokenizer_json)["model"]
-        self.split = PreTokens(tokenizer_json)
+        settings = json.loads(tokenizer_json)
+        model = settings["model"]
+        if model["type"] == "BPE":
+            # Splitting needs no vocabulary, which the library would keep a second time.
+            self.split = PreTokens(json.dumps(settings | {"model": model | {"vocab": {}, "merges": []}}))
         if model["type"] != "BPE" or not self.split.wordwise:
             raise ValueError("the tokenizer must use byte pairs and drop white space")
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.automaton = MergeAutomaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
         self.byte = {letter: b for b, letter in enumerate(byte_letters())}
-        self.parts = Remembered(REMEMBERED_WORDS // 2, self._part)
+        self.parts = Remembered(REMEMBERED_WORDS, self._part)
         self.words = Remembered(REMEMBERED_WORDS, lambda word: self.parts.joined(self.split.split(word.decode())))
 
     def _part(self, part: str | int) -> bytes:
@@ -181,6 +201,12 @@ class Encoder:
         ids = self.automaton.encode(part.encode() if part.isascii() else bytes(map(self.byte.__getitem__, part)))
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def forget(self) -> None:
+        """Free what texts have left in memory."""
+        self.words.clear()
+        self.parts.clear()
+        self.automaton.forget()
+
     def convert(self, text: bytes) -> bytes:
         """The token ids of a UTF-8 text as little-endian 32-bit integers."""
         return b"".join(map(self.words.joined, word_runs(text)))
@@ -207,8 +233,12 @@ _coders: dict[tuple[type, int], Encoder | Decoder] = {}
 
 
 def _coder(kind: type, tokenizer_json: str) -> Encoder | Decoder:
-    """This process's coder for a tokenizer, kept between tasks."""
+    """This process's coder for a tokenizer, kept between tasks.  While it decodes, encoders remember no texts."""
     key = kind, hash(tokenizer_json)
+    if kind is Decoder:
+        for coder in _coders.values():
+            if isinstance(coder, Encoder):
+                coder.forget()
     if key not in _coders:
         _coders[key] = kind(tokenizer_json)
     return _coders[key]

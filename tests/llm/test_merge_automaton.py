@@ -9,12 +9,13 @@ import itertools
 import os
 import random
 import struct
+import tracemalloc
 from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
 
-from tessera.llm.merge_automaton import MergeAutomaton, decode_tokens, encode_texts
+from tessera.llm.merge_automaton import Decoder, Encoder, MergeAutomaton, _coder, decode_tokens, encode_texts
 from tessera.llm.word_split import RUN_BYTES, word_runs
 
 # Letters of many scripts, marks that combine, odd spaces, control characters and special tokens.
@@ -69,6 +70,31 @@ def test_round_trip_equals_the_library(spark, settings):
     assert decoded == sorted(((i, library.decode(e, skip_special_tokens=False)) for i, e in zip(ids, expected)), key=order)
 
 
+def test_an_encoder_stays_small(settings):
+    rng = random.Random(7)
+    words = [" ".join("".join(rng.choices("etaoinshrdlu", k=9)) for _ in range(500)).encode() for _ in range(60)]
+    tracemalloc.start()
+    try:
+        encoder = Encoder(settings)
+        start = tracemalloc.get_traced_memory()[0]
+        for text in words:
+            encoder.convert(text)
+        used = tracemalloc.get_traced_memory()[0] - start
+    finally:
+        tracemalloc.stop()
+    assert encoder.automaton.steps > 50_000
+    assert used < 300 * encoder.automaton.steps
+
+
+def test_a_decoding_worker_frees_its_encoder(settings):
+    encoder = _coder(Encoder, settings)
+    ids = encoder.convert(b"some words to remember")
+    assert encoder.words and encoder.parts and encoder.automaton.readings
+    assert _coder(Decoder, settings).convert(ids) == b"some</w> words</w> to</w> remember</w>"
+    assert not (encoder.words or encoder.parts or encoder.automaton.readings)
+    assert _coder(Encoder, settings).convert(b"some words to remember") == ids
+
+
 def test_empty_table(spark, settings):
     assert decode_tokens(encode_texts(spark.createDataFrame([], "doc_id long, text string"), settings), settings).count() == 0
 
